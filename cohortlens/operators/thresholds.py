@@ -103,12 +103,11 @@ def level_study(hourly: DataFrame, levels: Sequence, cfg: MonitorConfig = Monito
     """For each level: sample points per metric and how many exceed their
     own bucket's threshold at that level. One pass over the sorted arrays."""
     exact = [as_level(x) for x in levels]
-    per_level = F.array(*[
-        F.struct(F.lit(float(lv)).alias("level"),
-                 F.size(F.filter("points_sorted",
-                                 lambda p, lv=lv: p > discrete_percentile(F.col("points_sorted"), lv))).alias("above"))
-        for lv in exact
-    ])
+    def above(lv: Decimal) -> Column:
+        limit = discrete_percentile(F.col("points_sorted"), lv)
+        return F.size(F.filter("points_sorted", lambda p: p > limit))
+
+    per_level = F.array(*[F.struct(F.lit(float(lv)).alias("level"), above(lv).alias("above")) for lv in exact])
     points = bucket_points(calibration_sample(hourly, cfg))
     return (points.select("Metric", F.size("points_sorted").alias("n"), F.inline(per_level))
             .groupBy("level", "Metric")
