@@ -145,7 +145,8 @@ def running_totals(rows: DataFrame) -> DataFrame:
     are added. Only the second-level window sees a whole hour, and it sees
     one row per second.
     """
-    rows = rows.withColumn("hour_start", hour_start("ts")).withColumn("_slice", F.date_trunc("second", "ts"))
+    rows = (rows.withColumn("hour_start", hour_start("ts"))
+            .withColumn("_slice", F.minute("ts") * 60 + F.second("ts")))
     part = ["Metric", "hour_start", "_slice"]
     within = (Window.partitionBy(*part).orderBy("ts", "txn_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -17,19 +17,20 @@ from cohortlens.sources.tables import Tables
 DEFAULT = MonitorConfig()
 
 
-def split_orders(orders: DataFrame, users: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write passing orders to ``clean_path`` and failing ones, with their
-    reason, to ``quarantine_path``; one scan, two outputs."""
-    checked = Q.order_intake(orders, users).checkpoint(eager=True)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def split_orders(orders: DataFrame, users: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write passing orders to ``<out_dir>/outcome=clean`` and failing ones,
+    with their reason, to ``<out_dir>/outcome=quarantine``: one scan and one
+    write, and the two tables' rows add up to the input's. Returns both paths."""
+    checked = Q.order_intake(orders, users).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
 
 
 def order_intake_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = out_dir or run_folder(spark, "order_intake")
-    split_orders(t.order_log, t.app_users, f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("order_id", "reason")
+    _, quarantine = split_orders(t.order_log, t.app_users, out_dir or run_folder(spark, "order_intake"))
+    return spark.read.parquet(quarantine).select("order_id", "reason")
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

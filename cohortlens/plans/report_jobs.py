@@ -103,7 +103,8 @@ def run_reports(spark: SparkSession, tables_dir: str, pairs=ALL_COMBINATIONS, as
     t = Tables(spark, tables_dir)
     if segments is None:
         segments = {s: segment_ids(t, s, cfg) for s in dict.fromkeys(s for _, s in pairs)}
-    long = cut_lineage(cohort_report(t.app_users, t.order_log, t.payment_rows, segments, pairs, cfg))
+    long = cut_lineage(spark, cohort_report(t.app_users, t.order_log, t.payment_rows, segments, pairs, cfg),
+                       "report_rows")
     root = out_root or run_folder(spark, "reports")
     write_reports(long, root, as_of, pairs)
     return long, root

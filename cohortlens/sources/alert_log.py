@@ -31,7 +31,7 @@ def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str, note: str = "new") -> None:
     """Append the alerts whose key is not in the log yet."""
-    from cohortlens.sources.storage import ensure_table
+    from cohortlens.sources.storage import ensure_table, write_partitioned_append
     ensure_table(spark, path, ALERT_LOG, ("alert_day",))
     incoming = (alerts.dropDuplicates(KEY)
                 .withColumn("recorded_note", F.lit(note))
@@ -42,4 +42,4 @@ def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str, note: str =
         return
     existing = spark.read.schema(ALERT_LOG).parquet(path).where(F.col("alert_day").isin(days)).select(*KEY)
     fresh = incoming.join(existing, KEY, "left_anti")
-    fresh.write.mode("append").partitionBy("alert_day").parquet(path)
+    write_partitioned_append(fresh, path, "alert_day", "hour_start")

@@ -9,6 +9,7 @@ one leaf at a time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,15 @@ def observed_offsets(long: DataFrame) -> dict[tuple[str, str], list[int]]:
 
 
 def write_reports(long: DataFrame, root: str, as_of: date,
-                  combinations: list[tuple[str, str]]) -> list[str]:
+                  combinations: list[tuple[str, str]], parallelism: int = 8) -> list[str]:
     """Write the four wide tables of every (anchor, segment) combination.
 
     ``long`` must already be materialised (see ``storage.cut_lineage``);
-    each table is a small pivot of it. Returns the written folders.
+    each table is a small pivot of it, so the writes are independent Spark
+    jobs submitted together from a thread pool. Returns the written folders.
     """
     offsets = observed_offsets(long)
-    written = []
+    tasks = []
     for anchor, segment in combinations:
         part = long.where((F.col("anchor") == anchor) & (F.col("segment") == segment))
         cols = offsets.get((anchor, segment), [])
@@ -53,13 +55,17 @@ def write_reports(long: DataFrame, root: str, as_of: date,
             if cols:
                 table = report_wide(rows, cols, anchor)
             else:
-                table = rows.select(F.col("cohort_label").alias(anchor),
-                                    F.col("user_count").alias("UserCount")).distinct()
-            path = report_path(root, report, as_of, anchor, segment)
-            # A report table has one row per cohort month: one ordered file.
-            table.coalesce(1).write.mode("overwrite").parquet(path)
-            written.append(path)
-    return written
+                table = rows.select(F.col("cohort_label").alias(anchor), F.col("user_count").alias("UserCount"))
+            tasks.append((table, report_path(root, report, as_of, anchor, segment)))
+
+    def write(task):
+        table, path = task
+        # A report table has one row per cohort month: one ordered file.
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(write, tasks))
 
 
 def read_report(spark: SparkSession, root: str, as_of: date, anchor: str, segment: str) -> DataFrame:

@@ -25,13 +25,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cohortlens/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder.
+def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh run folder and read it back.
 
     Used before one result feeds several writes, so that the writes neither
-    recompute the plan nor depend on executors that may be lost.
+    recompute the plan nor depend on executors that may be lost. (A
+    ``checkpoint()`` of an uncached plan would compute it twice.)
     """
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_partitioned_append(df: DataFrame, path: str, column: str, order_by: str) -> None:
+    """Append ``df`` partitioned by ``column``, range-partitioned on
+    (``column``, ``order_by``) first: every task holds a contiguous slice, so
+    each partition folder gets few files however many days a batch spans,
+    and no task holds more than its share."""
+    (df.repartitionByRange(column, order_by).write.mode("append").partitionBy(column).parquet(path))
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()) -> None:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.expressions import hour_start
 from cohortlens.sources.schemas import UNIT_TXNS
 
 
@@ -20,7 +21,8 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def event_time(df: DataFrame, lateness: timedelta) -> DataFrame:
-    """Add ``_et`` (ts as an instant; the session clock is UTC) and a
+    """Add ``_et``, the zone-less ts read as a UTC instant (independent of
+    the session time zone, so hour windows match clock hours), and a
     watermark on it.
 
     A row counts as on time when it arrives within an hour plus
@@ -30,7 +32,11 @@ def event_time(df: DataFrame, lateness: timedelta) -> DataFrame:
     an hour's state is dropped once the watermark passes its end.
     """
     delay = int((lateness + timedelta(hours=1)).total_seconds()) + 1
-    return df.withColumn("_et", F.col("ts").cast("timestamp")).withWatermark("_et", f"{delay} seconds")
+    ts = F.col("ts")
+    instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                               F.second(ts), F.lit("UTC"))
+    return (df.withColumn("_et", instant).withColumn("hour_start", hour_start("ts"))
+            .withWatermark("_et", f"{delay} seconds"))
 
 
 def run_to_end(query) -> None:

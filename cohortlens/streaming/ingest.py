@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cohortlens.config import KNOWN_METRICS
 from cohortlens.sources.schemas import UNIT_TXNS
-from cohortlens.sources.storage import ensure_table
+from cohortlens.sources.storage import ensure_table, write_partitioned_append
 from cohortlens.streaming.feed import run_to_end
 
 STORED = T.StructType(UNIT_TXNS.fields + [T.StructField("ts_date", T.DateType())])
@@ -29,7 +29,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     if not days:
         return
     existing = spark.read.schema(STORED).parquet(path).where(F.col("ts_date").isin(days)).select("txn_id")
-    rows.join(existing, "txn_id", "left_anti").write.mode("append").partitionBy("ts_date").parquet(path)
+    write_partitioned_append(rows.join(existing, "txn_id", "left_anti"), path, "ts_date", "txn_id")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, accepted: str, quarantine: str,

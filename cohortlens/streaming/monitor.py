@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.expressions import half_of_month
-from cohortlens.sources.storage import ensure_table
+from cohortlens.sources.storage import ensure_table, write_partitioned_append
 from cohortlens.streaming.feed import event_time, run_to_end
 
 TOTAL_UPDATES = T.StructType([
@@ -47,9 +47,10 @@ def live_hourly_totals(feed: DataFrame, lateness: timedelta = timedelta(hours=1)
     counted = (event_time(feed, lateness)
                .dropDuplicates(["txn_id", "_et"])
                .where(F.col("metric").isNotNull() & F.col("value").isNotNull()))
-    agg = counted.groupBy(F.window("_et", "1 hour"), F.col("metric")).agg(
+    # The zone-less hour_start is fixed by the UTC window, so it adds no groups.
+    agg = counted.groupBy(F.window("_et", "1 hour"), "hour_start", F.col("metric")).agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("row_count"))
-    return agg.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
+    return agg.select("hour_start",
                       F.col("metric").alias("Metric"),
                       F.col("total").cast("decimal(28,2)").alias("total"), "row_count")
 
@@ -98,8 +99,8 @@ def alert_batch(spark: SparkSession, updates: DataFrame, limits: DataFrame, log_
         if days:
             logged = (spark.read.schema(STREAM_ALERTS).parquet(log_path)
                       .where(F.col("alert_day").isin(days)).select("hour_start", "Metric"))
-            (breaching.join(logged, ["hour_start", "Metric"], "left_anti")
-             .write.mode("append").partitionBy("alert_day").parquet(log_path))
+            write_partitioned_append(breaching.join(logged, ["hour_start", "Metric"], "left_anti"),
+                                     log_path, "alert_day", "hour_start")
     finally:
         breaching.unpersist()
 
