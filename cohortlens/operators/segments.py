@@ -43,7 +43,8 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
     A max over a struct led by (has last_seen, last_seen) is an ordinary
     aggregate with map-side partial aggregation, so a profile exported many
-    times never gathers in one task.
+    times never gathers in one task. Equally recent copies are settled by
+    the remaining struct fields, so the pick is deterministic.
     """
     cohorts = F.array_sort(F.array_distinct(F.filter(F.coalesce("cohort_ids", F.array().cast("array<bigint>")),
                                                      lambda c: c.isNotNull())))

@@ -106,7 +106,12 @@ SEGMENT_CSV_ROUND_TRIP_SQL = "SELECT row_idx, distinct_id FROM saved_segment"
 
 PROFILE_EXPORT_LANDING_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY distinct_id ORDER BY last_seen DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (
+           PARTITION BY distinct_id
+           ORDER BY last_seen DESC NULLS LAST, properties['SdkMerchant'] DESC NULLS LAST,
+                    properties['$city'] DESC NULLS LAST, properties['$os'] DESC NULLS LAST,
+                    properties['plan'] DESC NULLS LAST,
+                    list_sort(list_distinct(coalesce(cohort_ids, []::BIGINT[]))) DESC) AS rn
   FROM user_profiles)
 SELECT distinct_id, properties['SdkMerchant'] AS merchant, properties['$city'] AS city,
        properties['$os'] AS os, properties['plan'] AS plan,
