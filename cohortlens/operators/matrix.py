@@ -4,15 +4,15 @@ A report has four measures over the same grid: every cohort of the size
 table crossed with the month offsets observed in that report's activity.
 The grid is tiny (cohorts and offsets are both bounded by the months of
 history), and each report keeps its own offset set, so it is built per
-report key from an array of that report's offsets: a many-to-one join of
-cohort sizes to the offset list, then ``explode``.
+report key from an array of that report's offsets, gathered by a window
+over the report's aggregated rows, then ``explode``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import as_double, month_label
@@ -48,10 +48,17 @@ def report_long(sizes: DataFrame, activity: DataFrame, keys: Sequence[str]) -> D
     if not keys:
         raise ValueError("report_long needs at least one key column")
     keys = list(keys)
-    offsets = activity.groupBy(*keys).agg(F.array_sort(F.collect_set("MonFromFirst")).alias("_offsets"))
-    active = activity.select(*keys, "cohort_month").distinct().withColumn("_active", F.lit(True))
-    grid = (sizes.join(offsets, keys)
-            .join(active, [*keys, "cohort_month"], "left")
+    # Every report's offsets reach its size rows through a window over the
+    # union of both aggregated tables (no join: the report keys are often
+    # literals, which would turn a join on them into a Cartesian product).
+    rows = (sizes.select(*keys, "cohort_month", "UserCount", F.lit(None).cast("int").alias("MonFromFirst"))
+            .unionByName(activity.select(*keys, "cohort_month", F.lit(None).cast("long").alias("UserCount"),
+                                         "MonFromFirst")))
+    per_report = Window.partitionBy(*keys)
+    per_cohort = Window.partitionBy(*keys, "cohort_month")
+    grid = (rows.withColumn("_offsets", F.array_sort(F.collect_set("MonFromFirst").over(per_report)))
+            .withColumn("_active", F.max(F.col("MonFromFirst").isNotNull()).over(per_cohort))
+            .where(F.col("UserCount").isNotNull())
             .select(*keys, "cohort_month", F.col("UserCount").alias("user_count"), "_active",
                     F.explode("_offsets").alias("MonFromFirst")))
     cells = grid.join(activity, [*keys, "cohort_month", "MonFromFirst"], "left")

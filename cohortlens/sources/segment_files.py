@@ -1,8 +1,9 @@
 """Saved segments as headed CSV files: the row index first, then ``$distinct_id``.
 
 Ids are written and read as text, byte for byte: the writer keeps leading
-and trailing spaces (Spark's CSV writer trims them unless told not to) and
-quotes every value, so an empty id stays distinct from a missing one.
+and trailing spaces (Spark's CSV writer trims them unless told not to),
+quotes every value and doubles embedded quotes (RFC 4180), and marks a
+missing value as a backslash-N marker, so an empty id stays distinct from a missing one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.sources.schemas import SEGMENT_CSV
 
+NULL_MARK = "\\N"
+
 
 def with_row_index(ids: DataFrame, id_col: str = "user_id") -> DataFrame:
     """Give each id a unique row index (unique, not dense; no single-task
@@ -27,6 +30,8 @@ def write_segment_csv(rows: DataFrame, path: str) -> None:
      .option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"')
+     .option("nullValue", NULL_MARK)
      .csv(path))
 
 
@@ -37,6 +42,8 @@ def read_segment_csv(spark: SparkSession, path: str, check_header: bool = True)
           .option("header", True)
           .option("enforceSchema", not check_header)
           .option("mode", "FAILFAST")
+          .option("escape", '"')
+          .option("nullValue", NULL_MARK)
           .csv(path))
     return df.select("row_idx", F.col("`$distinct_id`").alias("distinct_id"))
 
