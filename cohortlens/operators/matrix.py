@@ -72,14 +72,22 @@ def report_long(sizes: DataFrame, activity: DataFrame, keys: Sequence[str]) -> D
                     "user_count", "MonFromFirst", "value"))
 
 
-def report_wide(long: DataFrame, offsets: Sequence[int], label: str) -> DataFrame:
-    """One report table in wide form: label, UserCount, then one column per
-    offset ascending, rows in chronological cohort order."""
+def report_wide(long: DataFrame, offsets: Sequence[int], label: str, by_report: bool = False) -> DataFrame:
+    """Report tables in wide form: label, UserCount, then one column per
+    offset ascending, rows in chronological cohort order. With
+    ``by_report`` the rows of all four tables come together, led by a
+    ``report`` column and ordered by report, then cohort."""
     offsets = sorted(offsets)
-    wide = (long.groupBy("cohort_month", "cohort_label", "user_count")
-            .pivot("MonFromFirst", offsets).agg(F.first("value")))
-    return (wide.orderBy("cohort_month")
-            .select(F.col("cohort_label").alias(label), F.col("user_count").alias("UserCount"),
+    keys = ["report"] if by_report else []
+    grouped = long.groupBy(*keys, "cohort_month", "cohort_label", "user_count")
+    if offsets:
+        wide = grouped.pivot("MonFromFirst", offsets).agg(F.first("value"))
+    else:
+        wide = grouped.agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
+    # One row per report and cohort month: a single sorted partition, with
+    # no sampling job for a global sort.
+    return (wide.coalesce(1).sortWithinPartitions(*keys, "cohort_month")
+            .select(*keys, F.col("cohort_label").alias(label), F.col("user_count").alias("UserCount"),
                     *[F.col(f"`{o}`").alias(str(o)) for o in offsets]))
 
 

@@ -46,10 +46,10 @@ def feed_checks(txns: DataFrame, lateness: timedelta = timedelta(hours=1),
     """Counts of repeated deliveries and, once per txn_id, of NULL or unknown
     metrics, NULL or negative values and late arrivals. One shuffle on
     txn_id, then a single global aggregate."""
-    per_txn = txns.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("metric").alias("metric"), F.first("value").alias("value"),
-        F.first("ts").alias("ts"), F.first("ingested_at").alias("ingested_at"))
+    # Copies of a txn_id are identical rows, so grouping by the columns the
+    # checks read is one group per txn_id (a hash aggregate, no sort).
+    per_txn = (txns.groupBy("txn_id", "metric", "value", "ts", "ingested_at")
+               .agg(F.count(F.lit(1)).alias("copies")))
 
     def flagged(cond):
         return F.count(F.when(cond, True))

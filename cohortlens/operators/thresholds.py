@@ -23,11 +23,21 @@ from cohortlens.functions.expressions import as_double, half_of_month, hour_star
 BUCKET = ("HalfOfMonth", "Hour", "Metric")
 
 
+COUNTED_COLUMNS = ("txn_id", "ts", "metric", "value", "user_id", "ingested_at")
+
+
 def counted_txns(txns: DataFrame) -> DataFrame:
-    """One row per txn_id (redelivered copies are identical), without rows
-    whose metric or value is NULL. ``metric`` becomes ``Metric``."""
-    return (txns.dropDuplicates(["txn_id"])
-            .where(F.col("metric").isNotNull() & F.col("value").isNotNull())
+    """One row per txn_id, without rows whose metric or value is NULL.
+    ``metric`` becomes ``Metric``.
+
+    Redelivered copies are identical rows, so a ``distinct`` over a fixed
+    column set keeps one per txn_id. It runs as a hash aggregate (a
+    ``dropDuplicates`` on txn_id needs a sort-based ``first``), and because
+    every use projects the same columns, the shuffle is one exchange that
+    adaptive execution reuses wherever a job needs the counted rows twice.
+    """
+    return (txns.where(F.col("metric").isNotNull() & F.col("value").isNotNull())
+            .select(*COUNTED_COLUMNS).distinct()
             .withColumnRenamed("metric", "Metric"))
 
 

@@ -1,9 +1,10 @@
 """The alert log: one row per (hour_start, Metric), append-only.
 
 Merging inserts only keys the log does not hold yet (a left anti-join on
-the key), so replaying a batch, or rerunning a job, adds nothing. The log is
-partitioned by the alert's day, and a merge reads only the days present in
-the incoming batch.
+the key), so replaying a batch, or rerunning a job, adds nothing. The log
+holds at most one row per clock hour and metric (about 35,000 a year for
+four metrics), so it is one small unpartitioned table and each merge
+appends one file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.storage import ensure_table
+
 KEY = ["hour_start", "Metric"]
 
 ALERT_LOG = T.StructType([
@@ -21,25 +24,18 @@ ALERT_LOG = T.StructType([
     T.StructField("running_total", T.DoubleType()),
     T.StructField("Threshold", T.DoubleType()),
     T.StructField("recorded_note", T.StringType()),
-    T.StructField("alert_day", T.DateType()),
 ])
 
 
 def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ALERT_LOG).parquet(path).drop("alert_day")
+    return spark.read.schema(ALERT_LOG).parquet(path)
 
 
 def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str, note: str = "new") -> None:
     """Append the alerts whose key is not in the log yet."""
-    from cohortlens.sources.storage import ensure_table, write_partitioned_append
-    ensure_table(spark, path, ALERT_LOG, ("alert_day",))
+    ensure_table(spark, path, ALERT_LOG)
     incoming = (alerts.dropDuplicates(KEY)
                 .withColumn("recorded_note", F.lit(note))
-                .withColumn("alert_day", F.to_date("hour_start"))
                 .select(*ALERT_LOG.fieldNames()))
-    days = [r["alert_day"] for r in incoming.select("alert_day").distinct().collect()]
-    if not days:
-        return
-    existing = spark.read.schema(ALERT_LOG).parquet(path).where(F.col("alert_day").isin(days)).select(*KEY)
-    fresh = incoming.join(existing, KEY, "left_anti")
-    write_partitioned_append(fresh, path, "alert_day", "hour_start")
+    logged = spark.read.schema(ALERT_LOG).parquet(path).select(*KEY)
+    incoming.join(logged, KEY, "left_anti").coalesce(1).write.mode("append").parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.expressions import half_of_month
-from cohortlens.sources.storage import ensure_table, write_partitioned_append
+from cohortlens.sources.storage import ensure_table
 from cohortlens.streaming.feed import event_time, run_to_end
 
 TOTAL_UPDATES = T.StructType([
@@ -38,7 +38,6 @@ STREAM_ALERTS = T.StructType([
     T.StructField("Threshold", T.DoubleType()),
     T.StructField("total_at_alert", T.DoubleType()),
     T.StructField("batch_id", T.LongType()),
-    T.StructField("alert_day", T.DateType()),
 ])
 
 
@@ -91,23 +90,16 @@ def alert_batch(spark: SparkSession, updates: DataFrame, limits: DataFrame, log_
                  .where(F.col("total") > F.col("Threshold"))
                  .select("hour_start", "Metric", F.col("Threshold").cast("double").alias("Threshold"),
                          F.col("total").cast("double").alias("total_at_alert"),
-                         F.lit(batch_id).cast("long").alias("batch_id"),
-                         F.to_date("hour_start").alias("alert_day"))
-                 .persist())
-    try:
-        days = [r["alert_day"] for r in breaching.select("alert_day").distinct().collect()]
-        if days:
-            logged = (spark.read.schema(STREAM_ALERTS).parquet(log_path)
-                      .where(F.col("alert_day").isin(days)).select("hour_start", "Metric"))
-            write_partitioned_append(breaching.join(logged, ["hour_start", "Metric"], "left_anti"),
-                                     log_path, "alert_day", "hour_start")
-    finally:
-        breaching.unpersist()
+                         F.lit(batch_id).cast("long").alias("batch_id")))
+    # The log holds at most one row per hour and metric: small, unpartitioned.
+    logged = spark.read.schema(STREAM_ALERTS).parquet(log_path).select("hour_start", "Metric")
+    (breaching.join(logged, ["hour_start", "Metric"], "left_anti")
+     .coalesce(1).write.mode("append").parquet(log_path))
 
 
 def start_alerts(spark: SparkSession, feed: DataFrame, limits: DataFrame, log_path: str, checkpoint: str,
                  since: datetime, lateness: timedelta = timedelta(hours=1), available_now: bool = True):
-    ensure_table(spark, log_path, STREAM_ALERTS, ("alert_day",))
+    ensure_table(spark, log_path, STREAM_ALERTS)
     limits = limits.select("HalfOfMonth", "Hour", "Metric", "Threshold").cache()
     writer = (live_hourly_totals(feed, lateness).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: alert_batch(spark, df, limits, log_path, batch_id, since))
