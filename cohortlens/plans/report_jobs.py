@@ -205,12 +205,44 @@ def report_offsets(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEF
 
 # --- DuckDB reference SQL --------------------------------------------------
 
-_FIRST_ORDER_CELLS = with_ctes(ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, FIRST_ORDER_ANCHORS, """pairs AS (
-  SELECT a.cohort_month, o.user_id,
-         CAST(12 * (year(o.order_creation_date) - year(a.cohort_month))
-              + month(o.order_creation_date) - month(a.cohort_month) AS INTEGER) AS MonFromFirst,
+_SEGMENT_IDS_SQL = {
+    "None": None,
+    "special": "SELECT distinct_id FROM saved_segment",
+    "bundled": """SELECT user_id FROM (
+        SELECT user_id, count(*) AS groups FROM (
+          SELECT DISTINCT user_id, lower(rtrim(sub_domain)) AS g FROM order_log
+          WHERE order_creation_date > TIMESTAMP '2017-04-01 00:00:00'
+            AND lower(rtrim(domain)) IN ('utilities', 'recharge')
+            AND lower(rtrim(status)) IN ('success', 'successful'))
+        GROUP BY user_id) WHERE groups >= 2 AND user_id IS NOT NULL""",
+    "profile": """SELECT distinct_id FROM user_profiles
+        WHERE properties['SdkMerchant'] = 'main' AND list_contains(cohort_ids, 510003)""",
+}
+
+
+def report_cells_sql(anchor: str, segment: str) -> str:
+    """CTEs ending in ``cells``: every cohort of the size table with every
+    observed offset, the activity there, and whether the cohort is active."""
+    members = ELIGIBLE
+    if _SEGMENT_IDS_SQL[segment]:
+        members = ELIGIBLE.replace("AND NOT is_high_frequency)",
+                                   f"AND NOT is_high_frequency AND user_id IN ({_SEGMENT_IDS_SQL[segment]}))")
+    if anchor == "FirstOrder":
+        cohorts = [ANCHOR_ORDERS, FIRST_ORDER_ANCHORS,
+                   """followed AS (SELECT user_id, cohort_month, cohort_month AS start_month FROM anchors)"""]
+    else:
+        cohorts = ["""anchors AS (
+  SELECT user_id, CAST(date_trunc('month', sign_up_date) AS DATE) AS cohort_month
+  FROM eligible WHERE sign_up_date IS NOT NULL)""", """followed AS (
+  SELECT user_id, CAST(date_trunc('month', sign_up_date) AS DATE) AS cohort_month,
+         CAST(date_trunc('month', sign_up_date) AS DATE) AS start_month
+  FROM eligible WHERE sign_up_date > TIMESTAMP '2017-04-01 00:00:00')"""]
+    return with_ctes(members, ACTIVITY_ORDERS, *cohorts, """pairs AS (
+  SELECT f.cohort_month, o.user_id,
+         CAST(12 * (year(o.order_creation_date) - year(f.start_month))
+              + month(o.order_creation_date) - month(f.start_month) AS INTEGER) AS MonFromFirst,
          p.payAmt, p.discount
-  FROM anchors a JOIN activity_orders o ON o.user_id = a.user_id
+  FROM followed f JOIN activity_orders o ON o.user_id = f.user_id
   JOIN payment_rows p ON p.order_id = o.order_id)""", """activity AS (
   SELECT cohort_month, MonFromFirst, count(DISTINCT user_id) AS UserCount, count(*) AS TxnCount,
          sum(payAmt) AS Amount, sum(discount) AS Discount FROM pairs GROUP BY ALL)""", """sizes AS (
@@ -221,27 +253,44 @@ _FIRST_ORDER_CELLS = with_ctes(ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, FIRST_O
   FROM sizes z CROSS JOIN (SELECT DISTINCT MonFromFirst FROM activity) o
   LEFT JOIN activity a ON a.cohort_month = z.cohort_month AND a.MonFromFirst = o.MonFromFirst)""")
 
+
+def report_sql(anchor: str, segment: str, tags: bool = False) -> str:
+    """All four tables of one report in long form."""
+    tag = f"'{anchor}' AS anchor, '{segment if segment != 'profile' else 'special'}' AS segment, " if tags else ""
+    return report_cells_sql(anchor, segment) + f"""
+SELECT {tag}r.report, c.cohort_month, strftime(c.cohort_month, '%B-%Y') AS cohort_label, c.user_count,
+       c.MonFromFirst,
+       CASE WHEN c.active THEN coalesce(CAST(CASE r.report WHEN 'TxnCount' THEN c.TxnCount
+                                                       WHEN 'UniqTxnCount' THEN c.UserCount
+                                                       WHEN 'GMV' THEN c.Amount
+                                                       ELSE c.Discount END AS DOUBLE), 0) END AS value
+FROM cells c CROSS JOIN (VALUES ('TxnCount'), ('UniqTxnCount'), ('GMV'), ('Discount')) r(report)"""
+
+
 _MATRIX_SELECT = """
 SELECT cohort_month, strftime(cohort_month, '%B-%Y') AS FirstOrder, user_count, MonFromFirst,
        CASE WHEN active THEN coalesce(CAST({measure} AS DOUBLE), 0) END AS value
 FROM cells ORDER BY cohort_month, MonFromFirst"""
 
+_FIRST_ORDER_CELLS = report_cells_sql("FirstOrder", "None")
+
 REPORT_TXN_COUNT_SQL = _FIRST_ORDER_CELLS + _MATRIX_SELECT.format(measure="TxnCount")
 REPORT_GMV_SQL = _FIRST_ORDER_CELLS + _MATRIX_SELECT.format(measure="Amount")
 REPORT_DISCOUNT_SQL = _FIRST_ORDER_CELLS + _MATRIX_SELECT.format(measure="Discount")
 REPORT_ACTIVE_USERS_SQL = _FIRST_ORDER_CELLS + _MATRIX_SELECT.format(measure="UserCount")
 
-FIRST_ORDER_REPORT_SQL = _FIRST_ORDER_CELLS + """
-SELECT r.report, c.cohort_month, strftime(c.cohort_month, '%B-%Y') AS cohort_label, c.user_count, c.MonFromFirst,
-       CASE WHEN c.active THEN coalesce(CAST(CASE r.report WHEN 'TxnCount' THEN c.TxnCount
-                                                       WHEN 'UniqTxnCount' THEN c.UserCount
-                                                       WHEN 'GMV' THEN c.Amount
-                                                       ELSE c.Discount END AS DOUBLE), 0) END AS value
-FROM cells c CROSS JOIN (VALUES ('TxnCount'), ('UniqTxnCount'), ('GMV'), ('Discount')) r(report)
-ORDER BY 1, 2, 5"""
+FIRST_ORDER_REPORT_SQL = report_sql("FirstOrder", "None")
+SIGNUP_REPORT_SQL = report_sql("SignUp", "None")
+SAVED_SEGMENT_REPORT_SQL = report_sql("FirstOrder", "special")
+SIGNUP_SAVED_SEGMENT_REPORT_SQL = report_sql("SignUp", "special")
+BUNDLED_SEGMENT_REPORT_SQL = report_sql("FirstOrder", "bundled")
+SIGNUP_BUNDLED_SEGMENT_REPORT_SQL = report_sql("SignUp", "bundled")
+PROFILE_SEGMENT_REPORT_SQL = report_sql("FirstOrder", "profile")
+
+REPORT_COMBINATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({report_sql(a, s, tags=True)})" for a, s in ALL_COMBINATIONS)
 
-REPORT_ROUND_TRIP_SQL = FIRST_ORDER_REPORT_SQL.replace(
-    "SELECT r.report,", "SELECT '2019-03-01' AS as_of, r.report,").replace("ORDER BY 1, 2, 5", "ORDER BY 2, 3, 6")
+REPORT_ROUND_TRIP_SQL = "SELECT '2019-03-01' AS as_of, * FROM (" + FIRST_ORDER_REPORT_SQL + ")"
 
 REPORT_OFFSETS_SQL = _FIRST_ORDER_CELLS + """
 SELECT MonFromFirst, count(*) AS cohorts FROM activity GROUP BY MonFromFirst ORDER BY MonFromFirst"""
