@@ -145,6 +145,25 @@ def monthly_thresholds(hourly: DataFrame, txns: DataFrame, months: int = 2, leve
     return thresholds_from_points(bucket_points(tagged, ["as_of"]), level, ["as_of"])
 
 
+def threshold_drift(monthly: DataFrame) -> DataFrame:
+    """Each run date's threshold beside the same bucket's threshold of the
+    month before, with the absolute and relative change.
+
+    ``monthly`` holds as_of, the bucket columns and Threshold. A bucket's
+    window holds one row per run date, so it stays small at any data
+    volume. The previous threshold is NULL when the month before has none
+    (the first run date, or a month without points), and the relative
+    change is NULL when the previous threshold is 0.
+    """
+    w = Window.partitionBy(*BUCKET).orderBy("as_of")
+    prev = F.lag(F.struct("as_of", "Threshold")).over(w)
+    return (monthly.withColumn("_prev", prev)
+            .withColumn("previous_threshold",
+                        F.when(F.col("_prev.as_of") == F.add_months("as_of", -1), F.col("_prev.Threshold")))
+            .select("as_of", *BUCKET, "Threshold", "previous_threshold",
+                    (F.col("Threshold") - F.col("previous_threshold")).alias("change")))
+
+
 def running_totals(rows: DataFrame) -> DataFrame:
     """Running total of ``value`` per clock hour and metric, ordered by
     (ts, txn_id).

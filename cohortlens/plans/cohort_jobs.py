@@ -115,6 +115,21 @@ def cohort_retention_rates(spark: SparkSession, tables_dir: str, cfg: CohortConf
                         "active_users", "cohort_size", "retention").orderBy("cohort_month", "MonFromFirst")
 
 
+def signup_retention_rates(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """Share of each sign-up cohort active in each month offset.
+
+    The cohort is the users a sign-up report follows (signed up after the
+    history start), so the denominator counts exactly the users whose
+    activity the numerator can see and no rate exceeds 1.
+    """
+    t = Tables(spark, tables_dir)
+    followed = C.signup_cohort_users(C.eligible_users(t.app_users, cfg.merchant), cfg)
+    activity = C.cohort_activity(followed, C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows))
+    rates = C.retention_rates(activity, C.cohort_sizes(followed))
+    return rates.select("cohort_month", month_label("cohort_month").alias("SignUp"), "MonFromFirst",
+                        "active_users", "cohort_size", "retention").orderBy("cohort_month", "MonFromFirst")
+
+
 def cohort_cumulative_gmv(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, tables_dir)
     cum = C.cumulative_amounts(first_order_activity_frame(t, cfg), first_order_sizes(t, cfg))
@@ -249,6 +264,14 @@ SELECT a.cohort_month, strftime(a.cohort_month, '%B-%Y') AS FirstOrder, a.MonFro
        a.UserCount AS active_users, z.UserCount AS cohort_size, a.UserCount / z.UserCount AS retention
 FROM activity a JOIN sizes z USING (cohort_month) ORDER BY 1, 3"""
 
+SIGNUP_RETENTION_RATES_SQL = with_ctes(ELIGIBLE, ACTIVITY_ORDERS, SIGNUP_ANCHORS, _SIGNUP_PAIRS, """activity AS (
+  SELECT cohort_month, MonFromFirst, count(DISTINCT user_id) AS UserCount FROM pairs GROUP BY ALL)""", """sizes AS (
+  SELECT cohort_month, count(*) AS UserCount FROM signups
+  WHERE sign_up_date > TIMESTAMP '2017-04-01 00:00:00' GROUP BY cohort_month)""") + """
+SELECT a.cohort_month, strftime(a.cohort_month, '%B-%Y') AS SignUp, a.MonFromFirst,
+       a.UserCount AS active_users, z.UserCount AS cohort_size, a.UserCount / z.UserCount AS retention
+FROM activity a JOIN sizes z USING (cohort_month) ORDER BY 1, 3"""
+
 COHORT_CUMULATIVE_GMV_SQL = with_ctes(*_FIRST_ORDER_ACTIVITY_CTES) + """
 SELECT a.cohort_month, strftime(a.cohort_month, '%B-%Y') AS FirstOrder, a.MonFromFirst,
        CAST((SELECT sum(coalesce(b.Amount, 0)) FROM activity b

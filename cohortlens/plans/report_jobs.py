@@ -175,6 +175,38 @@ def report_round_trip(spark: SparkSession, tables_dir: str, as_of: date = DEFAUL
     return back.select("as_of", *REPORT_COLUMNS)
 
 
+def segment_report_delta(spark: SparkSession, tables_dir: str, segment: str = "special",
+                         anchor: str = "FirstOrder", cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """Every cell of the all-users report beside the same cell of a
+    segment's report, and the segment's share of it.
+
+    A segment's users are eligible users and keep their anchors, so its
+    cohorts and offsets are among everyone's; its cells are NULL where it
+    has no such cohort or offset. Both reports come out of one plan, and
+    one aggregation over their few long rows puts them side by side
+    without a self-join that would compute the report twice.
+    """
+    if segment == "None":
+        raise ValueError("segment_report_delta compares a segment with everyone; pick a segment")
+    pairs = check_combinations([(anchor, "None"), (anchor, segment)])
+    t = Tables(spark, tables_dir)
+    segments = {"None": None, segment: segment_ids(t, segment, cfg)}
+    long = cohort_report(t.app_users, t.order_log, t.payment_rows, segments, pairs, cfg)
+    everyone = F.col("segment") == "None"
+
+    def pick(name: str, of_everyone: bool):
+        return F.max(F.when(everyone if of_everyone else ~everyone, F.col(name)))
+
+    side = (long.groupBy("report", "cohort_month", "cohort_label", "MonFromFirst")
+            .agg(pick("user_count", True).alias("all_users"), pick("value", True).alias("all_value"),
+                 pick("user_count", False).alias("segment_users"), pick("value", False).alias("segment_value"))
+            .where(F.col("all_users").isNotNull()))
+    share = F.when(F.col("all_value") != 0, F.col("segment_value") / F.col("all_value"))
+    return (side.select("report", "cohort_month", "cohort_label", "MonFromFirst", "all_users", "all_value",
+                        "segment_users", "segment_value", share.alias("segment_share"))
+            .orderBy("report", "cohort_month", "MonFromFirst"))
+
+
 def _first_order_matrix(spark, tables_dir, report: str, cfg: CohortConfig) -> DataFrame:
     t = Tables(spark, tables_dir)
     long = cohort_report(t.app_users, t.order_log, t.payment_rows, {"None": None}, [("FirstOrder", "None")], cfg)
@@ -294,3 +326,11 @@ REPORT_ROUND_TRIP_SQL = "SELECT '2019-03-01' AS as_of, * FROM (" + FIRST_ORDER_R
 
 REPORT_OFFSETS_SQL = _FIRST_ORDER_CELLS + """
 SELECT MonFromFirst, count(*) AS cohorts FROM activity GROUP BY MonFromFirst ORDER BY MonFromFirst"""
+
+SEGMENT_REPORT_DELTA_SQL = f"""
+WITH a AS ({report_sql("FirstOrder", "None")}),
+     s AS ({report_sql("FirstOrder", "special")})
+SELECT a.report, a.cohort_month, a.cohort_label, a.MonFromFirst, a.user_count AS all_users, a.value AS all_value,
+       s.user_count AS segment_users, s.value AS segment_value,
+       CASE WHEN a.value <> 0 THEN s.value / a.value END AS segment_share
+FROM a LEFT JOIN s ON s.report = a.report AND s.cohort_month = a.cohort_month AND s.MonFromFirst = a.MonFromFirst"""

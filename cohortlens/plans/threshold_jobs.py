@@ -77,6 +77,19 @@ def monthly_threshold_history(spark: SparkSession, tables_dir: str, cfg: Monitor
     return m.select("as_of", *TH.BUCKET, as_double("Threshold").alias("Threshold"), "points")
 
 
+def threshold_drift(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Per bucket, how far each month's recalibrated threshold moved from
+    the previous month's: a drifting threshold means the traffic pattern it
+    guards has changed."""
+    t = Tables(spark, tables_dir)
+    d = TH.threshold_drift(TH.monthly_thresholds(_hourly(t), t.unit_txns, cfg.months, cfg.level))
+    relative = F.when(F.col("previous_threshold") != 0,
+                      as_double("change") / as_double("previous_threshold"))
+    return d.select("as_of", *TH.BUCKET, as_double("Threshold").alias("Threshold"),
+                    as_double("previous_threshold").alias("previous_threshold"),
+                    as_double("change").alias("change"), relative.alias("relative_change"))
+
+
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = TH.counted_txns(Tables(spark, tables_dir).unit_txns)
     rt = TH.running_totals(c.select("txn_id", "ts", "Metric", "value"))
@@ -246,3 +259,12 @@ FROM running r JOIN history l
  AND l.Hour = r.Hour AND l.Metric = r.Metric
 WHERE r.running_total > l.Threshold
 GROUP BY l.as_of, r.hour_start, r.Metric"""
+
+THRESHOLD_DRIFT_SQL = with_ctes(HOURLY, _TAGGED, _HISTORY) + """
+SELECT h.as_of, h.HalfOfMonth, h.Hour, h.Metric, CAST(h.Threshold AS DOUBLE) AS Threshold,
+       CAST(p.Threshold AS DOUBLE) AS previous_threshold, CAST(h.Threshold - p.Threshold AS DOUBLE) AS change,
+       CASE WHEN p.Threshold <> 0
+            THEN CAST(h.Threshold - p.Threshold AS DOUBLE) / CAST(p.Threshold AS DOUBLE) END AS relative_change
+FROM history h LEFT JOIN history p
+  ON p.as_of = CAST(h.as_of - INTERVAL 1 MONTH AS DATE) AND p.HalfOfMonth = h.HalfOfMonth
+ AND p.Hour = h.Hour AND p.Metric = h.Metric"""
