@@ -59,6 +59,21 @@ def calibration_window(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) ->
     return txns.where((F.col("ts") >= F.lit(cfg.calibration_start)) & (F.col("ts") < F.lit(as_datetime(cfg.as_of))))
 
 
+def since_calibration(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """Rows with ts from the calibration start on: all that thresholds and
+    the hours monitored after them need. The literal bound reaches the
+    Parquet scan, so older history is skipped by row-group statistics and
+    never shuffled by the deduplication."""
+    return txns.where(F.col("ts") >= F.lit(cfg.calibration_start))
+
+
+def calibration_hourly(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """Hourly totals of the calibration window only. Copies of a
+    transaction share their ts, so bounding ts before deduplicating still
+    keeps exactly one of each."""
+    return hourly_totals(counted_txns(calibration_window(txns, cfg)))
+
+
 def half_month_profile(hourly: DataFrame) -> DataFrame:
     """The 2 x 24 totals per calendar month and metric. Each hourly row is
     one day's hour, so its count is the number of contributing days."""

@@ -40,7 +40,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEF
     against the saved table."""
     t = Tables(spark, tables_dir)
     work = work_dir or run_folder(spark, "stream_alerts")
-    write_thresholds_csv(TH.thresholds(TH.hourly_totals(TH.counted_txns(t.unit_txns)), cfg), f"{work}/thresholds")
+    write_thresholds_csv(TH.thresholds(TH.calibration_hourly(t.unit_txns, cfg), cfg), f"{work}/thresholds")
     limits = read_thresholds_csv(spark, f"{work}/thresholds")
     feed = read_feed(spark, t.feed_pattern(), max_files_per_trigger)
     run_to_end(M.start_alerts(spark, feed, limits, f"{work}/alerts", f"{work}/checkpoint",

@@ -28,7 +28,13 @@ def _hourly(t: Tables) -> DataFrame:
 
 
 def _limits(t: Tables, cfg: MonitorConfig) -> DataFrame:
-    return TH.thresholds(_hourly(t), cfg)
+    return TH.thresholds(TH.calibration_hourly(t.unit_txns, cfg), cfg)
+
+
+def _monitor_counted(t: Tables, cfg: MonitorConfig) -> DataFrame:
+    """Counted transactions from the calibration start on, one plan shared
+    by the thresholds and the monitored hours of a job."""
+    return TH.counted_txns(TH.since_calibration(t.unit_txns, cfg))
 
 
 def calibration_window(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -62,13 +68,14 @@ def threshold_round_trip(spark: SparkSession, tables_dir: str, cfg: MonitorConfi
 
 
 def approx_thresholds(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    a = TH.approx_thresholds(_hourly(Tables(spark, tables_dir)), cfg)
+    a = TH.approx_thresholds(TH.calibration_hourly(Tables(spark, tables_dir).unit_txns, cfg), cfg)
     return a.select(*TH.BUCKET, as_double("Threshold").alias("Threshold"), "points")
 
 
 def threshold_level_study(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
                           levels=STUDY_LEVELS) -> DataFrame:
-    return TH.level_study(_hourly(Tables(spark, tables_dir)), levels, cfg).orderBy("level", "Metric")
+    hourly = TH.calibration_hourly(Tables(spark, tables_dir).unit_txns, cfg)
+    return TH.level_study(hourly, levels, cfg).orderBy("level", "Metric")
 
 
 def monthly_threshold_history(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -98,13 +105,13 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_overages(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, tables_dir)
-    hourly = _hourly(t)
+    hourly = TH.hourly_totals(_monitor_counted(t, cfg))
     o = TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg)
     return o.select("hour_start", "Metric", *[as_double(c).alias(c) for c in ("total", "Threshold", "excess")])
 
 
 def _first_breach_frame(t: Tables, cfg: MonitorConfig) -> DataFrame:
-    counted = TH.counted_txns(t.unit_txns)
+    counted = _monitor_counted(t, cfg)
     limits = TH.thresholds(TH.hourly_totals(counted), cfg).select(*TH.BUCKET, "Threshold")
     fb = TH.first_breaches(counted, limits, since=as_datetime(cfg.as_of))
     return fb.select("hour_start", "Metric", "txn_id", as_double("running_total").alias("running_total"),
@@ -147,7 +154,7 @@ def rolling_overage_backfill(spark: SparkSession, tables_dir: str, cfg: MonitorC
 
 def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT, k: int = 3) -> DataFrame:
     t = Tables(spark, tables_dir)
-    counted = TH.counted_txns(t.unit_txns)
+    counted = _monitor_counted(t, cfg)
     hourly = TH.hourly_totals(counted)
     overages = TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg)
     return TH.top_contributors(counted, overages, k)
@@ -156,7 +163,7 @@ def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig =
 def hourly_baseline_model(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
                           cutoff: float = 3.5) -> DataFrame:
     """Median/MAD baseline per bucket and a robust score for every monitored hour."""
-    hourly = _hourly(Tables(spark, tables_dir))
+    hourly = TH.hourly_totals(_monitor_counted(Tables(spark, tables_dir), cfg))
     return score_hours(hourly, baseline_model(hourly, cfg), cfg, cutoff)
 
 
