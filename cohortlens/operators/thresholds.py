@@ -24,20 +24,24 @@ BUCKET = ("HalfOfMonth", "Hour", "Metric")
 
 
 COUNTED_COLUMNS = ("txn_id", "ts", "metric", "value", "user_id", "ingested_at")
+# What hourly totals, thresholds and running totals read.
+HOURLY_COLUMNS = ("txn_id", "ts", "metric", "value")
 
 
-def counted_txns(txns: DataFrame) -> DataFrame:
+def counted_txns(txns: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS) -> DataFrame:
     """One row per txn_id, without rows whose metric or value is NULL.
     ``metric`` becomes ``Metric``.
 
-    Redelivered copies are identical rows, so a ``distinct`` over a fixed
-    column set keeps one per txn_id. It runs as a hash aggregate (a
-    ``dropDuplicates`` on txn_id needs a sort-based ``first``), and because
-    every use projects the same columns, the shuffle is one exchange that
-    adaptive execution reuses wherever a job needs the counted rows twice.
+    Redelivered copies are identical rows, so a ``distinct`` over any column
+    set that holds txn_id keeps one per txn_id. It runs as a hash aggregate
+    (a ``dropDuplicates`` on txn_id needs a sort-based ``first``). Jobs pass
+    only the columns they read, so the shuffle carries no more; within a
+    job every use projects the same columns, so the shuffle is one exchange
+    that adaptive execution reuses wherever the counted rows are needed
+    twice.
     """
     return (txns.where(F.col("metric").isNotNull() & F.col("value").isNotNull())
-            .select(*COUNTED_COLUMNS).distinct()
+            .select(*columns).distinct()
             .withColumnRenamed("metric", "Metric"))
 
 
@@ -71,7 +75,7 @@ def calibration_hourly(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) ->
     """Hourly totals of the calibration window only. Copies of a
     transaction share their ts, so bounding ts before deduplicating still
     keeps exactly one of each."""
-    return hourly_totals(counted_txns(calibration_window(txns, cfg)))
+    return hourly_totals(counted_txns(calibration_window(txns, cfg), HOURLY_COLUMNS))
 
 
 def half_month_profile(hourly: DataFrame) -> DataFrame:

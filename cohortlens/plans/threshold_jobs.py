@@ -24,17 +24,17 @@ BREACH_COLUMNS = ("hour_start", "Metric", "txn_id", "running_total", "Threshold"
 
 
 def _hourly(t: Tables) -> DataFrame:
-    return TH.hourly_totals(TH.counted_txns(t.unit_txns))
+    return TH.hourly_totals(TH.counted_txns(t.unit_txns, TH.HOURLY_COLUMNS))
 
 
 def _limits(t: Tables, cfg: MonitorConfig) -> DataFrame:
     return TH.thresholds(TH.calibration_hourly(t.unit_txns, cfg), cfg)
 
 
-def _monitor_counted(t: Tables, cfg: MonitorConfig) -> DataFrame:
+def _monitor_counted(t: Tables, cfg: MonitorConfig, columns=TH.HOURLY_COLUMNS) -> DataFrame:
     """Counted transactions from the calibration start on, one plan shared
     by the thresholds and the monitored hours of a job."""
-    return TH.counted_txns(TH.since_calibration(t.unit_txns, cfg))
+    return TH.counted_txns(TH.since_calibration(t.unit_txns, cfg), columns)
 
 
 def calibration_window(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
@@ -98,7 +98,7 @@ def threshold_drift(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = TH.counted_txns(Tables(spark, tables_dir).unit_txns)
+    c = TH.counted_txns(Tables(spark, tables_dir).unit_txns, TH.HOURLY_COLUMNS)
     rt = TH.running_totals(c.select("txn_id", "ts", "Metric", "value"))
     return rt.select("txn_id", "ts", "Metric", "hour_start", as_double("running_total").alias("running_total"))
 
@@ -145,7 +145,7 @@ def rolling_overage_backfill(spark: SparkSession, tables_dir: str, cfg: MonitorC
     """Judge every month's hours against the thresholds learned from its two
     preceding months."""
     t = Tables(spark, tables_dir)
-    counted = TH.counted_txns(t.unit_txns)
+    counted = TH.counted_txns(t.unit_txns, TH.HOURLY_COLUMNS)
     history = TH.monthly_thresholds(TH.hourly_totals(counted), t.unit_txns, cfg.months, cfg.level)
     fb = TH.first_breaches(counted, history.select("as_of", *TH.BUCKET, "Threshold"), ["as_of", *TH.BUCKET])
     return fb.select("as_of", "hour_start", "Metric", "txn_id", as_double("running_total").alias("running_total"),
@@ -154,7 +154,7 @@ def rolling_overage_backfill(spark: SparkSession, tables_dir: str, cfg: MonitorC
 
 def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT, k: int = 3) -> DataFrame:
     t = Tables(spark, tables_dir)
-    counted = _monitor_counted(t, cfg)
+    counted = _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id"))
     hourly = TH.hourly_totals(counted)
     overages = TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg)
     return TH.top_contributors(counted, overages, k)
