@@ -46,3 +46,18 @@ def test_running_total_window_is_split_below_the_hour(spark, tables):
 def test_top_users_rank_is_limited_before_the_shuffle(spark, tables):
     p = plan(threshold_jobs.breach_top_users(spark, tables))
     assert "WindowGroupLimit" in p
+
+
+@pytest.mark.parametrize("job", [threshold_jobs.approx_thresholds, threshold_jobs.threshold_level_study,
+                                 threshold_jobs.hourly_overages, threshold_jobs.breach_top_users,
+                                 threshold_jobs.hourly_baseline_model])
+def test_monitor_jobs_skip_history_before_calibration(spark, tables, job):
+    p = plan(job(spark, tables))
+    scans = p.split("PushedFilters: ")[1:]
+    assert scans and all("GreaterThanOrEqual(ts,2018-12-01" in s.split("]")[0] for s in scans)
+
+
+def test_hourly_jobs_shuffle_only_the_columns_they_read(spark, tables):
+    p = plan(threshold_jobs.hourly_totals(spark, tables))
+    read = p.split("ReadSchema: ")[1].split(">")[0]
+    assert "user_id" not in read and "ingested_at" not in read
