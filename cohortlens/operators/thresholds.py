@@ -248,6 +248,26 @@ def hourly_overages(hourly: DataFrame, limits: DataFrame, cfg: MonitorConfig = M
                     (F.col("total") - F.col("Threshold")).alias("excess")))
 
 
+def overage_episodes(overages: DataFrame) -> DataFrame:
+    """Runs of consecutive breaching clock hours of a metric, one row each:
+    first and last hour, hours, summed excess, and the peak excess with its
+    (earliest) hour.
+
+    Hours of one run share their hour number minus their rank. The window
+    holds one row per breaching hour of a metric, a calendar bound (at
+    most 24 a day), never raw transactions.
+    """
+    hour_no = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("hour_start")
+    rank = F.row_number().over(Window.partitionBy("Metric").orderBy("hour_start"))
+    runs = overages.withColumn("_run", hour_no - rank)
+    return (runs.groupBy("Metric", "_run")
+            .agg(F.min("hour_start").alias("episode_start"), F.max("hour_start").alias("last_hour"),
+                 F.count(F.lit(1)).alias("hours"), F.sum("excess").alias("total_excess"),
+                 F.min(F.struct((-F.col("excess")).alias("neg"), "hour_start")).alias("_peak"))
+            .select("Metric", "episode_start", "last_hour", "hours", "total_excess",
+                    (-F.col("_peak.neg")).alias("peak_excess"), F.col("_peak.hour_start").alias("peak_hour")))
+
+
 def top_contributors(counted: DataFrame, overages: DataFrame, k: int = 3) -> DataFrame:
     """The k users adding most to each breaching hour, ties by user_id.
 

@@ -110,6 +110,16 @@ def hourly_overages(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
     return o.select("hour_start", "Metric", *[as_double(c).alias(c) for c in ("total", "Threshold", "excess")])
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Consecutive breaching hours of each metric merged into episodes, so a
+    sustained overage reads as one incident with its length and peak."""
+    t = Tables(spark, tables_dir)
+    hourly = TH.hourly_totals(_monitor_counted(t, cfg))
+    e = TH.overage_episodes(TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg))
+    return e.select("Metric", "episode_start", "last_hour", "hours", as_double("total_excess").alias("total_excess"),
+                    as_double("peak_excess").alias("peak_excess"), "peak_hour").orderBy("Metric", "episode_start")
+
+
 def _first_breach_frame(t: Tables, cfg: MonitorConfig) -> DataFrame:
     counted = _monitor_counted(t, cfg)
     limits = TH.thresholds(TH.hourly_totals(counted), cfg).select(*TH.BUCKET, "Threshold")
@@ -275,3 +285,15 @@ SELECT h.as_of, h.HalfOfMonth, h.Hour, h.Metric, CAST(h.Threshold AS DOUBLE) AS
 FROM history h LEFT JOIN history p
   ON p.as_of = CAST(h.as_of - INTERVAL 1 MONTH AS DATE) AND p.HalfOfMonth = h.HalfOfMonth
  AND p.Hour = h.Hour AND p.Metric = h.Metric"""
+
+ALERT_EPISODES_SQL = with_ctes(THRESHOLDS_AT_0_8, """overages AS (
+  SELECT h.hour_start, h.Metric, h.total - l.Threshold AS excess
+  FROM hourly h JOIN limits l USING (HalfOfMonth, Hour, Metric)
+  WHERE h.hour_start >= TIMESTAMP '2019-02-01 00:00:00' AND h.total > l.Threshold)""", """runs AS (
+  SELECT *, datediff('day', DATE '1970-01-01', CAST(hour_start AS DATE)) * 24 + hour(hour_start)
+            - row_number() OVER (PARTITION BY Metric ORDER BY hour_start) AS run
+  FROM overages)""") + """
+SELECT Metric, min(hour_start) AS episode_start, max(hour_start) AS last_hour, count(*) AS hours,
+       CAST(sum(excess) AS DOUBLE) AS total_excess, CAST(max(excess) AS DOUBLE) AS peak_excess,
+       arg_min(hour_start, (-excess, hour_start)) AS peak_hour
+FROM runs GROUP BY Metric, run"""

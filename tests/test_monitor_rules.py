@@ -85,3 +85,21 @@ def test_duplicate_deliveries_count_once(spark):
     once = {tuple(r) for r in TH.hourly_totals(TH.counted_txns(base)).collect()}
     twice = {tuple(r) for r in TH.hourly_totals(TH.counted_txns(doubled)).collect()}
     assert once == twice
+
+
+def test_overage_episodes_merge_consecutive_hours(spark):
+    dt, D = datetime, Decimal
+    rows = [
+        # A run across midnight with a tied peak (the earlier hour wins), then a gap.
+        (dt(2019, 2, 3, 22), "GMV", D("5.00")), (dt(2019, 2, 3, 23), "GMV", D("9.00")),
+        (dt(2019, 2, 4, 0), "GMV", D("9.00")), (dt(2019, 2, 4, 2), "GMV", D("1.50")),
+        # Another metric at the same hours is its own episode.
+        (dt(2019, 2, 3, 23), "Credits", D("2.00")),
+    ]
+    df = spark.createDataFrame(rows, "hour_start timestamp_ntz, Metric string, excess decimal(28,2)")
+    got = sorted(tuple(r) for r in TH.overage_episodes(df).collect())
+    assert got == [
+        ("Credits", dt(2019, 2, 3, 23), dt(2019, 2, 3, 23), 1, D("2.00"), D("2.00"), dt(2019, 2, 3, 23)),
+        ("GMV", dt(2019, 2, 3, 22), dt(2019, 2, 4, 0), 3, D("23.00"), D("9.00"), dt(2019, 2, 3, 23)),
+        ("GMV", dt(2019, 2, 4, 2), dt(2019, 2, 4, 2), 1, D("1.50"), D("1.50"), dt(2019, 2, 4, 2)),
+    ]
