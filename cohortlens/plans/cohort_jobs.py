@@ -145,6 +145,19 @@ def merchant_first_order_activity(spark: SparkSession, tables_dir: str, cfg: Coh
     return _finish_activity(act, "FirstOrder", ["merchant"])
 
 
+def merchant_retention_rates(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """First-order retention of every merchant in one pass: users are keyed
+    by merchant once, so adding merchants adds groups, not jobs."""
+    t = Tables(spark, tables_dir)
+    anchors = C.first_order_anchors(C.eligible_users_by_merchant(t.app_users), C.anchor_orders(t.order_log, cfg),
+                                    ["merchant"])
+    spend = C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows)
+    keys = ["merchant"]
+    rates = C.retention_rates(C.cohort_activity(anchors, spend, keys), C.cohort_sizes(anchors, keys), keys)
+    return rates.select("merchant", "cohort_month", month_label("cohort_month").alias("FirstOrder"), "MonFromFirst",
+                        "active_users", "cohort_size", "retention").orderBy("merchant", "cohort_month", "MonFromFirst")
+
+
 def approx_cohort_sizes(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
                         lg_config_k: int = 12) -> DataFrame:
     """Cohort sizes from mergeable HLL sketches (one per cohort)."""
@@ -285,16 +298,30 @@ _MERCHANT_ELIGIBLE = """eligible AS (
   SELECT user_id, lower(rtrim(sdk_merchant)) AS merchant FROM app_users
   WHERE sdk_merchant IS NOT NULL AND NOT is_high_frequency)"""
 
-MERCHANT_FIRST_ORDER_ACTIVITY_SQL = with_ctes(_MERCHANT_ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, """anchors AS (
+_MERCHANT_ANCHORS = """anchors AS (
   SELECT e.user_id, e.merchant, CAST(date_trunc('month', min(o.order_creation_date)) AS DATE) AS cohort_month
-  FROM eligible e JOIN anchor_orders o ON o.user_id = e.user_id GROUP BY e.user_id, e.merchant)""", """pairs AS (
+  FROM eligible e JOIN anchor_orders o ON o.user_id = e.user_id GROUP BY e.user_id, e.merchant)"""
+
+_MERCHANT_PAIRS = """pairs AS (
   SELECT a.merchant, a.cohort_month, o.user_id,
          CAST(12 * (year(o.order_creation_date) - year(a.cohort_month))
               + month(o.order_creation_date) - month(a.cohort_month) AS INTEGER) AS MonFromFirst,
          p.payAmt, p.discount
   FROM anchors a JOIN activity_orders o ON o.user_id = a.user_id
-  JOIN payment_rows p ON p.order_id = o.order_id)""") + """
+  JOIN payment_rows p ON p.order_id = o.order_id)"""
+
+MERCHANT_FIRST_ORDER_ACTIVITY_SQL = with_ctes(_MERCHANT_ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, _MERCHANT_ANCHORS,
+                                              _MERCHANT_PAIRS) + """
 SELECT merchant, cohort_month, strftime(cohort_month, '%B-%Y') AS FirstOrder, count(DISTINCT user_id) AS UserCount,
        MonFromFirst, count(*) AS TxnCount, CAST(sum(payAmt) AS DOUBLE) AS Amount,
        CAST(sum(discount) AS DOUBLE) AS Discount
 FROM pairs GROUP BY merchant, cohort_month, MonFromFirst ORDER BY 1, 2, 5"""
+
+MERCHANT_RETENTION_RATES_SQL = with_ctes(_MERCHANT_ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, _MERCHANT_ANCHORS,
+                                         _MERCHANT_PAIRS, """activity AS (
+  SELECT merchant, cohort_month, MonFromFirst, count(DISTINCT user_id) AS UserCount FROM pairs GROUP BY ALL)""",
+                                         """sizes AS (
+  SELECT merchant, cohort_month, count(*) AS UserCount FROM anchors GROUP BY ALL)""") + """
+SELECT a.merchant, a.cohort_month, strftime(a.cohort_month, '%B-%Y') AS FirstOrder, a.MonFromFirst,
+       a.UserCount AS active_users, z.UserCount AS cohort_size, a.UserCount / z.UserCount AS retention
+FROM activity a JOIN sizes z USING (merchant, cohort_month) ORDER BY 1, 2, 4"""
