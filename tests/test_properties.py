@@ -8,6 +8,7 @@ from cohortlens.operators import cohorts as C
 from cohortlens.operators import matrix as MX
 from cohortlens.operators import segments as S
 from cohortlens.operators import thresholds as TH
+from cohortlens.plans import cohort_jobs, report_jobs
 from cohortlens.sources.tables import Tables
 
 CFG = CohortConfig()
@@ -84,3 +85,20 @@ def test_first_breach_keys_cover_hourly_overages(t):
     first = {(r.hour_start, r.Metric) for r in TH.first_breaches(counted, limits.select(*TH.BUCKET, "Threshold"),
                                                                    since=cfg.as_of).collect()}
     assert over <= first
+
+
+def test_main_merchant_retention_equals_the_single_merchant_job(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    every = cohort_jobs.merchant_retention_rates(spark, sf).where(F.col("merchant") == "main").drop("merchant")
+    single = cohort_jobs.cohort_retention_rates(spark, sf)
+    assert sorted(map(tuple, every.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
+
+
+def test_segment_cells_are_a_subset_of_everyone(spark, data_root):
+    rows = report_jobs.segment_report_delta(spark, f"{data_root}/sf0.01").collect()
+    with_segment = [r for r in rows if r.segment_users is not None]
+    assert with_segment and len(with_segment) < len(rows)
+    for r in with_segment:
+        assert r.segment_users <= r.all_users
+        if r.report == "UniqTxnCount" and r.segment_value is not None:
+            assert r.segment_value <= r.all_value
