@@ -248,19 +248,21 @@ def hourly_overages(hourly: DataFrame, limits: DataFrame, cfg: MonitorConfig = M
                     (F.col("total") - F.col("Threshold")).alias("excess")))
 
 
+def _with_run(overages: DataFrame) -> DataFrame:
+    """Tag breaching hours with a run key: hours of one run of consecutive
+    hours share their hour number minus their rank. The window holds one
+    row per breaching hour of a metric, a calendar bound (at most 24 a
+    day), never raw transactions."""
+    hour_no = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("hour_start")
+    rank = F.row_number().over(Window.partitionBy("Metric").orderBy("hour_start"))
+    return overages.withColumn("_run", hour_no - rank)
+
+
 def overage_episodes(overages: DataFrame) -> DataFrame:
     """Runs of consecutive breaching clock hours of a metric, one row each:
     first and last hour, hours, summed excess, and the peak excess with its
-    (earliest) hour.
-
-    Hours of one run share their hour number minus their rank. The window
-    holds one row per breaching hour of a metric, a calendar bound (at
-    most 24 a day), never raw transactions.
-    """
-    hour_no = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("hour_start")
-    rank = F.row_number().over(Window.partitionBy("Metric").orderBy("hour_start"))
-    runs = overages.withColumn("_run", hour_no - rank)
-    return (runs.groupBy("Metric", "_run")
+    (earliest) hour."""
+    return (_with_run(overages).groupBy("Metric", "_run")
             .agg(F.min("hour_start").alias("episode_start"), F.max("hour_start").alias("last_hour"),
                  F.count(F.lit(1)).alias("hours"), F.sum("excess").alias("total_excess"),
                  F.min(F.struct((-F.col("excess")).alias("neg"), "hour_start")).alias("_peak"))
@@ -268,6 +270,30 @@ def overage_episodes(overages: DataFrame) -> DataFrame:
                     (-F.col("_peak.neg")).alias("peak_excess"), F.col("_peak.hour_start").alias("peak_hour")))
 
 
+def episode_top_users(counted: DataFrame, overages: DataFrame, k: int = 3) -> DataFrame:
+    """The k users adding most over all hours of each episode, ties by
+    user_id, with their share of the episode's total.
+
+    Each breaching hour is tagged with its episode's first hour, so rows
+    meet their episode through an equi-join on (hour, metric), not a range
+    join. Per-user sums are partially aggregated before the shuffle and the
+    ``row_number() <= k`` filter is limited per map task.
+    """
+    hours = (_with_run(overages)
+             .withColumn("episode_start", F.min("hour_start").over(Window.partitionBy("Metric", "_run")))
+             .select("hour_start", "Metric", "episode_start", "total"))
+    totals = hours.groupBy("Metric", "episode_start").agg(F.sum("total").alias("episode_total"))
+    rows = (with_hour(counted).where(F.col("user_id").isNotNull())
+            .join(hours.select("hour_start", "Metric", "episode_start"), ["hour_start", "Metric"]))
+    per_user = rows.groupBy("Metric", "episode_start", "user_id").agg(F.sum("value").alias("user_total"))
+    w = Window.partitionBy("Metric", "episode_start").orderBy(F.col("user_total").desc(), F.col("user_id"))
+    ranked = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (ranked.join(totals, ["Metric", "episode_start"])
+            .select("Metric", "episode_start", F.col("rank").cast("int").alias("rank"), "user_id",
+                    as_double("user_total").alias("user_total"),
+                    (F.col("user_total") / F.col("episode_total")).cast("double").alias("share")))
+
+
 def top_contributors(counted: DataFrame, overages: DataFrame, k: int = 3) -> DataFrame:
     """The k users adding most to each breaching hour, ties by user_id.
 

@@ -120,6 +120,15 @@ def alert_episodes(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DE
                     as_double("peak_excess").alias("peak_excess"), "peak_hour").orderBy("Metric", "episode_start")
 
 
+def episode_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT, k: int = 3) -> DataFrame:
+    """Per alert episode, the users adding most over all of its hours, to
+    tell one abuser from broad traffic."""
+    t = Tables(spark, tables_dir)
+    counted = _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id"))
+    hourly = TH.hourly_totals(counted)
+    return TH.episode_top_users(counted, TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg), k)
+
+
 def _first_breach_frame(t: Tables, cfg: MonitorConfig) -> DataFrame:
     counted = _monitor_counted(t, cfg)
     limits = TH.thresholds(TH.hourly_totals(counted), cfg).select(*TH.BUCKET, "Threshold")
@@ -297,3 +306,22 @@ SELECT Metric, min(hour_start) AS episode_start, max(hour_start) AS last_hour, c
        CAST(sum(excess) AS DOUBLE) AS total_excess, CAST(max(excess) AS DOUBLE) AS peak_excess,
        arg_min(hour_start, (-excess, hour_start)) AS peak_hour
 FROM runs GROUP BY Metric, run"""
+
+EPISODE_TOP_USERS_SQL = with_ctes(THRESHOLDS_AT_0_8, """overages AS (
+  SELECT h.hour_start, h.Metric, h.total FROM hourly h JOIN limits l USING (HalfOfMonth, Hour, Metric)
+  WHERE h.hour_start >= TIMESTAMP '2019-02-01 00:00:00' AND h.total > l.Threshold)""", """runs AS (
+  SELECT *, datediff('day', DATE '1970-01-01', CAST(hour_start AS DATE)) * 24 + hour(hour_start)
+            - row_number() OVER (PARTITION BY Metric ORDER BY hour_start) AS run
+  FROM overages)""", """hours AS (
+  SELECT hour_start, Metric, total, min(hour_start) OVER (PARTITION BY Metric, run) AS episode_start FROM runs)""",
+                                  """per_user AS (
+  SELECT h.Metric, h.episode_start, c.user_id, sum(c.value) AS user_total
+  FROM counted c JOIN hours h ON h.hour_start = date_trunc('hour', c.ts) AND h.Metric = c.Metric
+  WHERE c.user_id IS NOT NULL GROUP BY ALL)""", """totals AS (
+  SELECT Metric, episode_start, sum(total) AS episode_total FROM hours GROUP BY ALL)""") + """
+SELECT * FROM (
+  SELECT u.Metric, u.episode_start,
+         CAST(row_number() OVER (PARTITION BY u.Metric, u.episode_start ORDER BY u.user_total DESC, u.user_id) AS INTEGER) AS rank,
+         u.user_id, CAST(u.user_total AS DOUBLE) AS user_total, CAST(u.user_total / t.episode_total AS DOUBLE) AS share
+  FROM per_user u JOIN totals t USING (Metric, episode_start))
+WHERE rank <= 3"""

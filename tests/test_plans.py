@@ -24,6 +24,7 @@ def test_history_cutoff_is_pushed_to_the_scan(spark, tables):
 @pytest.mark.parametrize("job", [cohort_jobs.first_order_activity, cohort_jobs.signup_activity,
                                  segment_jobs.multi_segment_activity, threshold_jobs.first_breach,
                                  threshold_jobs.rolling_overage_backfill, threshold_jobs.breach_top_users,
+                                 threshold_jobs.episode_top_users, threshold_jobs.alert_episodes,
                                  segment_jobs.profile_export_landing, report_jobs.report_txn_count])
 def test_no_python_or_cartesian_product(spark, tables, job):
     p = plan(job(spark, tables))
