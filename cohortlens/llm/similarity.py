@@ -1,10 +1,11 @@
 """From text signatures to verified classes of near-duplicates.
 
 Signatures are cut into bands; texts that agree on a band meet in a bucket.
-In each bucket every text is compared with one leader, never with all
-others, so a bucket of a million copies costs a million comparisons. Buckets
-whose texts did not all end in one class choose another leader and try
-again until a round finds no new link.
+Each bucket first compares all its texts with one leader, the text that meets
+most others, since the original of many edited copies resembles all of them.
+That leaves one large class and few texts outside it, which are then compared
+with the rest of their bucket, some more in every round, until no pair of a
+bucket is both unlinked and uncompared. No round emits all pairs of a bucket.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import PLAIN_WORDS, mix, run_hashes, shingles, split_words, text_slices
@@ -68,13 +69,14 @@ def jaccard(left: pa.Array, right: pa.Array, size: int, repeats_count: bool = Fa
     return shared / np.maximum(total - shared, 1)
 
 
-def _verified(batches: Iterator[pa.RecordBatch], size: int, threshold: float, repeats_count: bool
+def _judged(batches: Iterator[pa.RecordBatch], size: int, threshold: float, repeats_count: bool
               ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in text_slices(batch.column("text")):
             part = batch.slice(low, high - low)
             similar = jaccard(part.column("text"), part.column("leader_text"), size, repeats_count)
-            yield part.select(["member", "leader"]).filter(pa.array(similar >= threshold - 1e-9))
+            yield pa.RecordBatch.from_arrays([part.column("member"), part.column("leader"), pa.array(similar >= threshold - 1e-9)],
+                                             ["member", "leader", "similar"])
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -101,6 +103,25 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = cut_lineage(spark, smaller.select("col.*").where("a <> b").distinct(), "links")
 
 
+def _next_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+    """Pairs of texts of one bucket and different classes that are to be compared next."""
+    placed = shared.join(classes, shared["content"] == classes["node"], "left").select(
+        "bucket", "content", "meets", F.coalesce("component", "content").alias("component"))
+    if attempt == 0:
+        leaders = placed.groupBy("bucket").agg(F.max(F.struct("meets", "content", "component")).alias("leader")).select(
+            "bucket", "leader.*")
+    else:
+        sizes = placed.groupBy("bucket", "component").count()
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("n"))
+        outside = placed.join(largest.where("n > 1"), "bucket").where(F.col("component") != F.col("most.component"))
+        turn = Window.partitionBy("bucket").orderBy("meets", "content")
+        # Each round takes up where the last one stopped and goes eight times as far.
+        leaders = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= 2 * 8 ** attempt)
+    leaders = leaders.select("bucket", F.col("content").alias("other"), F.col("component").alias("other_component"))
+    return placed.join(leaders, "bucket").where(F.col("component") != F.col("other_component")).select(
+        F.greatest("content", "other").alias("member"), F.least("content", "other").alias("leader")).distinct()
+
+
 def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Callable[[pa.Array], np.ndarray],
                       band_rows: int, threshold: float, shingle: int = 5, repeats_count: bool = False) -> DataFrame:
     """The class of near-duplicates of every row of ``documents`` (doc_id, text).
@@ -119,32 +140,30 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
 
     texts = sketches.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"))
     met = texts.select("content", F.explode("bands").alias("bucket"))
-    shared = cut_lineage(spark, met.join(met.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"), "buckets")
-
-    members = shared.select("content").distinct()
-    owner = sketches.join(members, "content").groupBy("content").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    shared = cut_lineage(spark, met.join(met.groupBy("bucket").count().where("count > 1"), "bucket"), "buckets")
+    members = shared.groupBy("content").agg(F.sum("count").alias("meets"))
+    shared = cut_lineage(spark, shared.drop("count").join(members, "content"), "buckets")
+    owner = sketches.join(members.select("content"), "content").groupBy("content").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     owner = owner.select("content", F.col("row.doc_id").alias("owner_id"), F.col("row.text_key").alias("owner_key"))
     is_owner = documents["doc_id"].eqNullSafe(F.col("owner_id")) & (F.xxhash64(documents["text"]) == F.col("owner_key"))
     bodies = cut_lineage(spark, documents.join(owner, is_owner).select("content", "text").dropDuplicates(["content"]), "texts")
 
-    links = spark.createDataFrame([], "a bigint, b bigint")
+    links = compared = spark.createDataFrame([], "member bigint, leader bigint")
     classes = spark.createDataFrame([], "node bigint, component bigint")
     for attempt in count():
-        placed = shared.join(classes, shared["content"] == classes["node"], "left").select(
-            "bucket", "content", F.coalesce("component", "content").alias("component"))
-        order = F.struct(F.xxhash64("content", "bucket", F.lit(attempt)), "content", "component")
-        leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("component").alias("low"),
-                                               F.max("component").alias("high")).where("low <> high")
-        pairs = (placed.join(leaders, "bucket").where(F.col("component") != F.col("leader.component"))
-                 .select(F.col("content").alias("member"), F.col("leader.content").alias("leader")).distinct())
-        compared = (pairs.join(bodies.withColumnRenamed("content", "member"), "member")
-                    .join(bodies.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
-        found = cut_lineage(spark, compared.select("member", "leader", "text", "leader_text").mapInArrow(
-            lambda batches: _verified(batches, shingle, threshold, repeats_count), "member bigint, leader bigint"), "verified")
-        if found.isEmpty():
+        pairs = _next_pairs(shared, classes, attempt).join(compared, ["member", "leader"], "left_anti")
+        with_texts = (pairs.join(bodies.withColumnRenamed("content", "member"), "member")
+                      .join(bodies.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
+        judged = cut_lineage(spark, with_texts.select("member", "leader", "text", "leader_text").mapInArrow(
+            lambda batches: _judged(batches, shingle, threshold, repeats_count),
+            "member bigint, leader bigint, similar boolean"), "judged")
+        if attempt and judged.isEmpty():
             break
-        links = links.union(found)
-        classes = connected_components(spark, links)
+        compared = compared.union(judged.drop("similar"))
+        found = judged.where("similar").drop("similar")
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = connected_components(spark, links.toDF("a", "b"))
 
     classed = sketches.join(classes, sketches["content"] == classes["node"], "left").select(
         "doc_id", "text_key", F.coalesce("component", "content").alias("component"))
