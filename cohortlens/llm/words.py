@@ -142,6 +142,18 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(words.ids, starts, np.minimum(starts + size, np.repeat(words.first[1:], counts))), counts
 
 
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each start of a whole window, the position of its least value; of equal ones the rightmost."""
+    best, reach = np.arange(len(hashes)), 1
+    while reach < window:  # best[i]: least of hashes[i : i + reach], doubling as far as the window allows
+        step = min(reach, window - reach)
+        later = best[step:]
+        head = best[:len(later)]
+        best = np.where(hashes[later] <= hashes[head], later, head)
+        reach += step
+    return best
+
+
 def minimum_positions(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
     """Winnowing: positions that hold the least hash of some ``window`` neighbours.
 
@@ -150,19 +162,10 @@ def minimum_positions(hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
     keeps its least one. Of equal values the rightmost is kept, so the choice
     depends on nothing but the window's own values.
     """
-    if not len(hashes):
-        return np.empty(0, np.int64)
-    best = np.arange(len(hashes))
-    reach = 1
-    while reach < window:  # best[i]: least of hashes[i : i + reach], doubling as far as the window allows
-        step = min(reach, window - reach)
-        later = best[step:]
-        head = best[:len(later)]
-        best = np.concatenate([np.where(hashes[later] <= hashes[head], later, head), best[len(later):]])
-        reach += step
-    full = ranges(firsts, np.maximum(counts - window + 1, 0))
     kept = np.zeros(len(hashes), bool)
-    kept[best[full]] = True
+    full = ranges(firsts, np.maximum(counts - window + 1, 0))
+    if len(full):
+        kept[window_minima(hashes, window)[full]] = True
     for i in np.flatnonzero((counts > 0) & (counts < window)):
         own = hashes[firsts[i]:firsts[i] + counts[i]]
         kept[firsts[i] + counts[i] - 1 - int(np.argmin(own[::-1]))] = True
