@@ -106,7 +106,7 @@ def redact_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
     leaks = find_secrets(spark, documents).select(
         F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key"),
         F.filter("secrets", lambda s: s["live"]).alias("leaks")).where(F.size("leaks") > 0)
-    text = F.col("text")
+    text = documents["text"]
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
@@ -114,14 +114,15 @@ def redact_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], fresh).alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("leaks", begin, step, lambda done: F.concat(done["out"], F.substring(
+    clean = F.aggregate(leaks["leaks"], begin, step, lambda done: F.concat(done["out"], F.substring(
         text, done["at"] + 1, F.char_length(text))))
-    same = documents["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("leak_key"))
-    joined = documents.join(leaks, same, "left").withColumn("text", F.when(F.col("leaks").isNull(), text).otherwise(clean))
+    untouched = leaks["leaks"].isNull()
+    same = documents["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(text) == leaks["leak_key"])
+    changed = {"text": F.when(untouched, text).otherwise(clean)}
     if "n_chars" in columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("leaks").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("text")).cast(documents.schema["n_chars"].dataType))
-    return joined.select(*columns)
+        count = F.when(untouched, documents["n_chars"]).otherwise(F.char_length(clean))
+        changed["n_chars"] = count.cast(documents.schema["n_chars"].dataType)
+    return documents.join(leaks, same, "left").select(*(changed.get(c, documents[c]).alias(c) for c in columns))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

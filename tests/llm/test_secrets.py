@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.secrets import candidate_spans, document_secrets, find_secrets, redact_secrets
 
-SCHEMA = "doc_id long, text string, source string, n_chars long, spans string"
+SCHEMA = "doc_id long, text string, source string, n_chars long, leaks string"
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 KEY = "AKIA" + "Q7" * 8
 HEX = "0123456789abcdef" * 2
