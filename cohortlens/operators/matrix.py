@@ -5,7 +5,7 @@ table crossed with the month offsets observed in that report's activity.
 The grid is tiny (cohorts and offsets are both bounded by the months of
 history), and each report keeps its own offset set, so it is built per
 report key from an array of that report's offsets, gathered by a window
-over the report's aggregated rows, then ``explode``.
+over one row per cohort, then ``explode``.
 """
 
 from __future__ import annotations
@@ -48,26 +48,26 @@ def report_long(sizes: DataFrame, activity: DataFrame, keys: Sequence[str]) -> D
     if not keys:
         raise ValueError("report_long needs at least one key column")
     keys = list(keys)
-    # Every report's offsets reach its size rows through a window over the
-    # union of both aggregated tables (no join: the report keys are often
-    # literals, which would turn a join on them into a Cartesian product).
-    rows = (sizes.select(*keys, "cohort_month", "UserCount", F.lit(None).cast("int").alias("MonFromFirst"))
-            .unionByName(activity.select(*keys, "cohort_month", F.lit(None).cast("long").alias("UserCount"),
-                                         "MonFromFirst")))
-    per_report = Window.partitionBy(*keys)
-    per_cohort = Window.partitionBy(*keys, "cohort_month")
-    grid = (rows.withColumn("_offsets", F.array_sort(F.collect_set("MonFromFirst").over(per_report)))
-            .withColumn("_active", F.max(F.col("MonFromFirst").isNotNull()).over(per_cohort))
-            .where(F.col("UserCount").isNotNull())
-            .select(*keys, "cohort_month", F.col("UserCount").alias("user_count"), "_active",
-                    F.explode("_offsets").alias("MonFromFirst")))
-    cells = grid.join(activity, [*keys, "cohort_month", "MonFromFirst"], "left")
-    measures = F.array(*[
+    # One row per cohort with its measures by offset: at most one entry per
+    # month of history. Activity is read once; the rest works on these rows.
+    measures = F.struct(*[as_double(column).alias(report) for report, column in REPORT_MEASURES])
+    observed = activity.select(*keys, "cohort_month", F.lit(None).cast("long").alias("user_count"),
+                               F.struct("MonFromFirst", measures.alias("measures")).alias("cell"))
+    known = sizes.select(*keys, "cohort_month", F.col("UserCount").alias("user_count"),
+                         F.lit(None).cast(observed.schema["cell"].dataType).alias("cell"))
+    cohorts = known.unionByName(observed).groupBy(*keys, "cohort_month").agg(
+        F.max("user_count").alias("user_count"), F.map_from_entries(F.collect_list("cell")).alias("cells"))
+    offsets = F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list(F.map_keys("cells")).over(Window.partitionBy(*keys)))))
+    grid = (cohorts.withColumn("offsets", offsets).where(F.col("user_count").isNotNull())
+            .select(*keys, "cohort_month", "user_count", "cells", F.explode("offsets").alias("MonFromFirst")))
+    cell = F.try_element_at("cells", "MonFromFirst")
+    values = F.array(*[
         F.struct(F.lit(report).alias("report"),
-                 F.when(F.col("_active"), F.coalesce(as_double(column), F.lit(0.0))).alias("value"))
-        for report, column in REPORT_MEASURES
+                 F.when(F.size("cells") > 0, F.coalesce(cell[report], F.lit(0.0))).alias("value"))
+        for report, _ in REPORT_MEASURES
     ])
-    return (cells.select(*keys, "cohort_month", "user_count", "MonFromFirst", F.inline(measures))
+    return (grid.select(*keys, "cohort_month", "user_count", "MonFromFirst", F.inline(values))
             .select(*keys, "report", "cohort_month", month_label("cohort_month").alias("cohort_label"),
                     "user_count", "MonFromFirst", "value"))
 
