@@ -17,20 +17,24 @@ from cohortlens.sources.tables import Tables
 DEFAULT = MonitorConfig()
 
 
-def split_orders(orders: DataFrame, users: DataFrame, out_dir: str) -> tuple[str, str]:
+def split_orders(orders: DataFrame, users: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write passing orders to ``<out_dir>/outcome=clean`` and failing ones,
     with their reason, to ``<out_dir>/outcome=quarantine``: one scan and one
-    write, and the two tables' rows add up to the input's. Returns both paths."""
+    write, and the two tables' rows add up to the input's. Returns both
+    tables; either may be empty."""
     checked = Q.order_intake(orders, users).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+    # The declared schema reads a folder that lacks one outcome, or both.
+    written = orders.sparkSession.read.schema(checked.schema).parquet(out_dir)
+    return (written.where("outcome = 'clean'").drop("outcome", "reason"),
+            written.where("outcome = 'quarantine'").drop("outcome"))
 
 
 def order_intake_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     _, quarantine = split_orders(t.order_log, t.app_users, out_dir or run_folder(spark, "order_intake"))
-    return spark.read.parquet(quarantine).select("order_id", "reason")
+    return quarantine.select("order_id", "reason")
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

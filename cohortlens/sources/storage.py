@@ -38,11 +38,12 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def write_partitioned_append(df: DataFrame, path: str, column: str, order_by: str) -> None:
-    """Append ``df`` partitioned by ``column``, range-partitioned on
-    (``column``, ``order_by``) first: every task holds a contiguous slice, so
-    each partition folder gets few files however many days a batch spans,
-    and no task holds more than its share."""
-    (df.repartitionByRange(column, order_by).write.mode("append").partitionBy(column).parquet(path))
+    """Append ``df`` partitioned by ``column``. Rebalancing gives each
+    partition folder few files however many days a batch spans, splits a
+    large day over several tasks, and, unlike range partitioning, runs ``df``
+    once. Files are sorted so that row groups cover narrow ranges."""
+    (df.hint("rebalance", column).sortWithinPartitions(column, order_by)
+     .write.mode("append").partitionBy(column).parquet(path))
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()) -> None:

@@ -4,14 +4,17 @@ Each micro-batch is deduplicated on txn_id, split into accepted rows (a
 known metric and a value) and quarantined ones, and appended to each table
 only for txn_ids the table does not hold yet. Copies of a transaction are
 identical, so they share an event day; both tables are partitioned by that
-day and the anti-join reads only the days in the batch. A replayed batch
+day and the anti-join reads only the batch's days and, in each, its range of ids. A replayed batch
 (after a stop or a failure between its writes) therefore adds nothing, and
 late rows are never dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,12 +26,19 @@ from cohortlens.streaming.feed import run_to_end
 STORED = T.StructType(UNIT_TXNS.fields + [T.StructField("ts_date", T.DateType())])
 
 
+def stored_range(days: list[Row]) -> Column:
+    """Rows of the stored table that can hold a copy of a batch's rows. Ids
+    follow arrival order, so most files of a day lie outside the range."""
+    return reduce(or_, [(F.col("ts_date") == F.lit(d["ts_date"])) & F.col("txn_id").between(d["low"], d["high"])
+                        for d in days])
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append rows whose txn_id is not in the table at ``path`` yet."""
-    days = [r["ts_date"] for r in rows.select("ts_date").distinct().collect()]
+    days = rows.groupBy("ts_date").agg(F.min("txn_id").alias("low"), F.max("txn_id").alias("high")).collect()
     if not days:
         return
-    existing = spark.read.schema(STORED).parquet(path).where(F.col("ts_date").isin(days)).select("txn_id")
+    existing = spark.read.schema(STORED).parquet(path).where(stored_range(days)).select("txn_id")
     write_partitioned_append(rows.join(existing, "txn_id", "left_anti"), path, "ts_date", "txn_id")
 
 

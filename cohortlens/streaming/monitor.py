@@ -59,8 +59,9 @@ def start_hourly_totals(spark: SparkSession, feed: DataFrame, updates_path: str,
     ensure_table(spark, updates_path, TOTAL_UPDATES)
 
     def record(batch: DataFrame, batch_id: int) -> None:
+        # One file per batch: it holds a row for each hour and metric that changed.
         (batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-         .write.mode("append").parquet(updates_path))
+         .repartition(1).write.mode("append").parquet(updates_path))
 
     writer = (live_hourly_totals(feed, lateness).writeStream.outputMode("update")
               .foreachBatch(record).option("checkpointLocation", checkpoint))
@@ -94,7 +95,8 @@ def alert_batch(spark: SparkSession, updates: DataFrame, limits: DataFrame, log_
     # The log holds at most one row per hour and metric: small, unpartitioned.
     logged = spark.read.schema(STREAM_ALERTS).parquet(log_path).select("hour_start", "Metric")
     (breaching.join(logged, ["hour_start", "Metric"], "left_anti")
-     .coalesce(1).write.mode("append").parquet(log_path))
+     # A shuffle of the few new alerts: the aggregate before it keeps all its tasks.
+     .repartition(1).write.mode("append").parquet(log_path))
 
 
 def start_alerts(spark: SparkSession, feed: DataFrame, limits: DataFrame, log_path: str, checkpoint: str,

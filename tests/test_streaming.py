@@ -6,9 +6,11 @@ Every transaction here is made up for the tests.
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cohortlens.sources import schemas
+from cohortlens.sources.storage import ensure_table
 from cohortlens.streaming import ingest as I
 from cohortlens.streaming import monitor as M
 from cohortlens.streaming.feed import read_feed, run_to_end
@@ -58,7 +60,6 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     stage(spark, scratch, FILES)
     batch = spark.read.schema(schemas.UNIT_TXNS).parquet(f"{scratch}/feed/*")
     for path in (f"{scratch}/a", f"{scratch}/q"):
-        from cohortlens.sources.storage import ensure_table
         ensure_table(spark, path, I.STORED, ("ts_date",))
     I.ingest_batch(spark, batch, f"{scratch}/a", f"{scratch}/q")
     I.ingest_batch(spark, batch, f"{scratch}/a", f"{scratch}/q")
@@ -98,3 +99,31 @@ def test_stream_keys_match_batch_for_on_time_rows(spark, scratch):
              .where(F.col("metric").isNotNull() & F.col("value").isNotNull())
              .select(F.date_trunc("hour", "ts").alias("h"), "metric").distinct().count())
     assert M.latest_totals(spark, f"{scratch}/u").count() == batch
+
+
+def test_old_transaction_redelivered_in_a_later_batch_is_stored_once(spark, scratch):
+    stage(spark, scratch, [FILES[0], [row(50, 500, "GMV", "1.00")], [row(1, 5, "GMV", "30.00", 900), row(51, 900, "GMV", "2.00")]])
+    args = (f"{scratch}/accepted", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    I.ingest_to_end(spark, feed(spark, scratch), *args)
+    assert sorted(r.txn_id for r in I.read_ingested(spark, args[0]).collect()) == [1, 2, 3, 50, 51]
+
+
+def test_stored_ids_are_bounded_in_the_scan(spark, scratch):
+    ensure_table(spark, f"{scratch}/a", I.STORED, ("ts_date",))
+    days = [Row(ts_date=T0.date(), low=5, high=9)]
+    scan = spark.read.schema(I.STORED).parquet(f"{scratch}/a").where(I.stored_range(days)).select("txn_id")
+    pushed = scan._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(txn_id,5)" in pushed and "LessThanOrEqual(txn_id,9)" in pushed
+
+
+def test_alert_state_keeps_its_tasks(spark, scratch):
+    stage(spark, scratch, FILES[:1])
+    limits = spark.createDataFrame([("FirstHalf", 10, "GMV", Decimal("40.00"))],
+                                   "HalfOfMonth string, Hour int, Metric string, Threshold decimal(18,2)")
+    query = M.start_alerts(spark, feed(spark, scratch), limits, f"{scratch}/alerts", f"{scratch}/ckpt", datetime(2019, 2, 1))
+    run_to_end(query)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := status.getStageInfo(s))]
+    # Deduplication and totals each keep their state in as many tasks as there are shuffle partitions.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2
