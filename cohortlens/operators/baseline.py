@@ -39,12 +39,13 @@ def baseline_model(hourly: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> D
 def score_hours(hourly: DataFrame, model: DataFrame, cfg: MonitorConfig = MonitorConfig(),
                 cutoff: float = 3.5) -> DataFrame:
     """Monitored hours with their expected total, score and flag. A bucket
-    whose spread is 0 scores NULL and flags nothing."""
+    whose history never varied has no score and flags every other total."""
     monitored = hourly.where(F.col("hour_start") >= F.lit(as_datetime(cfg.as_of)))
     total = F.col("total").cast("double")
-    score = F.when(F.col("spread") > 0, (total - F.col("expected")) / F.col("spread"))
+    off = total - F.col("expected")
+    score = F.when(F.col("spread") > 0, off / F.col("spread"))
     return (monitored.join(model, list(BUCKET))
             .select("hour_start", "Metric", "HalfOfMonth", "Hour", total.alias("total"),
-                    "expected", "spread", "points", score.alias("score"))
-            .withColumn("direction", F.when(F.col("score") > 0, "high").when(F.col("score") < 0, "low"))
-            .withColumn("flagged", F.coalesce(F.abs("score") > cutoff, F.lit(False))))
+                    "expected", "spread", "points", score.alias("score"),
+                    F.when(off > 0, "high").when(off < 0, "low").alias("direction"),
+                    F.when(F.col("spread") > 0, F.abs(score) > cutoff).otherwise(off != 0).alias("flagged")))

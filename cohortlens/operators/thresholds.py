@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import MonitorConfig, add_months, as_datetime, as_level
 from cohortlens.functions.expressions import as_double, half_of_month, hour_start, month_start
+from cohortlens.sources.storage import cut_lineage
 
 BUCKET = ("HalfOfMonth", "Hour", "Metric")
 
@@ -35,10 +36,9 @@ def counted_txns(txns: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS) -> D
     Redelivered copies are identical rows, so a ``distinct`` over any column
     set that holds txn_id keeps one per txn_id. It runs as a hash aggregate
     (a ``dropDuplicates`` on txn_id needs a sort-based ``first``). Jobs pass
-    only the columns they read, so the shuffle carries no more; within a
-    job every use projects the same columns, so the shuffle is one exchange
-    that adaptive execution reuses wherever the counted rows are needed
-    twice.
+    only the columns they read, so the shuffle carries no more. Each use of
+    the result is a shuffle of its own, as filters differ between uses: a
+    job that needs the rows twice writes them first.
     """
     return (txns.where(F.col("metric").isNotNull() & F.col("value").isNotNull())
             .select(*columns).distinct()
@@ -230,6 +230,9 @@ def first_breaches(counted: DataFrame, limits: DataFrame, join_keys: Sequence[st
     candidates = (headroom.join(limits, list(join_keys))
                   .where(F.col("_positive") > F.col("Threshold"))
                   .select("hour_start", "Metric", "Threshold", "as_of"))
+    # Written, the few candidates have a known size, and Spark sends them to
+    # the rows instead of shuffling all rows by hour.
+    candidates = cut_lineage(counted.sparkSession, candidates, "candidate_hours")
     scoped = rows.join(candidates.select("hour_start", "Metric"), ["hour_start", "Metric"], "left_semi")
     totals = running_totals(scoped.select("txn_id", "ts", "Metric", "value"))
     over = (totals.join(candidates, ["hour_start", "Metric"])

@@ -159,7 +159,7 @@ def merchant_retention_rates(spark: SparkSession, tables_dir: str, cfg: CohortCo
 
 
 def approx_cohort_sizes(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
-                        lg_config_k: int = 12) -> DataFrame:
+                        lg_config_k: int = 14) -> DataFrame:
     """Cohort sizes from mergeable HLL sketches (one per cohort)."""
     anchors = _first_order_anchors(Tables(spark, tables_dir), cfg)
     sk = anchors.groupBy("cohort_month").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
@@ -168,7 +168,7 @@ def approx_cohort_sizes(spark: SparkSession, tables_dir: str, cfg: CohortConfig
 
 
 def approx_cohort_active_users(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
-                               lg_config_k: int = 12) -> DataFrame:
+                               lg_config_k: int = 14) -> DataFrame:
     """Activity with active users estimated from HLL sketches; the sketches
     merge with ``hll_union_agg`` to roll offsets, segments or merchants up."""
     t = Tables(spark, tables_dir)

@@ -14,7 +14,7 @@ from cohortlens.operators import thresholds as TH
 from cohortlens.operators.baseline import baseline_model, score_hours
 from cohortlens.plans.reference_sql import COUNTED_TXNS, HOURLY, THRESHOLDS_AT_0_8, with_ctes
 from cohortlens.sources.alert_log import merge_alerts, read_alert_log
-from cohortlens.sources.storage import run_folder
+from cohortlens.sources.storage import cut_lineage, run_folder
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.threshold_files import read_thresholds_csv, write_thresholds_csv
 
@@ -32,11 +32,22 @@ def _limits(t: Tables, cfg: MonitorConfig) -> DataFrame:
 
 
 def _monitor_counted(t: Tables, cfg: MonitorConfig, columns=TH.HOURLY_COLUMNS) -> DataFrame:
-    """Counted transactions from the calibration start on, one plan shared
-    by the thresholds and the monitored hours of a job."""
+    """Counted transactions from the calibration start on."""
     return TH.counted_txns(TH.since_calibration(t.unit_txns, cfg), columns)
 
 
+def _written(t: Tables, counted: DataFrame) -> DataFrame:
+    """Deduplicated transactions that a job reads several times: written
+    once, so that the feed is read and shuffled once."""
+    return cut_lineage(t.spark, counted, "counted_txns")
+
+
+def _monitor_hourly(t: Tables, cfg: MonitorConfig) -> DataFrame:
+    """Hourly totals of the calibration window and the monitored hours,
+    written once for both uses; one row per hour and metric."""
+    return cut_lineage(t.spark, TH.hourly_totals(_monitor_counted(t, cfg)), "hourly_totals")
+
+
 def calibration_window(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     return TH.calibration_window(Tables(spark, tables_dir).unit_txns, cfg)
 
@@ -55,7 +66,7 @@ def thresholds(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAUL
                csv_path: str | None = None) -> DataFrame:
     """Learn thresholds and save them as a headed CSV; returns them with
     their point counts."""
-    limits = _limits(Tables(spark, tables_dir), cfg).cache()
+    limits = cut_lineage(spark, _limits(Tables(spark, tables_dir), cfg), "limits")
     write_thresholds_csv(limits, csv_path or run_folder(spark, "thresholds"))
     return limits.select(*TH.BUCKET, as_double("Threshold").alias("Threshold"), "points")
 
@@ -98,14 +109,14 @@ def threshold_drift(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = TH.counted_txns(Tables(spark, tables_dir).unit_txns, TH.HOURLY_COLUMNS)
+    t = Tables(spark, tables_dir)
+    c = _written(t, TH.counted_txns(t.unit_txns, TH.HOURLY_COLUMNS))
     rt = TH.running_totals(c.select("txn_id", "ts", "Metric", "value"))
     return rt.select("txn_id", "ts", "Metric", "hour_start", as_double("running_total").alias("running_total"))
 
 
 def hourly_overages(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    hourly = TH.hourly_totals(_monitor_counted(t, cfg))
+    hourly = _monitor_hourly(Tables(spark, tables_dir), cfg)
     o = TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg)
     return o.select("hour_start", "Metric", *[as_double(c).alias(c) for c in ("total", "Threshold", "excess")])
 
@@ -113,8 +124,7 @@ def hourly_overages(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
 def alert_episodes(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
     """Consecutive breaching hours of each metric merged into episodes, so a
     sustained overage reads as one incident with its length and peak."""
-    t = Tables(spark, tables_dir)
-    hourly = TH.hourly_totals(_monitor_counted(t, cfg))
+    hourly = _monitor_hourly(Tables(spark, tables_dir), cfg)
     e = TH.overage_episodes(TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg))
     return e.select("Metric", "episode_start", "last_hour", "hours", as_double("total_excess").alias("total_excess"),
                     as_double("peak_excess").alias("peak_excess"), "peak_hour").orderBy("Metric", "episode_start")
@@ -124,13 +134,13 @@ def episode_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig =
     """Per alert episode, the users adding most over all of its hours, to
     tell one abuser from broad traffic."""
     t = Tables(spark, tables_dir)
-    counted = _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id"))
+    counted = _written(t, _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id")))
     hourly = TH.hourly_totals(counted)
     return TH.episode_top_users(counted, TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg), k)
 
 
 def _first_breach_frame(t: Tables, cfg: MonitorConfig) -> DataFrame:
-    counted = _monitor_counted(t, cfg)
+    counted = _written(t, _monitor_counted(t, cfg))
     limits = TH.thresholds(TH.hourly_totals(counted), cfg).select(*TH.BUCKET, "Threshold")
     fb = TH.first_breaches(counted, limits, since=as_datetime(cfg.as_of))
     return fb.select("hour_start", "Metric", "txn_id", as_double("running_total").alias("running_total"),
@@ -153,7 +163,7 @@ def alert_log_merge(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
     return the log."""
     t = Tables(spark, tables_dir)
     log = alert_log or run_folder(spark, "alert_log")
-    breaches = _first_breach_frame(t, cfg).cache()
+    breaches = cut_lineage(spark, _first_breach_frame(t, cfg), "breaches")
     merge_alerts(spark, breaches.where(F.col("hour_start") < F.lit(split)), log, note="existing")
     merge_alerts(spark, breaches, log, note="new")
     merge_alerts(spark, breaches, log, note="new")
@@ -164,7 +174,7 @@ def rolling_overage_backfill(spark: SparkSession, tables_dir: str, cfg: MonitorC
     """Judge every month's hours against the thresholds learned from its two
     preceding months."""
     t = Tables(spark, tables_dir)
-    counted = TH.counted_txns(t.unit_txns, TH.HOURLY_COLUMNS)
+    counted = _written(t, TH.counted_txns(t.unit_txns, TH.HOURLY_COLUMNS))
     history = TH.monthly_thresholds(TH.hourly_totals(counted), t.unit_txns, cfg.months, cfg.level)
     fb = TH.first_breaches(counted, history.select("as_of", *TH.BUCKET, "Threshold"), ["as_of", *TH.BUCKET])
     return fb.select("as_of", "hour_start", "Metric", "txn_id", as_double("running_total").alias("running_total"),
@@ -173,7 +183,7 @@ def rolling_overage_backfill(spark: SparkSession, tables_dir: str, cfg: MonitorC
 
 def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT, k: int = 3) -> DataFrame:
     t = Tables(spark, tables_dir)
-    counted = _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id"))
+    counted = _written(t, _monitor_counted(t, cfg, (*TH.HOURLY_COLUMNS, "user_id")))
     hourly = TH.hourly_totals(counted)
     overages = TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg)
     return TH.top_contributors(counted, overages, k)
@@ -182,7 +192,7 @@ def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig =
 def hourly_baseline_model(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
                           cutoff: float = 3.5) -> DataFrame:
     """Median/MAD baseline per bucket and a robust score for every monitored hour."""
-    hourly = TH.hourly_totals(_monitor_counted(Tables(spark, tables_dir), cfg))
+    hourly = _monitor_hourly(Tables(spark, tables_dir), cfg)
     return score_hours(hourly, baseline_model(hourly, cfg), cfg, cutoff)
 
 
