@@ -3,9 +3,10 @@
 Signatures are cut into bands; texts that agree on a band meet in a bucket.
 Each bucket first compares all its texts with one leader, the text that meets
 most others, since the original of many edited copies resembles all of them.
-That leaves one large class and few texts outside it, which are then compared
-with the rest of their bucket, some more in every round, until no pair of a
-bucket is both unlinked and uncompared. No round emits all pairs of a bucket.
+That leaves one large class and few texts outside it. In a small bucket these
+are compared with all others. In a large one they are compared with a leader of
+those that agree on the next band too, another one in every round, until a
+round finds no link. So a group of copies costs its size, not its square.
 """
 
 from __future__ import annotations
@@ -15,13 +16,17 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import PLAIN_WORDS, mix, run_hashes, shingles, split_words, text_slices
 from cohortlens.sources.storage import cut_lineage
 
 
+#: Buckets of up to so many texts compare every text outside their largest class with all others.
+SMALL_BUCKET = 16
+
+
 def band_hashes(signatures: np.ndarray, rows: int) -> np.ndarray:
     """One hash per band of ``rows`` entries of each signature."""
     n, entries = signatures.shape
@@ -106,20 +111,26 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 def _next_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
     """Pairs of texts of one bucket and different classes that are to be compared next."""
     placed = shared.join(classes, shared["content"] == classes["node"], "left").select(
-        "bucket", "content", "meets", F.coalesce("component", "content").alias("component"))
+        "bucket", "narrow", "content", "meets", F.coalesce("component", "content").alias("component"))
+
+    def pairs(texts: DataFrame, others: DataFrame, place: str) -> DataFrame:
+        others = others.select(place, F.col("content").alias("other"), F.col("component").alias("other_component"))
+        return texts.join(others, place).where(F.col("component") != F.col("other_component")).select(
+            F.greatest("content", "other").alias("member"), F.least("content", "other").alias("leader"))
+
     if attempt == 0:
-        leaders = placed.groupBy("bucket").agg(F.max(F.struct("meets", "content", "component")).alias("leader")).select(
-            "bucket", "leader.*")
-    else:
-        sizes = placed.groupBy("bucket", "component").count()
-        largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("n"))
-        outside = placed.join(largest.where("n > 1"), "bucket").where(F.col("component") != F.col("most.component"))
-        turn = Window.partitionBy("bucket").orderBy("meets", "content")
-        # Each round takes up where the last one stopped and goes eight times as far.
-        leaders = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= 2 * 8 ** attempt)
-    leaders = leaders.select("bucket", F.col("content").alias("other"), F.col("component").alias("other_component"))
-    return placed.join(leaders, "bucket").where(F.col("component") != F.col("other_component")).select(
-        F.greatest("content", "other").alias("member"), F.least("content", "other").alias("leader")).distinct()
+        leaders = placed.groupBy("bucket").agg(F.max(F.struct("meets", "content", "component")).alias("leader"))
+        return pairs(placed, leaders.select("bucket", "leader.*"), "bucket").distinct()
+    sizes = placed.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("classes"))
+    mixed = placed.join(largest.where("classes > 1"), "bucket")
+    outside = mixed.where("component <> largest")
+    small, large = F.col("texts") <= SMALL_BUCKET, F.col("texts") > SMALL_BUCKET
+    order = F.struct(F.xxhash64("content", "narrow", F.lit(attempt)), "content", "component")
+    leaders = mixed.where(large).groupBy("narrow").agg(F.min(order).alias("leader")).select("narrow", "leader.*")
+    return pairs(outside.where(small), mixed.where(small), "bucket").union(
+        pairs(outside.where(large), leaders, "narrow")).distinct()
 
 
 def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Callable[[pa.Array], np.ndarray],
@@ -139,7 +150,9 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
         lambda batches: _sketch(batches, signatures, band_rows), f"{key}, content bigint, bands array<bigint>"), "sketches")
 
     texts = sketches.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"))
-    met = texts.select("content", F.explode("bands").alias("bucket"))
+    following = F.concat(F.slice("bands", 2, F.greatest(F.size("bands"), F.lit(1))), F.slice("bands", 1, 1))
+    met = texts.select("content", F.explode(F.arrays_zip("bands", following.alias("following"))).alias("band")).select(
+        "content", F.col("band.bands").alias("bucket"), F.xxhash64("band").alias("narrow"))
     shared = cut_lineage(spark, met.join(met.groupBy("bucket").count().where("count > 1"), "bucket"), "buckets")
     members = shared.groupBy("content").agg(F.sum("count").alias("meets"))
     shared = cut_lineage(spark, shared.drop("count").join(members, "content"), "buckets")
@@ -157,13 +170,13 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
         judged = cut_lineage(spark, with_texts.select("member", "leader", "text", "leader_text").mapInArrow(
             lambda batches: _judged(batches, shingle, threshold, repeats_count),
             "member bigint, leader bigint, similar boolean"), "judged")
-        if attempt and judged.isEmpty():
-            break
         compared = compared.union(judged.drop("similar"))
         found = judged.where("similar").drop("similar")
         if not found.isEmpty():
             links = links.union(found)
             classes = connected_components(spark, links.toDF("a", "b"))
+        elif attempt:
+            break
 
     classed = sketches.join(classes, sketches["content"] == classes["node"], "left").select(
         "doc_id", "text_key", F.coalesce("component", "content").alias("component"))
