@@ -34,6 +34,29 @@ def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return payments.join(orders.select("order_id"), "order_id", "left_anti")
 
 
+def feed_payment_differences(counted: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose GMV or discount in the feed differs from what was paid.
+
+    ``orders`` holds the order_ids to compare besides those in the feed.
+    Every side is summed per order before the joins.
+    """
+    def total(metric: str):
+        return F.coalesce(F.sum(F.when(F.col("Metric") == metric, F.col("value"))), F.lit(0))
+
+    money = "decimal(28,4)"
+    feed = (counted.where(F.col("order_id").isNotNull() & F.col("Metric").isin("GMV", "Discount"))
+            .groupBy("order_id").agg(total("GMV").alias("feed_gmv"), total("Discount").alias("feed_discount")))
+    paid = payments.groupBy("order_id").agg(F.sum("payAmt").alias("paid_gmv"), F.sum("discount").alias("paid_discount"))
+    both = feed.join(orders.select("order_id").distinct(), "order_id", "full").join(paid, "order_id", "left")
+
+    def side(metric: str, name: str):
+        feed_amount, paid_amount = (F.coalesce(f"{kind}_{name}", F.lit(0)).cast(money) for kind in ("feed", "paid"))
+        return F.struct(F.lit(metric).alias("Metric"), feed_amount.alias("feed_amount"), paid_amount.alias("paid_amount"),
+                        (feed_amount - paid_amount).cast(money).alias("difference"))
+
+    return both.select("order_id", F.inline(F.array(side("GMV", "gmv"), side("Discount", "discount")))).where("difference <> 0")
+
+
 def late_condition(ts: str, ingested: str, lateness: timedelta):
     """Arrived after the end of the event's clock hour plus ``lateness``."""
     seconds = int(lateness.total_seconds()) + 3600

@@ -7,7 +7,7 @@ semi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import CohortConfig
@@ -75,7 +75,7 @@ def cohort_membership(profiles: DataFrame, cohorts: DataFrame, users: DataFrame)
                     F.coalesce("known_users", F.lit(0)).cast("long").alias("known_users")))
 
 
-def bundle_domain_orders(orders: DataFrame, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def bundle_domain_orders(orders: DataFrame, cfg: CohortConfig = CohortConfig(), extra: tuple[str, ...] = ()) -> DataFrame:
     """Successful utility and recharge orders after the history start.
 
     Domain and status are compared for equality, ignoring case and trailing
@@ -84,7 +84,24 @@ def bundle_domain_orders(orders: DataFrame, cfg: CohortConfig = CohortConfig())
     return (orders.where(after("order_creation_date", cfg.history_start, cfg.end_date)
                          & folded_in("domain", cfg.bundle_domains)
                          & folded_in("status", cfg.bundle_statuses))
-            .select("order_id", "user_id", "domain", "sub_domain", "status"))
+            .select("order_id", "user_id", "domain", "sub_domain", "status", *extra))
+
+
+def adoption_steps(orders: DataFrame, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+    """How users move from one product group to the next they take up.
+
+    A user's window holds one row per product group, never orders.
+    """
+    taken = (bundle_domain_orders(orders, cfg, ("order_creation_date",)).where(F.col("user_id").isNotNull())
+             .groupBy("user_id", folded("sub_domain").alias("to_group"))
+             .agg(F.min("order_creation_date").alias("taken_up")))
+    order = Window.partitionBy("user_id").orderBy("taken_up", F.col("to_group").asc_nulls_first())
+    before = F.lag(F.struct("to_group", "taken_up")).over(order)
+    micros = F.unix_micros(F.col("taken_up").cast("timestamp")) - F.unix_micros(F.col("before.taken_up").cast("timestamp"))
+    return (taken.withColumn("before", before).where(F.col("before").isNotNull())
+            .select(F.col("before.to_group").alias("from_group"), "to_group", micros.alias("micros"))
+            .groupBy("from_group", "to_group")
+            .agg(F.count("*").alias("users"), (F.avg("micros") / 86_400_000_000).alias("avg_days")))
 
 
 def subdomain_usage(bundle_orders: DataFrame) -> DataFrame:

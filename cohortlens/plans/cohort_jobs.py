@@ -12,9 +12,12 @@ from cohortlens.operators.projection import project_spend
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, SIGNUP_ANCHORS, with_ctes,
 )
+from cohortlens.sources.storage import cut_lineage, run_folder
 from cohortlens.sources.tables import Tables
 
 DEFAULT = CohortConfig()
+#: Size of the distinct-count sketches: 2**14 buckets err by more than 3% once in 10,000 groups.
+SKETCH_K = 14
 ACTIVITY_COLUMNS = ("UserCount", "MonFromFirst", "TxnCount", "Amount", "Discount")
 
 
@@ -159,7 +162,7 @@ def merchant_retention_rates(spark: SparkSession, tables_dir: str, cfg: CohortCo
 
 
 def approx_cohort_sizes(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
-                        lg_config_k: int = 14) -> DataFrame:
+                        lg_config_k: int = SKETCH_K) -> DataFrame:
     """Cohort sizes from mergeable HLL sketches (one per cohort)."""
     anchors = _first_order_anchors(Tables(spark, tables_dir), cfg)
     sk = anchors.groupBy("cohort_month").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
@@ -168,7 +171,7 @@ def approx_cohort_sizes(spark: SparkSession, tables_dir: str, cfg: CohortConfig
 
 
 def approx_cohort_active_users(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
-                               lg_config_k: int = 14) -> DataFrame:
+                               lg_config_k: int = SKETCH_K) -> DataFrame:
     """Activity with active users estimated from HLL sketches; the sketches
     merge with ``hll_union_agg`` to roll offsets, segments or merchants up."""
     t = Tables(spark, tables_dir)
@@ -185,12 +188,52 @@ def approx_cohort_active_users(spark: SparkSession, tables_dir: str, cfg: Cohort
                       ).orderBy("cohort_month", "MonFromFirst")
 
 
+def save_active_sketches(anchors: DataFrame, spend: DataFrame, path: str) -> None:
+    """Save one sketch of active users per cohort and calendar month.
+
+    Each month is a partition of its own, written whole: saving a month
+    again replaces it, and saving a new one leaves the others alone.
+    """
+    active = anchors.select("user_id", "cohort_month").join(spend.select("user_id", "month"), "user_id")
+    (active.groupBy("month", "cohort_month").agg(F.hll_sketch_agg("user_id", SKETCH_K).alias("sketch"))
+     .repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+
+
+def active_users_from_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct active users per cohort year and quarter, and for
+    all cohorts together, from saved sketches alone."""
+    saved = spark.read.schema("cohort_month date, sketch binary, month date").parquet(path)
+    by_year = (saved.groupBy(F.year("cohort_month").alias("cohort_year"), F.trunc("month", "quarter").alias("quarter_start"))
+               .agg(F.hll_union_agg("sketch").alias("sketch")))
+    together = (by_year.groupBy("quarter_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+                .select(F.lit(None).cast("int").alias("cohort_year"), "quarter_start", "sketch"))
+    return by_year.unionByName(together).select("cohort_year", "quarter_start",
+                                                F.hll_sketch_estimate("sketch").alias("UserCount_est"))
+
+
+def merged_active_users(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
+                        path: str | None = None) -> DataFrame:
+    """Quarterly active users per cohort year: the months up to the last one
+    are saved, the last is added, and the saved sketches are merged."""
+    t = Tables(spark, tables_dir)
+    path = path or run_folder(spark, "active_sketches")
+    anchors = _first_order_anchors(t, cfg)
+    spend = cut_lineage(spark, C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows), "spend")
+    last = spend.agg(F.max("month")).first()[0]
+    save_active_sketches(anchors, spend.where(F.col("month") < F.lit(last)), path)
+    save_active_sketches(anchors, spend.where(F.col("month") == F.lit(last)), path)
+    return active_users_from_sketches(spark, path)
+
+
 def ltv_projection(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
     """Observed and projected monthly spend per first-order cohort."""
     t = Tables(spark, tables_dir)
-    spend = C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows)
-    last_month = spend.select(F.max("month")).scalar()
-    proj = project_spend(first_order_activity_frame(t, cfg), first_order_sizes(t, cfg), last_month)
+    # Orders meet payments once; the projection works on the small tables written from that.
+    spend = cut_lineage(spark, C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows), "spend")
+    anchors = cut_lineage(spark, _first_order_anchors(t, cfg), "anchors")
+    activity = cut_lineage(spark, C.cohort_activity(anchors, spend), "activity")
+    proj = project_spend(activity, C.cohort_sizes(anchors), spend.select(F.max("month")).scalar())
     return proj.withColumn("FirstOrder", month_label("cohort_month")).select(
         "cohort_month", "FirstOrder", "MonFromFirst", "cohort_size", "projected", "amount",
         "cumulative_amount", "cumulative_per_user").orderBy("cohort_month", "MonFromFirst")

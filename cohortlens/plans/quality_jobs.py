@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import MonitorConfig
 from cohortlens.operators import quality as Q
 from cohortlens.operators.thresholds import counted_txns
+from cohortlens.sources.jdbc import key_ranges
 from cohortlens.sources.schemas import APP_USERS, ORDER_LOG, PAYMENT_ROWS
 from cohortlens.sources.storage import run_folder
 from cohortlens.sources.tables import Tables
@@ -50,6 +51,25 @@ def late_txn_audit(spark: SparkSession, tables_dir: str, lateness: timedelta = D
     return Q.late_audit(counted_txns(Tables(spark, tables_dir).unit_txns), lateness)
 
 
+def feed_payment_reconciliation(spark: SparkSession, tables_dir: str, start: datetime = datetime(2018, 12, 1),
+                                end: datetime = datetime(2019, 3, 1)) -> DataFrame:
+    """Orders whose amount or discount in the feed differs from the payments
+    database, among those in the feed or created while it ran."""
+    t = Tables(spark, tables_dir)
+    created = F.col("order_creation_date")
+    return Q.feed_payment_differences(
+        counted_txns(t.unit_txns, ("txn_id", "metric", "value", "order_id")),
+        t.order_log.where((created >= F.lit(start)) & (created < F.lit(end))), t.payment_rows)
+
+
+def text_key_ranges(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
+    """Balanced ranges of user_id for reading users and orders in parallel."""
+    t = Tables(spark, tables_dir)
+    users, orders = (key_ranges(table, "user_id", ranges).select(F.lit(name).alias("table_name"), "*")
+                     for name, table in (("app_users", t.app_users), ("order_log", t.order_log)))
+    return users.union(orders)
+
+
 LANDED = {"app_users": ("users", APP_USERS), "order_log": ("orders", ORDER_LOG),
           "payment_rows": ("payments", PAYMENT_ROWS)}
 
@@ -127,3 +147,18 @@ SELECT 'order_log', count(*), count(*) FILTER (WHERE order_id IS NULL OR user_id
 UNION ALL
 SELECT 'payment_rows', count(*), count(*) FILTER (WHERE payment_id IS NULL OR order_id IS NULL
        OR payAmt IS NULL OR discount IS NULL OR paid_at IS NULL) FROM payment_rows"""
+
+
+FEED_PAYMENT_RECONCILIATION_SQL = """
+WITH counted AS (SELECT DISTINCT txn_id, metric, value, order_id FROM unit_txns
+                 WHERE value IS NOT NULL AND metric IN ('GMV', 'Discount') AND order_id IS NOT NULL),
+compared AS (SELECT order_id FROM counted UNION SELECT order_id FROM order_log
+             WHERE order_creation_date >= TIMESTAMP '2018-12-01' AND order_creation_date < TIMESTAMP '2019-03-01'),
+sides AS (
+  SELECT order_id, m.metric AS Metric,
+         CAST(coalesce((SELECT sum(value) FROM counted c WHERE c.order_id = k.order_id AND c.metric = m.metric), 0) AS DECIMAL(28,4)) AS feed_amount,
+         CAST(coalesce((SELECT sum(CASE m.metric WHEN 'GMV' THEN payAmt ELSE discount END) FROM payment_rows p
+                        WHERE p.order_id = k.order_id), 0) AS DECIMAL(28,4)) AS paid_amount
+  FROM compared k CROSS JOIN (VALUES ('GMV'), ('Discount')) m(metric))
+SELECT order_id, Metric, feed_amount, paid_amount, feed_amount - paid_amount AS difference
+FROM sides WHERE feed_amount <> paid_amount"""

@@ -13,6 +13,7 @@ from cohortlens.plans.cohort_jobs import _finish_activity, first_order_sizes
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, with_ctes,
 )
+from cohortlens.sources.profile_export import read_profile_export
 from cohortlens.sources.segment_files import read_segment_csv, write_segment_csv
 from cohortlens.sources.storage import run_folder
 from cohortlens.sources.tables import Tables
@@ -32,11 +33,22 @@ def segment_csv_round_trip(spark: SparkSession, tables_dir: str, path: str | Non
     return read_segment_csv(spark, path)
 
 
+def _landed(profiles: DataFrame, users: DataFrame) -> DataFrame:
+    return S.flag_known(S.latest_profiles(profiles), users, "distinct_id", "identified").select(
+        "distinct_id", "merchant", "city", "os", "plan", "cohort_ids", "last_seen", "identified")
+
+
 def profile_export_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    landed = S.latest_profiles(t.user_profiles)
-    return S.flag_known(landed, t.app_users, "distinct_id", "identified").select(
-        "distinct_id", "merchant", "city", "os", "plan", "cohort_ids", "last_seen", "identified")
+    return _landed(t.user_profiles, t.app_users)
+
+
+def land_profile_export(spark: SparkSession, export: str, users: DataFrame, profiles_path: str, rejects_path: str) -> None:
+    """Land a JSON profile export: clean profiles in one table, damaged lines
+    with their text and the reason in another."""
+    profiles, rejects = read_profile_export(spark, export)
+    _landed(profiles, users).write.parquet(profiles_path)
+    rejects.write.parquet(rejects_path)
 
 
 def profile_segment(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
@@ -53,6 +65,11 @@ def bundle_domain_orders(spark: SparkSession, tables_dir: str, cfg: CohortConfig
     return S.bundle_domain_orders(Tables(spark, tables_dir).order_log, cfg)
 
 
+def product_adoption_paths(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """In which order users take up product groups, and how long each step takes."""
+    return S.adoption_steps(Tables(spark, tables_dir).order_log, cfg)
+
+
 def subdomain_usage(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
     return S.subdomain_usage(S.bundle_domain_orders(Tables(spark, tables_dir).order_log, cfg))
 
@@ -187,3 +204,16 @@ SELECT c.cohort_id, c.cohort_name, count(m.distinct_id) AS profiles,
 FROM profile_cohorts c LEFT JOIN members m ON m.cohort_id = c.cohort_id
 LEFT JOIN app_users u ON u.user_id = m.distinct_id
 GROUP BY c.cohort_id, c.cohort_name ORDER BY c.cohort_id"""
+
+
+PRODUCT_ADOPTION_PATHS_SQL = """
+WITH taken AS (
+  SELECT user_id, lower(rtrim(sub_domain)) AS g, min(order_creation_date) AS t FROM order_log
+  WHERE order_creation_date > TIMESTAMP '2017-04-01 00:00:00' AND user_id IS NOT NULL
+    AND lower(rtrim(domain)) IN ('utilities', 'recharge') AND lower(rtrim(status)) IN ('success', 'successful')
+  GROUP BY ALL),
+steps AS (SELECT lag(g) OVER w AS from_group, g AS to_group, row_number() OVER w AS n,
+                 epoch_us(t) - lag(epoch_us(t)) OVER w AS us
+          FROM taken WINDOW w AS (PARTITION BY user_id ORDER BY t, g NULLS FIRST))
+SELECT from_group, to_group, count(*) AS users, avg(us) / 86400000000 AS avg_days
+FROM steps WHERE n > 1 GROUP BY from_group, to_group"""

@@ -12,6 +12,8 @@ from cohortlens.config import MonitorConfig, as_datetime
 from cohortlens.functions.expressions import as_double
 from cohortlens.operators import thresholds as TH
 from cohortlens.operators.baseline import baseline_model, score_hours
+from cohortlens.operators.bursts import burst_peaks
+from cohortlens.operators.campaigns import overage_campaigns as trace_campaigns
 from cohortlens.plans.reference_sql import COUNTED_TXNS, HOURLY, THRESHOLDS_AT_0_8, with_ctes
 from cohortlens.sources.alert_log import merge_alerts, read_alert_log
 from cohortlens.sources.storage import cut_lineage, run_folder
@@ -189,6 +191,23 @@ def breach_top_users(spark: SparkSession, tables_dir: str, cfg: MonitorConfig =
     return TH.top_contributors(counted, overages, k)
 
 
+def overage_campaigns(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT) -> DataFrame:
+    """Trace each breaching hour to the campaigns behind it."""
+    t = Tables(spark, tables_dir)
+    counted = _written(t, _monitor_counted(t, cfg))
+    hourly = TH.hourly_totals(counted)
+    overages = cut_lineage(spark, TH.hourly_overages(hourly, TH.thresholds(hourly, cfg), cfg), "overages")
+    c = trace_campaigns(counted, overages, t.txn_campaigns, t.campaigns)
+    return c.withColumns({name: as_double(name) for name in ("campaign_total", "share")})
+
+
+def user_burst_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's heaviest 60 minutes per metric, across clock hours."""
+    t = Tables(spark, tables_dir)
+    peaks = burst_peaks(TH.counted_txns(t.unit_txns, (*TH.HOURLY_COLUMNS, "user_id")))
+    return peaks.withColumn("peak_total", as_double("peak_total"))
+
+
 def hourly_baseline_model(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
                           cutoff: float = 3.5) -> DataFrame:
     """Median/MAD baseline per bucket and a robust score for every monitored hour."""
@@ -335,3 +354,24 @@ SELECT * FROM (
          u.user_id, CAST(u.user_total AS DOUBLE) AS user_total, CAST(u.user_total / t.episode_total AS DOUBLE) AS share
   FROM per_user u JOIN totals t USING (Metric, episode_start))
 WHERE rank <= 3"""
+
+
+OVERAGE_CAMPAIGNS_SQL = with_ctes(THRESHOLDS_AT_0_8) + """,
+over AS (SELECT h.hour_start, h.Metric, h.total, l.Threshold FROM hourly h JOIN limits l USING (HalfOfMonth, Hour, Metric)
+         WHERE h.hour_start >= TIMESTAMP '2019-02-01 00:00:00' AND h.total > l.Threshold)
+SELECT o.hour_start, o.Metric, tc.campaign_id, any_value(ca.campaign_name) AS campaign_name,
+       CAST(sum(c.value) AS DOUBLE) AS campaign_total, count(*) AS row_count,
+       CASE WHEN any_value(o.total) <> 0 THEN CAST(sum(c.value) AS DOUBLE) / CAST(any_value(o.total) AS DOUBLE) END AS share,
+       any_value(o.total) - sum(c.value) <= any_value(o.Threshold) AS decisive,
+       CASE WHEN count(ca.campaign_id) > 0
+            THEN count(*) FILTER (WHERE c.ts < ca.starts_at OR c.ts >= ca.ends_at) END AS outside_rows
+FROM counted c JOIN over o ON o.hour_start = date_trunc('hour', c.ts) AND o.Metric = c.Metric
+LEFT JOIN txn_campaigns tc ON tc.txn_id = c.txn_id LEFT JOIN campaigns ca ON ca.campaign_id = tc.campaign_id
+GROUP BY o.hour_start, o.Metric, tc.campaign_id"""
+
+USER_BURST_PEAKS_SQL = with_ctes(COUNTED_TXNS) + """,
+spans AS (SELECT user_id, Metric, ts, sum(value) OVER w AS total, count(*) OVER w AS n FROM counted WHERE user_id IS NOT NULL
+          WINDOW w AS (PARTITION BY user_id, Metric ORDER BY ts
+                       RANGE BETWEEN INTERVAL '59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW))
+SELECT user_id, Metric, CAST(total AS DOUBLE) AS peak_total, ts AS peak_end, n AS peak_rows FROM spans
+QUALIFY row_number() OVER (PARTITION BY user_id, Metric ORDER BY total DESC, ts) = 1"""

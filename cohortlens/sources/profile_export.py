@@ -14,20 +14,22 @@ CORRUPT = "_corrupt_record"
 def read_profile_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse the export with the declared schema.
 
-    Returns ``(profiles, rejects)``: records that parse, and the raw text of
-    those that do not (or that lack the never-null ``distinct_id``).
+    Returns ``(profiles, rejects)``: records that parse, and the others as
+    ``raw_record``, the line as the file has it, and ``reason``:
+    ``unreadable`` (not JSON), ``wrong_type`` (a value that the schema
+    does not allow) or ``no_id`` (the never-null ``distinct_id`` is missing).
     """
     schema = T.StructType(USER_PROFILES.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(schema)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-           .json(path))
-    bad = F.col(CORRUPT).isNotNull() | F.col("distinct_id").isNull()
-    profiles = raw.where(~bad).drop(CORRUPT)
-    rejects = raw.where(bad).select(F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*USER_PROFILES.fieldNames())))
-                                    .alias("raw_record"))
-    return profiles, rejects
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    lines = (spark.read.text(path).where(F.trim("value") != "")
+             .withColumn("profile", F.from_json("value", schema, options)))
+    damaged = F.col("profile").isNull() | F.col(f"profile.{CORRUPT}").isNotNull()
+    reason = (F.when(damaged & F.try_parse_json("value").isNull(), "unreadable").when(damaged, "wrong_type")
+              .when(F.col("profile.distinct_id").isNull(), "no_id"))
+    judged = lines.withColumn("reason", reason)
+    profiles = judged.where("reason is null").select("profile.*").drop(CORRUPT)
+    return profiles, judged.where("reason is not null").select(F.col("value").alias("raw_record"), "reason")
 
 
 def write_profile_export(profiles: DataFrame, path: str) -> None:

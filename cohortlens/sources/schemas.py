@@ -59,6 +59,19 @@ PROFILE_COHORTS = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+TXN_CAMPAIGNS = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("campaign_id", T.LongType()),
+])
+
+CAMPAIGNS = T.StructType([
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("campaign_name", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("starts_at", T.TimestampNTZType()),
+    T.StructField("ends_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "app_users": APP_USERS,
     "order_log": ORDER_LOG,
@@ -67,6 +80,8 @@ TABLES = {
     "user_profiles": USER_PROFILES,
     "saved_segment": SAVED_SEGMENT,
     "profile_cohorts": PROFILE_COHORTS,
+    "txn_campaigns": TXN_CAMPAIGNS,
+    "campaigns": CAMPAIGNS,
 }
 
 # Saved thresholds as written to CSV and read back.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 import handmade as H
 from cohortlens.config import MonitorConfig
 from cohortlens.operators.baseline import baseline_model, score_hours
-from cohortlens.plans import quality_jobs, segment_jobs, threshold_jobs
+from cohortlens.plans import cohort_jobs, quality_jobs, segment_jobs, threshold_jobs
 from cohortlens.sources import schemas
+from cohortlens.sources.jdbc import key_ranges, range_predicates
 
 AT = datetime(2017, 6, 1)
 CFG = MonitorConfig(as_of=AT.date())
@@ -117,3 +118,73 @@ def test_a_constant_history_flags_any_other_total(spark):
     hourly = spark.createDataFrame(hours, "hour_start timestamp_ntz, Metric string, HalfOfMonth string, Hour int, total decimal(28,2)")
     scored = {r.hour_start.day: (r.score, r.direction, r.flagged) for r in score_hours(hourly, baseline_model(hourly, CFG), CFG).collect()}
     assert scored == {1: (None, None, False), 2: (None, "high", True)}
+
+
+def test_burst_peaks_cross_clock_hours(spark, scratch):
+    save(spark, scratch, unit_txns=[
+        txn(1, "2017-06-03 10:30:00", "10.00"), txn(2, "2017-06-03 11:15:00", "20.00"), txn(3, "2017-06-03 11:30:00", "5.00"),
+        txn(4, "2017-06-03 11:30:00", "6.00"), txn(5, "2017-06-04 00:00:00", "31.00"), txn(6, "2017-06-03 23:00:00", "9.00", None),
+        txn(7, "2017-06-03 23:30:00", "-4.00", "u2")])
+    # 11:30 looks back to just after 10:30, so its span is 31, as much as the single one at midnight: the earlier stands.
+    assert rows(threshold_jobs.user_burst_peaks(spark, scratch)) == [
+        ("u1", "GMV", 31.0, datetime(2017, 6, 3, 11, 30), 3), ("u2", "GMV", -4.0, datetime(2017, 6, 3, 23, 30), 1)]
+
+
+def test_overages_are_traced_to_campaigns(spark, scratch):
+    credits = [(5, 1), (6, 1), (7, 9), (10, 2)]
+    campaigns = [(1, "spring", "push", H.ts("2017-06-03 10:02:00"), None), (2, "summer", None, H.ts("2017-06-01 00:00:00"), H.ts("2017-06-03 11:00:00"))]
+    save(spark, scratch, unit_txns=FEED, txn_campaigns=credits, campaigns=campaigns)
+    found = {(r.hour_start.hour, r.campaign_id): (r.campaign_name, r.campaign_total, r.row_count, r.share, r.decisive, r.outside_rows)
+             for r in threshold_jobs.overage_campaigns(spark, scratch, CFG).collect()}
+    # Hour 10 reaches 100 over a threshold of 40: without campaign 1 it would have stayed at 40.
+    assert found == {(10, 1): ("spring", 60.0, 2, 0.6, True, 1), (10, 9): (None, 25.0, 1, 0.25, False, None),
+                     (10, None): (None, 15.0, 2, 0.15, False, None), (11, 2): ("summer", 90.0, 1, 1.0, True, 1),
+                     (13, None): (None, 70.0, 1, 1.0, True, None)}
+
+
+def test_adoption_steps(spark, scratch):
+    order = lambda i, user, day, group: (i, user, H.ts(f"2018-01-{day:02} 00:00:00"), "success", "utilities", group)
+    save(spark, scratch, order_log=[order(1, "a", 1, "gas"), order(2, "a", 3, "Water "), order(3, "a", 4, "gas"), order(4, "a", 9, None),
+                                    order(5, "b", 2, "gas"), order(6, "b", 8, "water"), order(7, "c", 1, "gas"), order(8, None, 1, "gas")])
+    assert rows(segment_jobs.product_adoption_paths(spark, scratch)) == [("gas", "water", 2, 4.0), ("water", None, 1, 6.0)]
+
+
+def test_text_key_ranges_select_every_row_once(spark):
+    keys = [None] * 5 + [""] + ["hot"] * 400 + [f"{i:05}" for i in range(800)] + ["o'neil", "Zed", " pad", "é"]
+    rows_ = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "user_id string, n int")
+    for n in (16, 3, 1):
+        ranges = key_ranges(rows_, "user_id", n).orderBy("range_no").collect()
+        assert [r.range_no for r in ranges] == [*range(1, len(ranges) + 1)] and len(ranges) <= n
+        assert ranges[0].lower_key is None and ranges[-1].upper_key is None
+        assert all(a.upper_key == b.lower_key is not None for a, b in zip(ranges, ranges[1:]))
+        assert n < 16 or max(r.row_count for r in ranges) <= len(keys) / 8 + 400
+        clauses = range_predicates(key_ranges(rows_, "user_id", n), "user_id")
+        assert [rows_.where(c.replace("''", "\\'")).count() for c in clauses] == [r.row_count for r in ranges]
+        assert sum(r.row_count for r in ranges) == len(keys)
+    assert key_ranges(rows_.limit(0), "user_id", 4).count() == 0
+
+
+def test_sketches_stay_within_five_percent(spark, scratch):
+    users = spark.range(60 * 20_000).select((F.col("id") % 60).cast("int").alias("g"), F.col("id").cast("string").alias("user_id"))
+    estimates = users.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", cohort_jobs.SKETCH_K)).alias("n"))
+    assert all(abs(r.n - 20_000) <= 1_000 for r in estimates.collect())
+
+
+def test_saved_sketches_merge_over_months_and_cohorts(spark, scratch):
+    day = lambda year, month: datetime(year, month, 1).date()
+    anchors = spark.createDataFrame([("a", day(2017, 5)), ("b", day(2017, 6)), ("c", day(2018, 1))], "user_id string, cohort_month date")
+    active = lambda *pairs: spark.createDataFrame([(u, day(2018, m)) for u, m in pairs], "user_id string, month date")
+    cohort_jobs.save_active_sketches(anchors, active(("a", 1), ("a", 2), ("b", 2), ("c", 2)), f"{scratch}/s")
+    cohort_jobs.save_active_sketches(anchors, active(("a", 3), ("c", 4)), f"{scratch}/s")
+    cohort_jobs.save_active_sketches(anchors, active(("c", 4)), f"{scratch}/s")
+    assert rows(cohort_jobs.active_users_from_sketches(spark, f"{scratch}/s")) == sorted([
+        (2017, day(2018, 1), 2), (2018, day(2018, 1), 1), (None, day(2018, 1), 3), (2018, day(2018, 4), 1), (None, day(2018, 4), 1)], key=repr)
+
+
+def test_profile_export_with_damaged_lines(spark, scratch):
+    lines = ['{"distinct_id": "u1", "properties": {"SdkMerchant": "main"}, "cohort_ids": [2, 1]}',
+             '{"distinct_id": "u2", "properties": {}', '{"distinct_id": "u3", "properties": {}, "cohort_ids": "none"}', '{"properties": {}}']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/export")
+    segment_jobs.land_profile_export(spark, f"{scratch}/export", H.users(spark), f"{scratch}/good", f"{scratch}/bad")
+    assert [(r.distinct_id, r.merchant, r.cohort_ids, r.identified) for r in spark.read.parquet(f"{scratch}/good").collect()] == [("u1", "main", [1, 2], True)]
+    assert rows(spark.read.parquet(f"{scratch}/bad")) == sorted(zip(lines[1:], ("unreadable", "wrong_type", "no_id"), strict=True), key=repr)

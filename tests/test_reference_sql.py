@@ -15,7 +15,8 @@ import pytest
 from cohortlens.plans import cohort_jobs, quality_jobs, report_jobs, segment_jobs, stream_jobs, threshold_jobs
 
 MODULES = [cohort_jobs, segment_jobs, report_jobs, threshold_jobs, quality_jobs, stream_jobs]
-TABLES = ["app_users", "order_log", "payment_rows", "unit_txns", "user_profiles", "saved_segment", "profile_cohorts"]
+TABLES = ["app_users", "order_log", "payment_rows", "unit_txns", "user_profiles", "saved_segment", "profile_cohorts",
+          "txn_campaigns", "campaigns"]
 
 PAIRS = sorted(
     (m.__name__.rsplit(".", 1)[1], name[:-4].lower())
