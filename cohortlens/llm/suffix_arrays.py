@@ -107,14 +107,18 @@ def _common(side: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray) -
     return np.minimum(differs.argmax(axis=1), np.minimum(sizes[a], sizes[b]))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages that sorted suffixes share with the nearest suffix of another document on either side."""
+def _neighbours(batches: Iterator[pa.RecordBatch], final_too: bool) -> Iterator[pa.RecordBatch]:
+    """Passages that sorted suffixes share with the nearest suffix of another document on either side.
+
+    Spans that were final before the sort are passed on if ``final_too``.
+    """
     held = None
     for batch in chain(batches, [None]):
         if batch is not None:
             settled = pc.is_null(batch.column("before"))
             if settled.true_count:
-                yield batch.filter(settled).select(["document", "doc_id", "start", "end", "twin"])
+                if final_too:
+                    yield batch.filter(settled).select(["document", "doc_id", "start", "end", "twin"])
                 batch = batch.filter(pc.invert(settled))
             table = batch if held is None else pa.concat_batches([held, batch])
         else:
@@ -154,8 +158,10 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.xxhash64("doc_id", "text").alias("document"),
                             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     suffixes = rows.mapInArrow(_suffixes, ROWS).repartition("anchor")
-    by_follower = suffixes.sortWithinPartitions("anchor", "after", "document", "start").mapInArrow(_neighbours, SPANS)
-    by_leader = suffixes.where("before is not null").sortWithinPartitions("anchor", "before", "document", "start").mapInArrow(_neighbours, SPANS)
+    # Both orders read the same shuffle: nothing but the sort may differ before Python.
+    by_follower, by_leader = (
+        suffixes.sortWithinPartitions("anchor", side, "document", "start").mapInArrow(
+            lambda batches, final_too=side == "after": _neighbours(batches, final_too), SPANS) for side in ("after", "before"))
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = by_follower.union(by_leader).groupBy("document", "doc_id", "start", "end").agg(F.min("twin").alias("twin"))
