@@ -22,9 +22,9 @@ TOLERANCE, PASSES, PASSES_PER_WRITE = 1e-3, 40, 4
 
 def text_topic(text: Column) -> Column:
     """What a text mainly is, told by its form."""
-    return (F.when(text.rlike(r"(?:\S+ \| ){3}"), "table")
-            .when(text.rlike(r"(?i)\blicen[cs]ed?\b"), "licence")
-            .when(text.rlike(r"\S+@\S+\.\S|\d{6,}"), "records")
+    return (F.when(text.rlike(r"(?: \| \S+){3}"), "table")
+            .when(text.rlike(r"\b[Ll]icen[cs]ed?\b"), "licence")
+            .when(text.rlike(r"@[^\s@]+\.\w|\d{6,}"), "records")
             .when(text.isNotNull(), "prose"))
 
 
@@ -63,32 +63,46 @@ def rake(spark: SparkSession, cells: DataFrame) -> DataFrame:
     return cells
 
 
-def mixing_weights(spark: SparkSession, documents: DataFrame, topic: Column | None = None) -> DataFrame:
-    """``documents`` with topic, tokens, ``weight`` and ``copies``.
+def describe(documents: DataFrame, topic: Column | None = None) -> DataFrame:
+    """``documents`` with topic, tokens and ``draw``, a number from 0 to 1 by a hash of id and text.
+
+    Existing columns of these names are replaced.
+    """
+    topic = text_topic(F.col("text")) if topic is None else topic
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return documents.withColumns({"topic": topic, "tokens": count_tokens(F.col("text")), "draw": draw})
+
+
+def mixing_weights(spark: SparkSession, described: DataFrame) -> DataFrame:
+    """``described`` documents with ``weight`` and ``copies`` in place of ``draw``.
 
     ``weight`` is how often a document should take part; ``copies`` is that
-    number rounded up or down by a hash of its id and text, so that a group's expected
+    number rounded up or down by its draw, so that a group's expected
     tokens meet its targets and a rerun draws the same documents. A null
     source, language or topic is a group of its own. Documents without tokens
     have weight 1. Existing columns of these names are replaced.
     """
-    topic = text_topic(F.col("text")) if topic is None else topic
-    rows = documents.withColumns({"topic": topic, "tokens": count_tokens(F.col("text"))})
-    sums = cut_lineage(spark, rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
+    sums = cut_lineage(spark, described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
     cells = rake(spark, flattened_targets(sums)).select(
         *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("cell_weight"))
-    same = [rows[m].eqNullSafe(cells[f"cell_{m}"]) for m in MARGINS]
+    same = [described[m].eqNullSafe(cells[f"cell_{m}"]) for m in MARGINS]
     weight = F.when(F.col("tokens") > 0, F.col("cell_weight")).otherwise(1.0)
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(cells, same, "left").drop("cell_source", "cell_lang", "cell_topic").withColumn(
-        "weight", weight).drop("cell_weight").withColumn("copies", F.floor(F.col("weight") + draw))
+    return (described.join(cells, same, "left").withColumn("weight", weight)
+            .withColumn("copies", F.floor(F.col("weight") + F.col("draw")))
+            .drop("draw", "cell_weight", *(f"cell_{m}" for m in MARGINS)))
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that the mixture draws, with ``copies``, the times each takes part."""
-    return mixing_weights(spark, documents).where("copies > 0").select(*documents.columns, "copies")
+    """The documents that the mixture draws, with ``copies``, the times each takes part.
+
+    Their other columns stay as they are, whatever their names.
+    """
+    columns = [c for c in documents.columns if c != "copies"]
+    described = describe(documents.select("doc_id", "text", "source", "lang", F.struct(*columns).alias("row"))).drop("text")
+    return mixing_weights(spark, described).where("copies > 0").select(*(F.col("row")[c].alias(c) for c in columns), "copies")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weight and drawn copies of every document."""
-    return mixing_weights(spark, read_corpus(spark, tables_dir, "documents")).select("doc_id", *MARGINS, "tokens", "weight", "copies")
+    """Weight and drawn copies of every document; texts are read once, for their description."""
+    described = describe(read_corpus(spark, tables_dir, "documents")).select("doc_id", *MARGINS, "tokens", "draw")
+    return mixing_weights(spark, cut_lineage(spark, described, "described-documents"))

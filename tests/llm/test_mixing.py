@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.mixing import MARGINS, mixed_documents, mixing_weights
+from cohortlens.llm.mixing import MARGINS, describe, mixed_documents, mixing_weights
 
 SCHEMA = "doc_id long, text string, lang string, source string, weight string"
 
@@ -23,7 +23,7 @@ def documents(spark):
 
 
 def test_margins_reach_their_targets(spark):
-    rows = mixing_weights(spark, documents(spark).where("not source <=> 'solo'")).cache()
+    rows = mixing_weights(spark, describe(documents(spark).where("not source <=> 'solo'"))).cache()
     assert rows.count() == 4005
     for margin in MARGINS:
         sums = [(r.own, r.mixed) for r in rows.where("tokens > 0").groupBy(margin).agg(
@@ -36,9 +36,10 @@ def test_margins_reach_their_targets(spark):
 
 
 def test_odd_rows(spark):
-    found = {r.doc_id: r for r in mixing_weights(spark, documents(spark)).where("doc_id > 9000 or doc_id is null").collect()}
+    found = {r.doc_id: r for r in mixing_weights(spark, describe(documents(spark))).where("doc_id > 9000 or doc_id is null").collect()}
     assert found[9001].weight == found[9002].weight == 1 and found[9001].tokens == 0 and found[9001].topic is None
     assert found[9003].tokens == 100_000 and found[None].weight > 0
     mixed = mixed_documents(spark, documents(spark))
+    assert mixed.where("weight in ('clash', 'x')").count() == mixed.count()
     assert mixed.columns == [*SCHEMA.replace(" string", "").replace(" long", "").split(", "), "copies"]
     assert mixed_documents(spark, documents(spark).limit(0)).count() == 0
