@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CohortConfig
-from cohortlens.functions.expressions import as_double, month_label
+from cohortlens.functions.expressions import as_double, month_label, month_start
 from cohortlens.operators import cohorts as C
+from cohortlens.operators.buyers import next_month_scores
 from cohortlens.operators.projection import project_spend
+from cohortlens.operators.refresh import changed_cells, merge_batch, saved_activity
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, SIGNUP_ANCHORS, with_ctes,
 )
@@ -226,6 +230,33 @@ def merged_active_users(spark: SparkSession, tables_dir: str, cfg: CohortConfig
     return active_users_from_sketches(spark, path)
 
 
+def refresh_activity(spark: SparkSession, path: str, batch: str, users: DataFrame, new_orders: DataFrame,
+                     new_payments: DataFrame, known_orders: DataFrame, known_payments: DataFrame,
+                     cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """Merge a batch into the activity saved under ``path`` and return the
+    report cells that it adds or changes. Batches are named by month, like
+    2019-02, and follow each other in that order."""
+    merge_batch(path, batch, new_orders, new_payments, known_orders, known_payments, cfg)
+    eligible = C.eligible_users(users, cfg.merchant)
+    saved = sorted(str(r.batch) for r in spark.read.parquet(f"{path}/spend").select("batch").distinct().collect())
+    after = cut_lineage(spark, saved_activity(spark, path, eligible, saved), "activity")
+    before = saved_activity(spark, path, eligible, [b for b in saved if b < batch])
+    return changed_cells(before, after).select(
+        "cohort_month", month_label("cohort_month").alias("FirstOrder"), "MonFromFirst", "UserCount", "TxnCount",
+        as_double("Amount").alias("Amount"), as_double("Discount").alias("Discount"), "change")
+
+
+def next_month_buyers(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT,
+                      target: date = date(2019, 2, 1)) -> DataFrame:
+    """Chance of every cohort user to order again in the month ``target``."""
+    t = Tables(spark, tables_dir)
+    users = cut_lineage(spark, _first_order_anchors(t, cfg).where(F.col("first_order_ts") < F.lit(target)), "anchors")
+    orders = C.activity_orders(t.order_log, cfg).where(F.col("user_id").isNotNull())
+    months = cut_lineage(spark, orders.groupBy("user_id", month_start("order_creation_date").alias("month"))
+                         .agg(F.count("*").alias("orders")), "user_months")
+    return next_month_scores(months, users, target)
+
+
 def ltv_projection(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
     """Observed and projected monthly spend per first-order cohort."""
     t = Tables(spark, tables_dir)

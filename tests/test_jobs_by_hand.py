@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 import handmade as H
 from cohortlens.config import MonitorConfig
+from cohortlens.operators import cohorts as C
 from cohortlens.operators.baseline import baseline_model, score_hours
+from cohortlens.operators.refresh import saved_activity
 from cohortlens.plans import cohort_jobs, quality_jobs, segment_jobs, threshold_jobs
 from cohortlens.sources import schemas
 from cohortlens.sources.jdbc import key_ranges, range_predicates
+from cohortlens.sources.tables import Tables
 
 AT = datetime(2017, 6, 1)
 CFG = MonitorConfig(as_of=AT.date())
@@ -188,3 +191,38 @@ def test_profile_export_with_damaged_lines(spark, scratch):
     segment_jobs.land_profile_export(spark, f"{scratch}/export", H.users(spark), f"{scratch}/good", f"{scratch}/bad")
     assert [(r.distinct_id, r.merchant, r.cohort_ids, r.identified) for r in spark.read.parquet(f"{scratch}/good").collect()] == [("u1", "main", [1, 2], True)]
     assert rows(spark.read.parquet(f"{scratch}/bad")) == sorted(zip(lines[1:], ("unreadable", "wrong_type", "no_id"), strict=True), key=repr)
+
+
+def test_a_batch_refreshes_saved_activity_once(spark, scratch):
+    day = H.ts("2017-05-15 00:00:00")
+    known = H.orders(spark).where(F.col("order_creation_date") < F.lit(day))
+    new = H.orders(spark).where(F.col("order_creation_date") >= F.lit(day))
+    late = F.col("payment_id") == 101  # the second payment of u1's first order
+    payments = H.payments(spark)
+    first = (known, payments.where(~late), known.limit(0), payments.limit(0))
+    cohort_jobs.refresh_activity(spark, f"{scratch}/s", "2017-05", H.users(spark), *first).count()
+    batch = (new, payments.where(late), known, payments.where(~late))
+    once = rows(cohort_jobs.refresh_activity(spark, f"{scratch}/s", "2017-06", H.users(spark), *batch))
+    assert once == rows(cohort_jobs.refresh_activity(spark, f"{scratch}/s", "2017-06", H.users(spark), *batch))
+    save(spark, scratch, app_users=H.users(spark), order_log=H.orders(spark), payment_rows=payments)
+    whole = {(r.cohort_month, r.MonFromFirst): (r.UserCount, r.TxnCount, r.Amount, r.Discount)
+             for r in cohort_jobs.first_order_activity(spark, scratch).collect()}
+    assert all(whole[month, offset] == tuple(values) for month, _, offset, *values, _ in once)
+    april = H.ts("2017-04-01 00:00:00").date()
+    assert {(month, offset): change for month, _, offset, *_, change in once}[april, 0] == "changed"
+    saved = saved_activity(spark, f"{scratch}/s", C.eligible_users(H.users(spark), "main"), ["2017-05", "2017-06"])
+    assert {(r.cohort_month, r.MonFromFirst) for r in saved.collect()} == {*whole}
+
+
+def test_buyer_scores_do_not_see_the_target_month(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    t = Tables(spark, folder)
+    past = F.col("order_creation_date") < F.lit(datetime(2019, 2, 1))
+    save(spark, scratch, app_users=t.app_users, order_log=t.order_log.where(past))
+    whole, before = ({r.user_id: (r.score, r.active) for r in cohort_jobs.next_month_buyers(spark, f).collect()} for f in (folder, scratch))
+    assert whole.keys() == before.keys() and all(whole[u][0] == pytest.approx(before[u][0], abs=1e-9) for u in whole)
+    assert not any(active for _, active in before.values())
+    fifth = len(whole) // 5
+    orders = {r.user_id: r.n for r in C.activity_orders(t.order_log).where(past).groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    hits = lambda rank: sum(whole[u][1] for u in sorted(whole, key=rank)[:fifth])
+    assert hits(lambda u: (-whole[u][0], u)) >= 0.95 * hits(lambda u: (-orders.get(u, 0), u))
