@@ -145,6 +145,7 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
     texts are classes of their own. A row without doc_id is kept only if
     its class has no other, and rows that repeat an id and a text agree.
     """
+    documents = documents.select("doc_id", "text")
     key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key bigint"
     sketches = cut_lineage(spark, documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         lambda batches: _sketch(batches, signatures, band_rows), f"{key}, content bigint, bands array<bigint>"), "sketches")

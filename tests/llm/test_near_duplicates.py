@@ -98,7 +98,7 @@ def test_classes_match_all_pairs(spark, operator):
 
 def test_one_of_each_class_stays(spark):
     docs = corpus()
-    before = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, count string")
+    before = spark.createDataFrame([(*d, "clash", 1) for d in docs], "doc_id long, text string, count string, content int")
     after = without_near_duplicates(spark, before)
     assert after.columns == before.columns
     assert sorted((r.doc_id for r in after.collect()), key=repr) == sorted({c for _, c in direct_classes(docs)}, key=repr)

@@ -32,7 +32,8 @@ def corpus():
     for i in range(120):
         parts = [some(rng.choice([0, 1, 60])), rng.choice(passages), some(rng.choice([1, 30])), rng.choice(passages)[:rng.randint(30, 90)]]
         docs.append((i, " ".join(w for p in parts for w in p)))
-    docs += [(1000 + i, docs[i][1].replace("the", "THE")) for i in range(10)] + [(2000, None), (2001, ""), (2002, "short"), (2003, " ".join(some(30_000)))]
+    docs += [(1000 + i, docs[i][1].replace("the", "THE")) for i in range(10)]
+    docs += [(2000, None), (2001, ""), (2002, "short"), (2003, " ".join(some(30_000)))]
     return docs
 
 
