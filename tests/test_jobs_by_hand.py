@@ -135,7 +135,8 @@ def test_burst_peaks_cross_clock_hours(spark, scratch):
 
 def test_overages_are_traced_to_campaigns(spark, scratch):
     credits = [(5, 1), (6, 1), (7, 9), (10, 2)]
-    campaigns = [(1, "spring", "push", H.ts("2017-06-03 10:02:00"), None), (2, "summer", None, H.ts("2017-06-01 00:00:00"), H.ts("2017-06-03 11:00:00"))]
+    campaigns = [(1, "spring", "push", H.ts("2017-06-03 10:02:00"), None),
+                 (2, "summer", None, H.ts("2017-06-01 00:00:00"), H.ts("2017-06-03 11:00:00"))]
     save(spark, scratch, unit_txns=FEED, txn_campaigns=credits, campaigns=campaigns)
     found = {(r.hour_start.hour, r.campaign_id): (r.campaign_name, r.campaign_total, r.row_count, r.share, r.decisive, r.outside_rows)
              for r in threshold_jobs.overage_campaigns(spark, scratch, CFG).collect()}
