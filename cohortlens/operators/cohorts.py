@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import CohortConfig
 from cohortlens.functions.expressions import (
-    after, as_double, contains_any, folded, folded_equals, month_label,
-    month_offset, month_start,
+    after, as_double, contains_any, folded, folded_equals, month_offset,
+    month_start,
 )
 
 ORDER_COLUMNS = ("order_id", "user_id", "order_creation_date", "status")
@@ -164,15 +164,6 @@ def signup_conversion(users: DataFrame, orders: DataFrame, cfg: CohortConfig = C
     return converted.groupBy(*keys, "cohort_month").agg(F.count(F.lit(1)).alias("AtleastOnce"))
 
 
-def labelled(df: DataFrame, label: str) -> DataFrame:
-    """Add the 'Month-YYYY' label of ``cohort_month`` under ``label``."""
-    return df.withColumn(label, month_label("cohort_month"))
-
-
-def money_as_double(df: DataFrame, *names: str) -> DataFrame:
-    return df.select(*[as_double(c).alias(c) if c in names else F.col(c) for c in df.columns])
-
-
 def retention_rates(activity: DataFrame, sizes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Active users over cohort size, per cohort and offset with activity."""
     return (activity.join(sizes.withColumnRenamed("UserCount", "cohort_size"), [*keys, "cohort_month"])

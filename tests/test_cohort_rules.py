@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import handmade as H
 from cohortlens.config import CohortConfig
+from cohortlens.functions.expressions import as_double, month_label
 from cohortlens.operators import cohorts as C
 from cohortlens.operators import matrix as MX
 from cohortlens.operators import segments as S
@@ -15,25 +16,33 @@ from cohortlens.sources.report_tables import report_wide
 CFG = CohortConfig()
 
 
+def labelled(df, label):
+    return df.withColumn(label, month_label("cohort_month"))
+
+
+def money_as_double(df, *names):
+    return df.withColumns({c: as_double(c) for c in names})
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     return H.users(spark), H.orders(spark), H.payments(spark)
 
 
 def labelled_rows(df, label, cols):
-    return sorted(tuple(r) for r in C.labelled(df, label).select(label, *cols).collect())
+    return sorted(tuple(r) for r in labelled(df, label).select(label, *cols).collect())
 
 
 def test_first_order_cohort_size(tables):
     users, orders, _ = tables
     sizes = C.cohort_sizes(C.first_order_anchors(C.eligible_users(users), C.anchor_orders(orders, CFG)))
-    got = [tuple(r) for r in C.labelled(sizes, "FirstOrder").orderBy("cohort_month").select("FirstOrder", "UserCount").collect()]
+    got = [tuple(r) for r in labelled(sizes, "FirstOrder").orderBy("cohort_month").select("FirstOrder", "UserCount").collect()]
     assert got == [("April-2017", 1), ("May-2017", 2), ("June-2017", 1), ("November-2017", 1)]
 
 
 def test_first_order_activity_rules(tables):
     users, orders, payments = tables
-    act = C.money_as_double(C.first_order_activity(C.eligible_users(users), orders, payments, CFG), "Amount", "Discount")
+    act = money_as_double(C.first_order_activity(C.eligible_users(users), orders, payments, CFG), "Amount", "Discount")
     got = labelled_rows(act, "FirstOrder", ["UserCount", "MonFromFirst", "TxnCount", "Amount", "Discount"])
     assert got == sorted([
         ("April-2017", 1, 0, 2, 100.0, 5.0),
@@ -71,7 +80,7 @@ def test_signup_sizes_conversion_and_activity(tables):
     assert sizes == sorted([("March-2017", 1), ("April-2017", 3), ("June-2017", 1), ("December-2017", 1)])
     conv = labelled_rows(C.signup_conversion(eligible, orders, CFG), "SignUp", ["AtleastOnce"])
     assert conv == sorted([("March-2017", 1), ("April-2017", 2), ("June-2017", 1), ("December-2017", 1)])
-    act = C.money_as_double(C.signup_activity(eligible, orders, payments, CFG), "Amount", "Discount")
+    act = money_as_double(C.signup_activity(eligible, orders, payments, CFG), "Amount", "Discount")
     got = labelled_rows(act, "SignUp", ["UserCount", "MonFromFirst", "TxnCount", "Amount", "Discount"])
     assert got == sorted([
         ("April-2017", 2, 0, 3, 110.0, 15.0),
