@@ -25,7 +25,7 @@ from cohortlens.llm.words import SPACED_WORDS, ranges, run_hashes, split_words,
 #: Words of the shortest repeat, and of the run that ends a suffix's group prefix.
 REPEAT, GRAM = 13, 5
 #: Text per group, and text whose strips are packed together on their way to the groups.
-GROUP_BYTES, PACK_BYTES = 8 << 20, 4 << 20
+GROUP_BYTES, PACK_BYTES = 6 << 20, 2 << 20
 
 STRIPS = "part bigint, document array<bigint>, doc_id array<bigint>, start array<bigint>, size array<bigint>, symbols binary"
 SPANS = "document bigint, start bigint, end bigint"
