@@ -26,7 +26,7 @@ from cohortlens.llm.words import PLAIN_WORDS, mix, minimum_positions, ranges, ru
 PASSAGE, GRAM = 50, 5
 REACH = PASSAGE - GRAM
 #: Bytes of text whose suffixes are compared before they are sent on.
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Stands for a null id on the way.
 NO_ID = -(1 << 63)
 
