@@ -107,7 +107,7 @@ def train_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
         _, found = _subwords(pa.array([texts[i]], pa.large_string()))
         distinct, times = np.unique(np.concatenate(found), return_counts=True)
         times = times[distinct < BUCKETS]
-        bags.append((distinct[distinct < BUCKETS], times / max(times.sum(), 1)))
+        bags.append((distinct[distinct < BUCKETS], (times / max(times.sum(), 1)).astype(np.float32)))
     steps, step = EPOCHS * -(-len(used) // BATCH), 0
     for _ in range(EPOCHS):
         shuffled = rng.permutation(len(used))
