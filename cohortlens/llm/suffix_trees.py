@@ -4,10 +4,10 @@ A suffix is a text from some word on. Suffixes are split into groups by a
 prefix of variable length: up to and including the least-hashed run of five
 words among the first 13. Suffixes that share 13 words share that prefix, so
 each group holds whole subtrees, and groups are sized to fit in memory.
-Neighbouring suffixes mostly share their group and travel as one strip of
-words. In a group the sorted suffixes are the leaves of its subtree; leaves
-equal in their first 13 words hang below one deep inner node, which is a
-repeat. Words below a node that starts in an earlier document are removed.
+Neighbouring suffixes mostly share their group and travel as one strip, each
+as a 64-bit hash of its first 13 words. In a group the sorted suffixes are the
+leaves of its subtree; leaves equal in their first 13 words hang below one deep
+inner node, which is a repeat. Words below a node that starts in an earlier document are removed.
 """
 
 from __future__ import annotations
@@ -27,29 +27,28 @@ REPEAT, GRAM = 13, 5
 #: Text per group, and text whose strips are packed together on their way to the groups.
 GROUP_BYTES, PACK_BYTES = 6 << 20, 2 << 20
 
-STRIPS = "part bigint, document array<bigint>, doc_id array<bigint>, start array<bigint>, size array<bigint>, symbols binary"
+STRIPS = "part bigint, document array<bigint>, doc_id array<bigint>, start array<int>, size array<int>, leaves binary"
 SPANS = "document bigint, start bigint, end bigint"
 
 
-def _pack(part: np.ndarray, columns: list[np.ndarray], symbols: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    """One row per group with the strips that go there: lists of ``columns``, and their symbols joined."""
+def _pack(part: np.ndarray, columns: list[np.ndarray], leaves: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row per group with the strips that go there: lists of ``columns``, and their leaves joined."""
     order = np.argsort(part, kind="stable")
     bounds = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(part))
-    joined = symbols[ranges(begin[order], sizes[order])]
-    ends = np.concatenate([[0], np.cumsum(sizes[order])])[bounds].astype(np.int32)
+    joined = leaves[ranges(begin[order], sizes[order])]
+    ends = (np.concatenate([[0], np.cumsum(sizes[order])])[bounds] * leaves.itemsize).astype(np.int32)
     lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c[order])) for c in columns]
     binary = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(joined)])
     return pa.RecordBatch.from_arrays([pa.array(part[order][bounds[:-1]]), *lists, binary],
-                                      ["part", "document", "doc_id", "start", "size", "symbols"])
+                                      ["part", "document", "doc_id", "start", "size", "leaves"])
 
 
 def _strips(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into strips of neighbouring suffixes of one group.
 
-    A word travels as one byte of its hash, as 13 of these tell suffixes
-    apart. Of equal strips in the texts packed together, only that of the
-    earliest document needs its group's judgement. The others are repeats in any case;
-    they travel with a negative size and without symbols.
+    Of equal strips in the texts packed together, only that of the earliest
+    document needs its group's judgement. The others are repeats in any case;
+    they travel with a negative size and without leaves.
     """
     for batch in batches:
         for low, high in text_slices(batch.column("text"), PACK_BYTES):
@@ -64,7 +63,8 @@ def _strips(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Recor
             prefix_end = window_minima(grams, REPEAT - GRAM + 1)[suffix]
             new = np.flatnonzero((np.diff(prefix_end, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
             start, text = suffix[new], text[new]
-            size = np.diff(np.append(new, len(suffix))) + REPEAT - 1
+            n_leaves = np.diff(np.append(new, len(suffix)))
+            size = n_leaves + REPEAT - 1
             document, doc_id = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("document", "doc_id"))
 
             content = run_hashes(words.ids, start, start + size).view(np.int64)
@@ -73,27 +73,25 @@ def _strips(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Recor
             repeated = np.empty(len(order), bool)
             repeated[order] = doc_id[order] > np.repeat(doc_id[order][heads], np.diff(np.append(heads, len(order))))
             yield _pack((grams[prefix_end[new]] % np.uint64(groups)).astype(np.int64),
-                        [document, doc_id, start - words.first[text], np.where(repeated, -size, size)],
-                        (words.ids >> np.uint64(56)).astype(np.uint8), start, np.where(repeated, 0, size))
+                        [document, doc_id, *(c.astype(np.int32) for c in (start - words.first[text], np.where(repeated, -size, size)))],
+                        run_hashes(words.ids, suffix, suffix + REPEAT), new, np.where(repeated, 0, n_leaves))
 
 
 def _deep_nodes(strips: pa.Table) -> pa.Table:
     """Spans of words in one group that start in an earlier document too."""
     document, doc_id, start, size = (
         strips.column(c).combine_chunks().flatten().to_numpy() for c in ("document", "doc_id", "start", "size"))
+    start, size = start.astype(np.int64), size.astype(np.int64)
     settled = size < 0
     found = [(document[settled], start[settled], start[settled] - size[settled])]
     document, doc_id, start, size = (c[~settled] for c in (document, doc_id, start, size))
     if len(size):
-        symbols = np.frombuffer(b"".join(strips.column("symbols").to_pylist()) + bytes(16), np.uint8).astype(np.uint64)
+        leaves = np.frombuffer(b"".join(strips.column("leaves").to_pylist()), np.uint64)
         n = size - REPEAT + 1
-        strip, leaf = np.repeat(np.arange(len(n)), n), ranges(np.cumsum(size) - size, n)
-        # The first 13 symbols as two numbers whose order is that of the suffixes.
-        first, second = (sum(symbols[leaf + i] << np.uint64(56 - 8 * (i - low)) for i in range(low, high))
-                         for low, high in ((0, 8), (8, REPEAT)))
-        order = np.lexsort((second, first))
-        first, second, owner = first[order], second[order], doc_id[strip][order]
-        nodes = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
+        strip = np.repeat(np.arange(len(n)), n)
+        order = np.argsort(leaves)
+        leaves, owner = leaves[order], doc_id[strip][order]
+        nodes = np.flatnonzero(np.append(True, leaves[1:] != leaves[:-1]))
         earliest = np.repeat(np.minimum.reduceat(owner, nodes), np.diff(np.append(nodes, len(order))))
         repeated = np.empty(len(order), bool)
         repeated[order] = owner > earliest
@@ -101,7 +99,7 @@ def _deep_nodes(strips: pa.Table) -> pa.Table:
         edge = np.append(True, strip[1:] != strip[:-1])
         opens = np.flatnonzero(repeated & (edge | ~np.append(False, repeated[:-1])))
         closes = np.flatnonzero(repeated & (np.append(edge[1:], True) | ~np.append(repeated[1:], False)))
-        place = start[strip] + leaf - (np.cumsum(size) - size)[strip]
+        place = ranges(start, n)
         found.append((document[strip[opens]], place[opens], place[closes] + REPEAT))
     return pa.table({name: np.concatenate(columns) for name, columns in zip(("document", "start", "end"), zip(*found, strict=True), strict=True)})
 

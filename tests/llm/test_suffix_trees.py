@@ -49,6 +49,18 @@ def test_removed_words_match_a_direct_search(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in found) == expected(docs)
 
 
+def test_passages_that_differ_in_one_word_stay(spark):
+    rng = random.Random(13)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    docs = []
+    for i in range(0, 600, 2):  # a text, and a copy with single words edited
+        text = rng.choices(vocabulary, k=200)
+        docs += [(i, " ".join(text)), (i + 1, " ".join(rng.choice(vocabulary) if j % 20 == 10 else w for j, w in enumerate(text)))]
+    docs += [(1000 + i, f"{word} " * 30) for i, word in enumerate(vocabulary[:600])]
+    found = without_repeats(spark.createDataFrame([(*d, "x", 1) for d in docs], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in found) == expected(docs)
+
+
 def test_odd_ids(spark):
     text = " ".join(map(str, range(20)))
     rows = [(None, text), (3, text), (3, text), (4, text + " more")]
