@@ -1,147 +1,112 @@
-"""Find long passages that documents share, with a sparse suffix array.
-
-A full suffix array has an entry per word. Here only suffixes that start at a
-minimiser stay: the least-hashed run of five words of some 50. Any 50 words
-that two documents share hold the same minimiser in both. Sorted by what
-follows it, suffixes with the longest common continuation are neighbours;
-sorted by what precedes it, those with the longest common lead-in are.
-Neighbours are compared in both orders and matches are extended to both sides.
+"""Find long passages that documents share, with suffix arrays in parts.
+
+A suffix is a text from some word on; it matters here by its first 50 words.
+Suffixes go to the part of their minimiser, the least-hashed run of five words
+among these 50. Neighbouring suffixes mostly have the same one and travel as a
+strip. Suffixes that share 50 words share the minimiser too, so they meet
+and are neighbours in their part's sorted array. Every shared window of 50
+words is found that way, however many documents have it and whatever is around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import read_corpus
-from cohortlens.llm.words import PLAIN_WORDS, mix, minimum_positions, ranges, run_hashes, split_words, text_slices
+from cohortlens.llm.suffix_trees import GROUP_BYTES, PACK_BYTES, pack_strips
+from cohortlens.llm.words import PLAIN_WORDS, ranges, run_hashes, split_words, text_slices, window_minima
 
 #: Words of the shortest passage that is reported, and of the runs that minimisers are chosen from.
 PASSAGE, GRAM = 50, 5
-REACH = PASSAGE - GRAM
-#: Bytes of text whose suffixes are compared before they are sent on.
-SLICE = 2 << 20
 #: Stands for a null id on the way.
 NO_ID = -(1 << 63)
 
-ROWS = "anchor bigint, document bigint, doc_id bigint, start bigint, end bigint, twin bigint, before binary, after binary"
+COLUMNS = ("document", "doc_id", "start", "size", "twin")
+STRIPS = "part bigint, document array<bigint>, doc_id array<bigint>, start array<int>, size array<int>, twin array<bigint>, leaves binary"
 SPANS = "document bigint, doc_id bigint, start bigint, end bigint, twin bigint"
 
 
-def _symbols(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
-    """Two hash bytes for each of ``counts`` words from ``starts`` on, going forwards or backwards."""
-    offsets = ranges(np.zeros(len(starts), np.int64), counts)
-    data = (ids[np.repeat(starts, counts) + step * offsets] >> np.uint64(48)).astype(">u2")
-    ends = np.concatenate([[0], 2 * np.cumsum(counts)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data.tobytes())])
+def _strips(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Cut texts into strips of neighbouring suffixes with one minimiser.
 
-
-def _batch(**columns) -> pa.RecordBatch:
-    """A row per suffix, with null in the columns that are not given."""
-    n = len(columns["document"])
-    types = {"before": pa.binary(), "after": pa.binary()}
-    names = [c.split()[0] for c in ROWS.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[c], types.get(c, pa.int64())) if c in columns else pa.nulls(n, types.get(c, pa.int64())) for c in names], names)
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes at minimisers, with the 45 words before and after the minimiser.
-
-    Documents of one slice that agree on all of these words have met: their
-    spans are final, and only one of them goes on to stand for all. So a
-    passage that a third of all documents share sends few suffixes.
+    Equal strips of different documents packed together have met: their spans
+    are final and travel with a negative size, a twin and no leaves. Only one
+    of them goes on to stand for all, so a passage that a third of all
+    documents share sends few suffixes.
     """
     for batch in batches:
-        for low, high in text_slices(batch.column("text"), SLICE):
+        for low, high in text_slices(batch.column("text"), PACK_BYTES):
             rows = batch.slice(low, high - low)
             words = split_words(rows.column("text"), PLAIN_WORDS)
-            n = words.counts()
-            grams = np.where(n >= PASSAGE, n - GRAM + 1, 0)
-            if not grams.any():
+            n = np.maximum(words.counts() - PASSAGE + 1, 0)
+            if not n.any():
                 continue
-            at = ranges(words.first[:-1], grams)
-            hashes = run_hashes(words.ids, at, at + GRAM)
-            kept = minimum_positions(hashes, np.cumsum(grams) - grams, grams, REACH + 1)
-            word, anchor = at[kept], hashes[kept].view(np.int64)
-            text = np.searchsorted(words.first, word, side="right") - 1
-            before = np.minimum(word - words.first[text], REACH)
-            after = np.minimum(words.first[text + 1] - word - GRAM, REACH)
+            at = np.arange(len(words.ids) - GRAM + 1)
+            grams = run_hashes(words.ids, at, at + GRAM)
+            suffix, text = ranges(words.first[:-1], n), np.repeat(np.arange(len(rows)), n)
+            minimiser = window_minima(grams, PASSAGE - GRAM + 1)[suffix]
+            new = np.flatnonzero((np.diff(minimiser, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+            word, text = suffix[new], text[new]
+            n_leaves = np.diff(np.append(new, len(suffix)))
+            size, start = n_leaves + PASSAGE - 1, word - words.first[text]
             document, doc_id = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("document", "doc_id"))
-            place = word - words.first[text]
 
-            around = run_hashes(words.ids, word - before, word + GRAM + after) ^ mix(before.astype(np.uint64))
-            order = np.lexsort((document, around))
-            heads = np.flatnonzero(np.append(True, around[order][1:] != around[order][:-1]))
+            content = run_hashes(words.ids, word, word + size)
+            order = np.lexsort((document, content))
+            heads = np.flatnonzero(np.append(True, content[order][1:] != content[order][:-1]))
             sizes = np.diff(np.append(heads, len(order)))
             first, last = np.repeat(order[heads], sizes), np.repeat(order[heads + sizes - 1], sizes)
             twin = np.where(document[order] == document[first], last, first)
-            met = (document[order] != document[twin]) & ((before + GRAM + after)[order] >= PASSAGE)
-            own, twin = order[met], twin[met]
-            if len(own):
-                yield _batch(anchor=document[own], document=document[own], doc_id=doc_id[own], start=(place - before)[own],
-                             end=(place + GRAM + after)[own], twin=doc_id[twin])
-            on = order[~met | (order == first)]
-            yield _batch(anchor=anchor[on], document=document[on], doc_id=doc_id[on], start=place[on],
-                         before=_symbols(words.ids, word[on] - 1, before[on], -1),
-                         after=_symbols(words.ids, word[on] + GRAM, after[on], 1))
-
-
-def _matrix(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of each row side by side, and how many there are."""
-    values = symbols.to_pylist()
-    joined = np.frombuffer(b"".join(v.ljust(2 * REACH, b"\0") for v in values), np.uint16)
-    return joined.reshape(len(values), REACH), np.array([len(v) // 2 for v in values])
-
-
-def _common(side: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many symbols rows ``a`` and ``b`` share before the first that differs."""
-    symbols, sizes = side
-    differs = np.hstack([symbols[a] != symbols[b], np.ones((len(a), 1), bool)])
-    return np.minimum(differs.argmax(axis=1), np.minimum(sizes[a], sizes[b]))
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch], final_too: bool) -> Iterator[pa.RecordBatch]:
-    """Passages that sorted suffixes share with the nearest suffix of another document on either side.
-
-    Spans that were final before the sort are passed on if ``final_too``.
-    """
-    held = None
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            settled = pc.is_null(batch.column("before"))
-            if settled.true_count:
-                if final_too:
-                    yield batch.filter(settled).select(["document", "doc_id", "start", "end", "twin"])
-                batch = batch.filter(pc.invert(settled))
-            table = batch if held is None else pa.concat_batches([held, batch])
-        else:
-            table = held
-        if table is None or not len(table):
-            continue
-        anchor, document, doc_id, start = (table.column(c).to_numpy() for c in ("anchor", "document", "doc_id", "start"))
-        # Runs of suffixes of one document: their neighbours are the rows just outside the run.
-        heads = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (document[1:] != document[:-1])))
-        run = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(table))))
-        # The last run may go on in the next batch; the row before it is its neighbour.
-        held = table.slice(max(heads[-1] - 1, 0)) if batch is not None else None
-        known = np.flatnonzero(run < len(heads) - 1) if batch is not None else np.arange(len(table))
-        before, after = _matrix(table.column("before")), _matrix(table.column("after"))
-        for other in (heads[run] - 1, np.append(heads, len(table))[run + 1]):
-            own = known[(other[known] >= 0) & (other[known] < len(table))]
-            own = own[anchor[own] == anchor[other[own]]]
-            left, right = _common(before, own, other[own]), _common(after, own, other[own])
-            shared = left + GRAM + right >= PASSAGE
-            own, left, right = own[shared], left[shared], right[shared]
-            if len(own):
-                yield pa.RecordBatch.from_pydict({"document": document[own], "doc_id": doc_id[own], "start": start[own] - left,
-                                                  "end": start[own] + GRAM + right, "twin": doc_id[other[own]]})
+            met = document[order] != document[twin]
+            final, on = order[met], order[~met | (order == first)]
+            both = np.concatenate([final, on])
+            yield pack_strips(
+                (grams[minimiser[new[both]]] % np.uint64(parts)).astype(np.int64),
+                [document[both], doc_id[both], start[both].astype(np.int32), np.concatenate([-size[final], size[on]]).astype(np.int32),
+                 np.concatenate([doc_id[twin[met]], np.zeros(len(on), np.int64)])],
+                run_hashes(words.ids, suffix, suffix + PASSAGE), new[both],
+                np.concatenate([np.zeros(len(final), np.int64), n_leaves[on]]), COLUMNS)
+
+
+def _neighbours(strips: pa.Table) -> pa.Table:
+    """Spans of words in one part that another document has too, each with the least id of such a document."""
+    document, doc_id, start, size, twin = (
+        strips.column(c).combine_chunks().flatten().to_numpy().astype(np.int64) for c in COLUMNS)
+    final = size < 0
+    found = [(document[final], doc_id[final], start[final], start[final] - size[final], twin[final])]
+    document, doc_id, start, size = (c[~final] for c in (document, doc_id, start, size))
+    if len(size):
+        leaves = np.frombuffer(b"".join(strips.column("leaves").to_pylist()), np.uint64)
+        n = size - PASSAGE + 1
+        strip = np.repeat(np.arange(len(n)), n)
+        by_id = np.lexsort((document, doc_id))
+        owner = np.empty(len(n), np.int64)  # documents numbered by their ids
+        owner[by_id] = np.cumsum(np.append(True, document[by_id][1:] != document[by_id][:-1]))
+        order = np.lexsort((owner[strip], leaves))
+        leaves, owner, ids = leaves[order], owner[strip][order], doc_id[strip][order]
+        opens = np.append(True, leaves[1:] != leaves[:-1])
+        runs = opens | np.append(True, owner[1:] != owner[:-1])  # equal suffixes of one document
+        heads = np.flatnonzero(opens)
+        sizes = np.diff(np.append(heads, len(order)))
+        first, last = np.repeat(heads, sizes), np.repeat(heads + sizes - 1, sizes)
+        second = np.append(np.flatnonzero(runs), len(order) - 1)[np.cumsum(runs)[first]]
+        shared, twins = np.empty(len(order), bool), np.empty(len(order), np.int64)
+        shared[order] = owner[first] != owner[last]
+        twins[order] = ids[np.where(owner == owner[first], second, first)]
+        # Neighbouring shared suffixes of a strip are one longer passage.
+        edge = np.append(True, strip[1:] != strip[:-1])
+        begins = np.flatnonzero(shared & (edge | ~np.append(False, shared[:-1])))
+        stops = np.flatnonzero(shared & (np.append(edge[1:], True) | ~np.append(shared[1:], False)))
+        place, own = ranges(start, n), strip[begins]
+        least = np.minimum.reduceat(twins[shared], np.cumsum(shared)[begins] - 1) if len(begins) else twins[:0]
+        found.append((document[own], doc_id[own], place[begins], place[stops] + PASSAGE, least))
+    return pa.table({name: np.concatenate(columns) for name, columns in zip(
+        ("document", "doc_id", "start", "end", "twin"), zip(*found, strict=True), strict=True)})
 
 
 def shared_passages(documents: DataFrame) -> DataFrame:
@@ -150,21 +115,17 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     Words are compared without case and signs. Returns a row per passage:
     doc_id, start_word, end_word (exclusive), n_words and twin_id, the least id
     met among the documents that have part of it too. Overlapping passages
-    are one. Where many documents share the core of a passage, its edge may end
-    where the nearest ones differ, a few words before the last that any has. Documents that share nothing have no row; texts that are null or
+    are one. Documents that share nothing have no row; texts that are null or
     short share nothing. Rows that repeat an id and a text are one document;
     a null doc_id is reported as null.
     """
     rows = documents.select(F.xxhash64("doc_id", "text").alias("document"),
                             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    suffixes = rows.mapInArrow(_suffixes, ROWS).repartition("anchor")
-    # Both orders read the same shuffle: nothing but the sort may differ before Python.
-    by_follower, by_leader = (
-        suffixes.sortWithinPartitions("anchor", side, "document", "start").mapInArrow(
-            lambda batches, final_too=side == "after": _neighbours(batches, final_too), SPANS) for side in ("after", "before"))
+    parts = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    found = rows.mapInArrow(lambda batches: _strips(batches, parts), STRIPS).groupBy("part").applyInArrow(_neighbours, SPANS)
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = by_follower.union(by_leader).groupBy("document", "doc_id", "start", "end").agg(F.min("twin").alias("twin"))
+    spans = found.groupBy("document", "doc_id", "start", "end").agg(F.min("twin").alias("twin"))
     passage = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(in_order)
     merged = spans.withColumn("reached", reached).withColumn("passage", passage).groupBy("document", "doc_id", "passage").agg(
         F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("twin").alias("twin"))

@@ -31,7 +31,8 @@ STRIPS = "part bigint, document array<bigint>, doc_id array<bigint>, start array
 SPANS = "document bigint, start bigint, end bigint"
 
 
-def _pack(part: np.ndarray, columns: list[np.ndarray], leaves: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+def pack_strips(part: np.ndarray, columns: list[np.ndarray], leaves: np.ndarray, begin: np.ndarray, sizes: np.ndarray,
+                names: tuple[str, ...] = ("document", "doc_id", "start", "size")) -> pa.RecordBatch:
     """One row per group with the strips that go there: lists of ``columns``, and their leaves joined."""
     order = np.argsort(part, kind="stable")
     bounds = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(part))
@@ -40,7 +41,7 @@ def _pack(part: np.ndarray, columns: list[np.ndarray], leaves: np.ndarray, begin
     lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c[order])) for c in columns]
     binary = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(joined)])
     return pa.RecordBatch.from_arrays([pa.array(part[order][bounds[:-1]]), *lists, binary],
-                                      ["part", "document", "doc_id", "start", "size", "leaves"])
+                                      ["part", *names, "leaves"])
 
 
 def _strips(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def _strips(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Recor
             heads = np.flatnonzero(np.append(True, content[order][1:] != content[order][:-1]))
             repeated = np.empty(len(order), bool)
             repeated[order] = doc_id[order] > np.repeat(doc_id[order][heads], np.diff(np.append(heads, len(order))))
-            yield _pack((grams[prefix_end[new]] % np.uint64(groups)).astype(np.int64),
+            yield pack_strips((grams[prefix_end[new]] % np.uint64(groups)).astype(np.int64),
                         [document, doc_id, *(c.astype(np.int32) for c in (start - words.first[text], np.where(repeated, -size, size)))],
                         run_hashes(words.ids, suffix, suffix + REPEAT), new, np.where(repeated, 0, n_leaves))
 

@@ -40,14 +40,19 @@ def corpus():
 def test_passages_match_a_direct_search(spark):
     docs = corpus()
     found = shared_passages(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA).repartition(6)).collect()
-    spans = {(r.doc_id, i) for r in found for i in range(r.start_word, r.end_word)}
-    wanted = {(doc_id, i) for doc_id, start, end in expected(docs) for i in range(start, end)}
-    assert {d for d, _ in spans} == {d for d, _ in wanted}
-    # Nothing is reported that is not shared; of words at a passage's edge few are missed.
-    assert spans <= wanted and len(wanted - spans) < 0.001 * len(wanted)
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == expected(docs)
     assert all(r.n_words == r.end_word - r.start_word >= 50 and r.twin_id not in (None, r.doc_id) for r in found)
 
 
+def test_a_core_between_many_openings_and_closings(spark):
+    rng = random.Random(9)
+    some = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    openings, core, closings = [some(12) for _ in range(20)], some(30), [some(12) for _ in range(20)]
+    docs = [(i, " ".join(some(20) + rng.choice(openings) + core + rng.choice(closings) + some(20))) for i in range(1500)]
+    found = shared_passages(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA).repartition(6)).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in found) == expected(docs)
+
+
 def test_odd_ids(spark):
     text = " ".join(map(str, range(60)))
     rows = [(3, text), (3, text), (4, "repeated " * 70)]
