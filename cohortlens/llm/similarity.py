@@ -3,10 +3,12 @@
 Signatures are cut into bands; texts that agree on a band meet in a bucket.
 Each bucket first compares all its texts with one leader, the text that meets
 most others, since the original of many edited copies resembles all of them.
-That leaves one large class and few texts outside it. In a small bucket these
-are compared with all others. In a large one they are compared with a leader of
-those that agree on the next band too, another one in every round, until a
-round finds no link. So a group of copies costs its size, not its square.
+That leaves one large class and few texts outside it. These are compared with
+a leader of those that agree on the next band too, another one in every round,
+until a round finds no link. So a group of copies costs its size, not its square.
+At last every pair of a bucket that is still in two classes is looked at. Short
+bitmaps of the texts' runs of words give a least number of runs in which two
+texts differ; only pairs that can be similar by that have their texts compared.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from cohortlens.llm.words import PLAIN_WORDS, mix, run_hashes, shingles, split_w
 from cohortlens.sources.storage import cut_lineage
 
 
-#: Buckets of up to so many texts compare every text outside their largest class with all others.
-SMALL_BUCKET = 16
+#: 64-bit words of the bitmap that stands for a text's runs of words.
+BITMAP_WORDS = 16
 
 
 def band_hashes(signatures: np.ndarray, rows: int) -> np.ndarray:
@@ -74,6 +76,30 @@ def jaccard(left: pa.Array, right: pa.Array, size: int, repeats_count: bool = Fa
     return shared / np.maximum(total - shared, 1)
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch], size: int, repeats_count: bool) -> Iterator[pa.RecordBatch]:
+    """The number of runs of each text and a bitmap in which each run flips one bit.
+
+    Runs that two texts share flip the same bits, so their bitmaps differ in
+    no more bits than the texts do in runs.
+    """
+    bits = 64 * BITMAP_WORDS
+    for batch in batches:
+        for low, high in text_slices(batch.column("text")):
+            part = batch.slice(low, high - low)
+            hashes, counts = shingles(split_words(part.column("text"), PLAIN_WORDS), size)
+            row = np.repeat(np.arange(len(part)), counts)
+            if not repeats_count:
+                _, first = np.unique(hashes + mix(row.astype(np.uint64)), return_index=True)
+                hashes, row = hashes[first], row[first]
+            flipped, times = np.unique(row * bits + (hashes % np.uint64(bits)).astype(np.int64), return_counts=True)
+            bitmap = np.zeros(len(part) * bits, bool)
+            bitmap[flipped[times % 2 == 1]] = True
+            yield pa.RecordBatch.from_arrays(
+                [part.column("content"), pa.array(np.bincount(row, minlength=len(part)), pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * BITMAP_WORDS, pa.int32()), np.packbits(bitmap).view(np.int64))],
+                ["content", "runs", "bitmap"])
+
+
 def _judged(batches: Iterator[pa.RecordBatch], size: int, threshold: float, repeats_count: bool
               ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -108,29 +134,46 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = cut_lineage(spark, smaller.select("col.*").where("a <> b").distinct(), "links")
 
 
-def _next_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
-    """Pairs of texts of one bucket and different classes that are to be compared next."""
-    placed = shared.join(classes, shared["content"] == classes["node"], "left").select(
+def _placed(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    return shared.join(classes, shared["content"] == classes["node"], "left").select(
         "bucket", "narrow", "content", "meets", F.coalesce("component", "content").alias("component"))
 
-    def pairs(texts: DataFrame, others: DataFrame, place: str) -> DataFrame:
-        others = others.select(place, F.col("content").alias("other"), F.col("component").alias("other_component"))
-        return texts.join(others, place).where(F.col("component") != F.col("other_component")).select(
-            F.greatest("content", "other").alias("member"), F.least("content", "other").alias("leader"))
 
-    if attempt == 0:
-        leaders = placed.groupBy("bucket").agg(F.max(F.struct("meets", "content", "component")).alias("leader"))
-        return pairs(placed, leaders.select("bucket", "leader.*"), "bucket").distinct()
+def _outside(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts of buckets with several classes: those outside the bucket's largest class, and all."""
     sizes = placed.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("classes"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("classes"))
     mixed = placed.join(largest.where("classes > 1"), "bucket")
-    outside = mixed.where("component <> largest")
-    small, large = F.col("texts") <= SMALL_BUCKET, F.col("texts") > SMALL_BUCKET
+    return mixed.where("component <> largest"), mixed
+
+
+def _pairs(texts: DataFrame, others: DataFrame, place: str, alike: Column | None = None) -> DataFrame:
+    """Pairs of different classes that meet in a ``place``."""
+    others = others.select(place, *(F.col(c).alias(f"other_{c}") for c in others.columns if c != place))
+    apart = F.col("component") != F.col("other_component")
+    return texts.join(others, place).where(apart if alike is None else apart & alike).select(
+        F.greatest("content", "other_content").alias("member"), F.least("content", "other_content").alias("leader")).distinct()
+
+
+def _next_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+    """Pairs of texts and leaders of different classes that are to be compared next."""
+    placed = _placed(shared, classes)
+    if attempt == 0:
+        leaders = placed.groupBy("bucket").agg(F.max(F.struct("meets", "content", "component")).alias("leader"))
+        return _pairs(placed, leaders.select("bucket", "leader.content", "leader.component"), "bucket")
+    outside, mixed = _outside(placed)
     order = F.struct(F.xxhash64("content", "narrow", F.lit(attempt)), "content", "component")
-    leaders = mixed.where(large).groupBy("narrow").agg(F.min(order).alias("leader")).select("narrow", "leader.*")
-    return pairs(outside.where(small), mixed.where(small), "bucket").union(
-        pairs(outside.where(large), leaders, "narrow")).distinct()
+    leaders = mixed.groupBy("narrow").agg(F.min(order).alias("leader")).select("narrow", "leader.content", "leader.component")
+    return _pairs(outside, leaders, "narrow")
+
+
+def _last_pairs(shared: DataFrame, classes: DataFrame, bitmaps: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different classes in a bucket that can be as similar as ``threshold``."""
+    outside, mixed = (texts.select("bucket", "content", "component").join(bitmaps, "content")
+                      for texts in _outside(_placed(shared, classes)))
+    differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    most = (1 - threshold) / (1 + threshold) * (F.col("runs") + F.col("other_runs")) + 0.01
+    return _pairs(outside, mixed, "bucket", differ <= most)
 
 
 def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Callable[[pa.Array], np.ndarray],
@@ -164,8 +207,15 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
 
     links = compared = spark.createDataFrame([], "member bigint, leader bigint")
     classes = spark.createDataFrame([], "node bigint, component bigint")
+    last = False
     for attempt in count():
-        pairs = _next_pairs(shared, classes, attempt).join(compared, ["member", "leader"], "left_anti")
+        if last:
+            bitmaps = cut_lineage(spark, bodies.mapInArrow(
+                lambda batches: _bitmaps(batches, shingle, repeats_count), "content bigint, runs bigint, bitmap array<bigint>"), "bitmaps")
+            pairs = _last_pairs(shared, classes, bitmaps, threshold)
+        else:
+            pairs = _next_pairs(shared, classes, attempt)
+        pairs = pairs.join(compared, ["member", "leader"], "left_anti")
         with_texts = (pairs.join(bodies.withColumnRenamed("content", "member"), "member")
                       .join(bodies.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
         judged = cut_lineage(spark, with_texts.select("member", "leader", "text", "leader_text").mapInArrow(
@@ -173,11 +223,13 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
             "member bigint, leader bigint, similar boolean"), "judged")
         compared = compared.union(judged.drop("similar"))
         found = judged.where("similar").drop("similar")
-        if not found.isEmpty():
+        linked = not found.isEmpty()
+        if linked:
             links = links.union(found)
             classes = connected_components(spark, links.toDF("a", "b"))
-        elif attempt:
+        if last:
             break
+        last = attempt > 0 and not linked
 
     classed = sketches.join(classes, sketches["content"] == classes["node"], "left").select(
         "doc_id", "text_key", F.coalesce("component", "content").alias("component"))

@@ -96,6 +96,16 @@ def test_classes_match_all_pairs(spark, operator):
     assert sorted(((r.doc_id, r.class_id) for r in found), key=repr) == direct_classes(docs)
 
 
+def test_pages_put_together_from_the_same_paragraphs(spark):
+    rng = random.Random(4)
+    common, choices = sentence(rng, 46 * 8), [[sentence(rng, 8) for _ in range(6)] for _ in range(14)]
+    docs = [(i, " ".join(common + [w for paragraphs in choices for w in rng.choice(paragraphs)])) for i in range(600)]
+    found = near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    wanted = direct_classes(docs)
+    assert len({c for _, c in wanted}) < 600
+    assert sorted(((r.doc_id, r.class_id) for r in found), key=repr) == wanted
+
+
 def test_one_of_each_class_stays(spark):
     docs = corpus()
     before = spark.createDataFrame([(*d, "clash", 1) for d in docs], "doc_id long, text string, count string, content int")
