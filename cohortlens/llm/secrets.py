@@ -2,8 +2,9 @@
 
 A pattern alone cannot tell a leaked key from the sample key of a tutorial.
 How a value is spread can: a sample key turns up at many unrelated owners,
-a real one stays with its owner. Every candidate value is therefore counted
-over the whole corpus by distinct repositories and owners.
+a real one stays with its owner, however often that owner repeats it. Every
+candidate value is therefore counted over the whole corpus by distinct owners,
+and by distinct repositories where the texts have any.
 """
 
 from __future__ import annotations
@@ -60,19 +61,19 @@ def candidate_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_matches(text, rank, *kind) for rank, kind in enumerate(kinds))))
 
 
-def find_secrets(spark: SparkSession, documents: DataFrame, repository: str = "doc_id", owner: str = "source",
+def find_secrets(spark: SparkSession, documents: DataFrame, repository: str | None = None, owner: str = "source",
                  most_owners: int = 2, most_repositories: int = 20) -> DataFrame:
     """The candidates of each row of ``documents`` with the verdict on each.
 
     Returns doc_id, text_key and ``secrets``: spans with ``live``, true if the
-    value is seen at no more than ``most_owners`` owners and
-    ``most_repositories`` repositories. A null owner or repository counts as
-    none, so a value without any is live. Rows that repeat an id and a text
+    value is seen at no more than ``most_owners`` owners and, if a column
+    ``repository`` is named, no more than ``most_repositories`` of its values.
+    A null owner or repository counts as none, so a value without any is live. Rows that repeat an id and a text
     are returned once; a null doc_id is an id like any other. Values are
     carried as hashes only, so no secret is written to storage.
     """
     found = cut_lineage(spark, documents.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.col(repository).alias("repository"),
+        "doc_id", F.xxhash64("text").alias("text_key"), (F.col(repository) if repository else F.lit(None).cast("string")).alias("repository"),
         F.col(owner).alias("owner"), candidate_spans(F.col("text")).alias("spans")), "secret-candidates")
     each = found.where(F.size("spans") > 0).select("doc_id", "text_key", "repository", "owner",
                                                    F.explode("spans").alias("span"))

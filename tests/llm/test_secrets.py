@@ -52,6 +52,15 @@ def test_spread_tells_examples_from_live_keys(spark):
     assert live[1, "hex"] and live[2, "assign"] and live[9, "key"]
 
 
+def test_a_key_all_over_one_owner_is_live(spark):
+    rows = [(i, f"page {i}, footer {KEY}", "a", 1, "one" if i < 30 else "two") for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert all(s.live for r in find_secrets(spark, docs).collect() for s in r.secrets)
+    assert redact_secrets(spark, docs).where(F.col("text").contains(KEY)).count() == 0
+    assert all(s.live for r in find_secrets(spark, docs, repository="leaks").collect() for s in r.secrets)
+    assert not any(s.live for r in find_secrets(spark, docs, repository="text").collect() for s in r.secrets)
+
+
 def test_redaction_keeps_rows_and_examples(spark):
     before = documents(spark)
     after = redact_secrets(spark, before)
