@@ -2,13 +2,14 @@
 
 A text is the average of the embeddings of its hashed byte runs; a linear
 layer turns that into a score per language. Both are trained by stochastic
-gradient descent on a bounded sample of labelled texts. Afterwards each
+gradient descent on a bounded sample of labelled texts, in one task. Afterwards each
 bucket's embedding and the layer collapse into one score per language, so
 that judging a text is a table lookup per byte.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,17 @@ from cohortlens.llm.words import mix, text_slices
 BUCKETS, DIMENSION = 1 << 15, 8
 #: Lengths in bytes of the subwords; white space, digits and signs count as one kind of gap.
 SUBWORDS = (2, 3, 4)
-#: Labelled texts that are collected for training, for each language. The model needs no more,
-#: and the sample does not grow with the corpus.
-SAMPLE_PER_LANGUAGE = 1000
+#: The model learns from about this many labelled texts of each language, of about this many bytes
+#: together, and from none longer than that. It needs no more, and the sample does not grow with the corpus.
+SAMPLE_PER_LANGUAGE, SAMPLE_BYTES, LONGEST_SAMPLE = 1000, 16 << 20, 1 << 17
+#: Languages that are learned: those with the most labelled texts.
+MOST_LANGUAGES = 200
 EPOCHS, BATCH, RATE = 6, 32, 20.0
 #: Texts of the sample that are kept out of training to calibrate scores and rejection.
 CALIBRATION_SHARE = 5
-#: Of texts in a known language, the share that rejection may cost at most.
-REJECTED_SHARE = 0.001
+#: A text is rejected if its lead is less than this part of what all known texts but this share get.
+#: The calibrating texts are few and hold none of the oddest, so their lowest leads alone would be too high a bar.
+LEAST_LEAD, ODD_SHARE = 1 / 3, 0.002
 UNKNOWN = "und"
 
 #: Bytes as subwords see them: small letters, all bytes beyond ASCII, and a blank for the rest.
@@ -52,7 +56,8 @@ def _subwords(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     offsets = offsets - offsets[0]
     code, found = data.copy(), []
     for size in range(2, SUBWORDS[-1] + 1):
-        code[:len(code) - size + 1] = code[:len(code) - size + 1] * np.uint32(256) + data[size - 1:]
+        whole = max(len(code) - size + 1, 0)
+        code[:whole] = code[:whole] * np.uint32(256) + data[size - 1:]
         if size in SUBWORDS:
             buckets = ((code * np.uint32(0x9E3779B1) + np.uint32(size)) >> np.uint32(17)).astype(np.int32)
             for back in range(1, size):
@@ -69,7 +74,7 @@ class LanguageModel:
     bias: np.ndarray
     #: Scores are divided by this before the softmax, so that they are honest chances.
     temperature: float
-    #: A best score below this is a rejection.
+    #: A text is rejected if its best language leads the next one by less than this.
     least: float
 
     def logits(self, texts: pa.Array) -> np.ndarray:
@@ -82,8 +87,20 @@ class LanguageModel:
             sums[filled, i] = sum(np.add.reduceat(scores[buckets], offsets[:-1][filled]) for buckets in found)
         return sums / np.maximum(counts, 1)[:, None] + self.bias
 
-    def chances(self, texts: pa.Array) -> np.ndarray:
-        return _softmax(self.logits(texts) / self.temperature)
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the best language's index, its chance, and whether it is rejected."""
+        logits = self.logits(texts)
+        return logits.argmax(axis=1), _softmax(logits / self.temperature).max(axis=1), _lead(logits) < self.least
+
+
+def _lead(logits: np.ndarray) -> np.ndarray:
+    """By how much the best language beats the next one; without another one, by any amount.
+
+    A softmax is sure of itself even about a language it has never seen. The
+    lead is not: texts in other languages fit two or more about equally well.
+    """
+    ranked = np.sort(logits, axis=1)
+    return ranked[:, -1] - ranked[:, -2] if logits.shape[1] > 1 else np.full(len(logits), np.inf)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -132,31 +149,34 @@ def train_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
     rows = np.arange(len(held))
     loss = {t: -np.log(_softmax(logits / t)[rows, truth] + 1e-12).mean() for t in 2.0 ** np.arange(-5, 5, 0.5)}
     temperature = min(loss, key=loss.get)
-    best = _softmax(logits / temperature).max(axis=1)
-    # Below the lowest scores that known languages get; never above an even chance against all others together.
-    least = min(float(np.quantile(best, REJECTED_SHARE)) * 0.9, 0.5)
+    least = float(np.quantile(_lead(logits), ODD_SHARE)) * LEAST_LEAD
     return LanguageModel(languages, model.table, bias, temperature, least)
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Train on at most about ``per_language`` rows of each lang of ``labelled`` (doc_id, text, lang).
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = sorted(row for batch in batches for row in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()))
+    if sample:
+        model = train_language_model([text for text, _ in sample], [lang for _, lang in sample])
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(vars(model))]})
 
-    Rows are drawn by a hash of their id, so that a rerun draws the same.
-    Null texts and labels are passed over; without any row there is no model.
+
+def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
+    """Train on a sample of ``labelled`` (doc_id, text, lang), whose bounds are the constants above.
+
+    Rows are drawn by a hash of their id and text, so that a rerun draws the
+    same. Null texts and labels are passed over; without any row there is no model.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().collect()
+    size = F.octet_length("text")
+    labelled = labelled.where(F.col("lang").isNotNull() & (size <= LONGEST_SAMPLE))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.sum(size).alias("bytes")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     wanted = F.lit(False)
-    for lang, n in sizes:
-        wanted |= (F.col("lang") == lang) & (draw < per_language / n)
-    sample = labelled.where(wanted).select("lang", "text").limit(2 * per_language * len(sizes)).collect()
-    if not sample:
-        return None
-    sample.sort()
-    return train_language_model([r.text for r in sample], [r.lang for r in sample])
+    for lang, n, total in sizes:
+        wanted |= (F.col("lang") == lang) & (draw < min(SAMPLE_PER_LANGUAGE / n, SAMPLE_BYTES / len(sizes) / max(total, 1)))
+    trained = labelled.where(wanted).select("lang", "text").repartition(1).mapInArrow(_train, "model binary").first()
+    return LanguageModel(**pickle.loads(trained.model)) if trained else None
 
 
 def has_letter(text: Column) -> Column:
@@ -168,18 +188,15 @@ def _judge(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) -> It
     for batch in batches:
         for low, high in text_slices(batch.column("text")):
             rows = batch.slice(low, high - low)
-            lettered = rows.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
             if model is None:
-                best, score, lettered = np.zeros(len(rows), int), np.zeros(len(rows)), np.zeros(len(rows), bool)
-                names = np.array([UNKNOWN])
+                best, score, unknown, names = np.zeros(len(rows), int), np.zeros(len(rows)), np.ones(len(rows), bool), np.array([UNKNOWN])
             else:
-                chances, names = model.chances(rows.column("text")), np.array(model.languages)
-                best, score = chances.argmax(axis=1), np.where(lettered, chances.max(axis=1), 0.0)
-            rejected = ~lettered | (score < (model.least if model else 0))
+                (best, score, unknown), names = model.judge(rows.column("text")), np.array(model.languages)
+            lettered = rows.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & (model is not None)
             out = {name: rows.column(name) for name in rows.schema.names if name not in ("text", "lettered")}
             yield pa.RecordBatch.from_pydict(out | {
                 "lang_pred": pa.array(np.where(lettered, names[best], UNKNOWN).tolist(), pa.string()),
-                "score": score, "rejected": rejected})
+                "score": np.where(lettered, score, 0.0), "rejected": unknown | ~lettered})
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -187,8 +204,8 @@ def identify_language(documents: DataFrame, model: LanguageModel | None) -> Data
 
     Returns doc_id, text_key, lang_pred, score and rejected. Texts that are
     null or hold no letter are ``und`` with score 0 and rejected. Other texts
-    get their best language; they are rejected if its score is lower than
-    texts in known languages get. Without a model everything is ``und``.
+    get their best language; they are rejected if it leads the next one by less
+    than it does in texts of known languages. Without a model everything is ``und``.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), has_letter(F.col("text")).alias("lettered"), "text").mapInArrow(

@@ -111,8 +111,10 @@ def _links(pack: pa.Table) -> pa.Table:
 def linked_fingerprints(prints: DataFrame, count: int) -> DataFrame:
     """Links (a, b) that join all of ``count`` distinct fingerprints within three bits of each other."""
     packs = max(1, -(-count * (BITS + 1 + len(FLIPS)) // (2 * VARIANTS_PER_PACK)))
-    return (prints.select("fingerprint").mapInArrow(lambda batches: _variants(batches, packs), "pack int, variants binary, flips binary")
-            .groupBy("pack").applyInArrow(_links, "a bigint, b bigint"))
+    # Variants are some 500 times as large as their fingerprints, so both sides get a task for each pack.
+    made = prints.select("fingerprint").repartition(packs).mapInArrow(
+        lambda batches: _variants(batches, packs), "pack int, variants binary, flips binary")
+    return made.repartition(packs, "pack").groupBy("pack").applyInArrow(_links, "a bigint, b bigint")
 
 
 def similar_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:

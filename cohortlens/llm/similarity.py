@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import PLAIN_WORDS, mix, run_hashes, shingles, split_words, text_slices
-from cohortlens.sources.storage import cut_lineage
+from cohortlens.sources.storage import cut_lineage, run_folder
 
 
 #: 64-bit words of the bitmap that stands for a text's runs of words.
@@ -205,7 +205,9 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
     is_owner = documents["doc_id"].eqNullSafe(F.col("owner_id")) & (F.xxhash64(documents["text"]) == F.col("owner_key"))
     bodies = cut_lineage(spark, documents.join(owner, is_owner).select("content", "text").dropDuplicates(["content"]), "texts")
 
-    links = compared = spark.createDataFrame([], "member bigint, leader bigint")
+    # Each round adds its file to the folder, so that plans stay as small as in the first.
+    folder, seen = run_folder(spark, "judged"), "member bigint, leader bigint, similar boolean"
+    spark.createDataFrame([], seen).write.parquet(folder)
     classes = spark.createDataFrame([], "node bigint, component bigint")
     last = False
     for attempt in count():
@@ -215,18 +217,16 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, signatures: Cal
             pairs = _last_pairs(shared, classes, bitmaps, threshold)
         else:
             pairs = _next_pairs(shared, classes, attempt)
-        pairs = pairs.join(compared, ["member", "leader"], "left_anti")
+        pairs = pairs.join(spark.read.schema(seen).parquet(folder), ["member", "leader"], "left_anti")
         with_texts = (pairs.join(bodies.withColumnRenamed("content", "member"), "member")
                       .join(bodies.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
         judged = cut_lineage(spark, with_texts.select("member", "leader", "text", "leader_text").mapInArrow(
-            lambda batches: _judged(batches, shingle, threshold, repeats_count),
-            "member bigint, leader bigint, similar boolean"), "judged")
-        compared = compared.union(judged.drop("similar"))
-        found = judged.where("similar").drop("similar")
-        linked = not found.isEmpty()
+            lambda batches: _judged(batches, shingle, threshold, repeats_count), seen), "judged")
+        linked = not judged.where("similar").isEmpty()
+        judged.write.mode("append").parquet(folder)
         if linked:
-            links = links.union(found)
-            classes = connected_components(spark, links.toDF("a", "b"))
+            links = spark.read.schema(seen).parquet(folder).where("similar")
+            classes = connected_components(spark, links.select(F.col("member").alias("a"), F.col("leader").alias("b")))
         if last:
             break
         last = attempt > 0 and not linked

@@ -3,6 +3,7 @@
 import os
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import read_corpus
@@ -41,6 +42,26 @@ def test_odd_rows(spark):
     assert rows[None].lang_pred == "en" and rows[103].lang_pred == "de" and 0 < rows[103].score <= 1
 
 
+def test_texts_of_a_few_bytes(spark):
+    texts = [("abcde"[:n] if n % 2 else "é€"[:n]) for n in range(6)] + ["A."]
+    tiny = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], SCHEMA)
+    model = fit_language_model(small(spark))
+    for t in texts:  # alone, so that no longer text shares its slice
+        assert model.logits(pa.array([t])).shape == (1, 2)
+    for learned in (model, fit_language_model(tiny), fit_language_model(small(spark).union(tiny))):
+        found = {r.doc_id: r.lang_pred for r in identify_language(tiny, learned).collect()}
+        assert found[0] == "und" and all(lang != "und" for i, lang in found.items() if i)
+
+
+def test_languages_that_nobody_labelled_are_rejected(spark, data_root):
+    documents = read_corpus(spark, os.path.join(data_root, "sf0.01"), "documents")
+    texts = ["De kat zat op de mat en ging daarna met de hond naar huis omdat het buiten veel te koud was geworden.",
+             "Il gatto dormiva sul tappeto mentre la pioggia cadeva forte e nessuno voleva uscire di casa quella sera.",
+             "Kissa istui matolla ja koira nukkui sen vieressä, koska ulkona satoi eikä kukaan halunnut lähteä."]
+    others = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert identify_language(others, fit_language_model(documents)).where("not rejected").count() == 0
+
+
 def test_only_unknown_languages_go(spark):
     documents = small(spark)
     kept = with_known_language(spark, documents)
