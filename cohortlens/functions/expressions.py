@@ -44,12 +44,18 @@ def contains_any(c: ColumnOrName, alternatives: str) -> Column:
     return _col(c).rlike(f"(?i)({alternatives})")
 
 
+def wall_clock(at: date | datetime) -> Column:
+    """A zone-less time as a literal. (``lit`` of a datetime is an instant, which
+    moves against zone-less columns with the session's time zone.)"""
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
 def after(c: ColumnOrName, start: datetime, end_date: date | None = None) -> Column:
     """Strictly after ``start``; on or before ``end_date`` when one is given.
 
     Both bounds are literals, so they are pushed down to the Parquet scan.
     """
-    cond = _col(c) > F.lit(start)
+    cond = _col(c) > wall_clock(start)
     if end_date is not None:
         cond = cond & (F.to_date(_col(c)) <= F.lit(end_date))
     return cond
@@ -77,6 +83,14 @@ def hour_start(c: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def micros(c: ColumnOrName) -> Column:
+    """Microseconds of a zone-less time since 1970, the same in every session time zone."""
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    return (days * 86400 + seconds) * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def half_of_month(c: ColumnOrName) -> Column:
     """'FirstHalf' for days 1 to 15, else 'SecondHalf'."""
     return F.when(F.dayofmonth(_col(c)) <= 15, F.lit("FirstHalf")).otherwise(F.lit("SecondHalf"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import MonitorConfig, as_datetime
+from cohortlens.functions.expressions import wall_clock
 from cohortlens.operators.thresholds import BUCKET, bucket_points, calibration_sample
 
 MAD_TO_SIGMA = 1.4826
@@ -40,7 +41,7 @@ def score_hours(hourly: DataFrame, model: DataFrame, cfg: MonitorConfig = Monito
                 cutoff: float = 3.5) -> DataFrame:
     """Monitored hours with their expected total, score and flag. A bucket
     whose history never varied has no score and flags every other total."""
-    monitored = hourly.where(F.col("hour_start") >= F.lit(as_datetime(cfg.as_of)))
+    monitored = hourly.where(F.col("hour_start") >= wall_clock(as_datetime(cfg.as_of)))
     total = F.col("total").cast("double")
     off = total - F.col("expected")
     score = F.when(F.col("spread") > 0, off / F.col("spread"))

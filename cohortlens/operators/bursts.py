@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.expressions import micros
+
 HOUR = 3_600_000_000
 
 
@@ -15,7 +17,7 @@ def burst_peaks(counted: DataFrame) -> DataFrame:
     judged by itself with the hour before it as context. A user with a tenth
     of all transactions is spread over all hours, not put into one window.
     """
-    at = F.unix_micros(F.col("ts").cast("timestamp"))
+    at = micros("ts")
     moments = (counted.where(F.col("user_id").isNotNull()).groupBy("user_id", "Metric", "ts")
                .agg(F.sum("value").alias("value"), F.count("*").alias("n")).withColumn("at", at)
                .withColumn("own_hour", F.floor(at / HOUR)))

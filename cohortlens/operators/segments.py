@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import CohortConfig
-from cohortlens.functions.expressions import after, folded, folded_in
+from cohortlens.functions.expressions import after, folded, folded_in, micros
 
 
 def saved_segment_ids(saved: DataFrame) -> DataFrame:
@@ -97,9 +97,9 @@ def adoption_steps(orders: DataFrame, cfg: CohortConfig = CohortConfig()) -> Dat
              .agg(F.min("order_creation_date").alias("taken_up")))
     order = Window.partitionBy("user_id").orderBy("taken_up", F.col("to_group").asc_nulls_first())
     before = F.lag(F.struct("to_group", "taken_up")).over(order)
-    micros = F.unix_micros(F.col("taken_up").cast("timestamp")) - F.unix_micros(F.col("before.taken_up").cast("timestamp"))
+    taken_for = micros("taken_up") - micros("before.taken_up")
     return (taken.withColumn("before", before).where(F.col("before").isNotNull())
-            .select(F.col("before.to_group").alias("from_group"), "to_group", micros.alias("micros"))
+            .select(F.col("before.to_group").alias("from_group"), "to_group", taken_for.alias("micros"))
             .groupBy("from_group", "to_group")
             .agg(F.count("*").alias("users"), (F.avg("micros") / 86_400_000_000).alias("avg_days")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import MonitorConfig, add_months, as_datetime, as_level
-from cohortlens.functions.expressions import as_double, half_of_month, hour_start, month_start
+from cohortlens.functions.expressions import as_double, half_of_month, hour_start, month_start, wall_clock
 from cohortlens.sources.storage import cut_lineage
 
 BUCKET = ("HalfOfMonth", "Hour", "Metric")
@@ -60,7 +60,7 @@ def hourly_totals(counted: DataFrame) -> DataFrame:
 
 def calibration_window(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
     """Rows with ts in [as_of - months, as_of); literal bounds reach the scan."""
-    return txns.where((F.col("ts") >= F.lit(cfg.calibration_start)) & (F.col("ts") < F.lit(as_datetime(cfg.as_of))))
+    return txns.where((F.col("ts") >= wall_clock(cfg.calibration_start)) & (F.col("ts") < wall_clock(as_datetime(cfg.as_of))))
 
 
 def since_calibration(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
@@ -68,7 +68,7 @@ def since_calibration(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) ->
     the hours monitored after them need. The literal bound reaches the
     Parquet scan, so older history is skipped by row-group statistics and
     never shuffled by the deduplication."""
-    return txns.where(F.col("ts") >= F.lit(cfg.calibration_start))
+    return txns.where(F.col("ts") >= wall_clock(cfg.calibration_start))
 
 
 def calibration_hourly(txns: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
@@ -109,8 +109,8 @@ def thresholds_from_points(points: DataFrame, level, keys: Sequence[str] = ()) -
 
 
 def calibration_sample(hourly: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
-    return hourly.where((F.col("hour_start") >= F.lit(cfg.calibration_start))
-                        & (F.col("hour_start") < F.lit(as_datetime(cfg.as_of))))
+    return hourly.where((F.col("hour_start") >= wall_clock(cfg.calibration_start))
+                        & (F.col("hour_start") < wall_clock(as_datetime(cfg.as_of))))
 
 
 def thresholds(hourly: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
@@ -224,7 +224,7 @@ def first_breaches(counted: DataFrame, limits: DataFrame, join_keys: Sequence[st
     """
     rows = with_hour(counted).withColumn("as_of", month_start("hour_start"))
     if since is not None:
-        rows = rows.where(F.col("ts") >= F.lit(since))
+        rows = rows.where(F.col("ts") >= wall_clock(since))
     headroom = (rows.groupBy("hour_start", "Metric", "HalfOfMonth", "Hour", "as_of")
                 .agg(F.sum(F.greatest(F.col("value"), F.lit(0))).alias("_positive")))
     candidates = (headroom.join(limits, list(join_keys))
@@ -244,7 +244,7 @@ def first_breaches(counted: DataFrame, limits: DataFrame, join_keys: Sequence[st
 
 def hourly_overages(hourly: DataFrame, limits: DataFrame, cfg: MonitorConfig = MonitorConfig()) -> DataFrame:
     """Monitored hours whose whole total is strictly above the threshold."""
-    monitored = hourly.where(F.col("hour_start") >= F.lit(as_datetime(cfg.as_of)))
+    monitored = hourly.where(F.col("hour_start") >= wall_clock(as_datetime(cfg.as_of)))
     return (monitored.join(limits, list(BUCKET))
             .where(F.col("total") > F.col("Threshold"))
             .select("hour_start", "Metric", "total", "Threshold",

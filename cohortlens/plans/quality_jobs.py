@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import MonitorConfig
+from cohortlens.functions.expressions import wall_clock
 from cohortlens.operators import quality as Q
 from cohortlens.operators.thresholds import counted_txns
 from cohortlens.sources.jdbc import key_ranges
+from cohortlens.sources.landing import LandedTable, in_key_order
 from cohortlens.sources.schemas import APP_USERS, ORDER_LOG, PAYMENT_ROWS
 from cohortlens.sources.storage import run_folder
 from cohortlens.sources.tables import Tables
@@ -59,7 +62,7 @@ def feed_payment_reconciliation(spark: SparkSession, tables_dir: str, start: dat
     created = F.col("order_creation_date")
     return Q.feed_payment_differences(
         counted_txns(t.unit_txns, ("txn_id", "metric", "value", "order_id")),
-        t.order_log.where((created >= F.lit(start)) & (created < F.lit(end))), t.payment_rows)
+        t.order_log.where((created >= wall_clock(start)) & (created < wall_clock(end))), t.payment_rows)
 
 
 def text_key_ranges(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
@@ -75,13 +78,14 @@ LANDED = {"app_users": ("users", APP_USERS), "order_log": ("orders", ORDER_LOG),
 
 
 def land_tables(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Land source tables as Parquet with their declared schemas and report
-    rows and rows holding a NULL, counted on the landed copies."""
+    """Land source tables as Parquet in ranges of their key, with their
+    declared schemas, and report rows and rows holding a NULL, counted on the
+    landed copies."""
     counts = []
     for name, df in sources.items():
         schema = LANDED[name][1]
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        in_key_order(typed, schema.names[0]).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         landed = spark.read.schema(schema).parquet(f"{out_dir}/{name}")
         counts.append(landed.agg(F.count(F.lit(1)).alias("row_count"),
                                  F.count(F.when(Q.rows_with_null(landed), True)).alias("rows_with_null"))
@@ -100,6 +104,19 @@ def db_extract_landing(spark: SparkSession, tables_dir: str, out_dir: str | None
     return land_tables(spark, sources, out_dir or run_folder(spark, "landing"))
 
 
+def land_changes(spark: SparkSession, extracts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Bring the landed copies of users, orders and payments below ``out_dir``
+    up to date with new full extracts. Returns table_name, row_key and change
+    of each row that was new, changed or deleted."""
+    parts = []
+    for name, extract in extracts.items():
+        schema = LANDED[name][1]
+        key = schema.names[0]
+        changes = LandedTable(f"{out_dir}/{name}", schema, key).land(extract)
+        parts.append(changes.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), "change"))
+    return reduce(DataFrame.union, parts)
+
+
 # --- DuckDB reference SQL --------------------------------------------------
 
 ORDER_INTAKE_VALIDATION_SQL = """

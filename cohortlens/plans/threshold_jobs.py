@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import MonitorConfig, as_datetime
-from cohortlens.functions.expressions import as_double
+from cohortlens.functions.expressions import as_double, wall_clock
 from cohortlens.operators import thresholds as TH
 from cohortlens.operators.baseline import baseline_model, score_hours
 from cohortlens.operators.bursts import burst_peaks
@@ -166,7 +166,7 @@ def alert_log_merge(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = D
     t = Tables(spark, tables_dir)
     log = alert_log or run_folder(spark, "alert_log")
     breaches = cut_lineage(spark, _first_breach_frame(t, cfg), "breaches")
-    merge_alerts(spark, breaches.where(F.col("hour_start") < F.lit(split)), log, note="existing")
+    merge_alerts(spark, breaches.where(F.col("hour_start") < wall_clock(split)), log, note="existing")
     merge_alerts(spark, breaches, log, note="new")
     merge_alerts(spark, breaches, log, note="new")
     return read_alert_log(spark, log)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.expressions import half_of_month
+from cohortlens.functions.expressions import half_of_month, wall_clock
 from cohortlens.sources.storage import ensure_table
 from cohortlens.streaming.feed import event_time, run_to_end
 
@@ -84,7 +84,7 @@ def alert_batch(spark: SparkSession, updates: DataFrame, limits: DataFrame, log_
     """Append the breaching hours of one batch of updated totals that the
     log does not hold yet. ``limits`` (HalfOfMonth, Hour, Metric, Threshold)
     has at most 48 rows per metric, so it is broadcast."""
-    breaching = (updates.where(F.col("hour_start") >= F.lit(since))
+    breaching = (updates.where(F.col("hour_start") >= wall_clock(since))
                  .withColumn("HalfOfMonth", half_of_month("hour_start"))
                  .withColumn("Hour", F.hour("hour_start"))
                  .join(F.broadcast(limits), ["HalfOfMonth", "Hour", "Metric"])
