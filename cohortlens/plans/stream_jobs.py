@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import MonitorConfig, as_datetime
 from cohortlens.operators import thresholds as TH
-from cohortlens.sources.storage import run_folder
+from cohortlens.sources.storage import cut_lineage, run_folder
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.threshold_files import read_thresholds_csv, write_thresholds_csv
 from cohortlens.streaming import ingest as I
 from cohortlens.streaming import monitor as M
 from cohortlens.streaming.feed import read_feed, run_to_end
+from cohortlens.streaming.incidents import read_incidents, start_incidents
 
 DEFAULT = MonitorConfig()
 
@@ -48,6 +49,18 @@ def stream_alerts(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEF
     return M.read_alerts(spark, f"{work}/alerts")
 
 
+def live_incidents(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
+                   work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the feed's overages as incidents that open, grow and close."""
+    t = Tables(spark, tables_dir)
+    work = work_dir or run_folder(spark, "live_incidents")
+    limits = cut_lineage(spark, TH.thresholds(TH.calibration_hourly(t.unit_txns, cfg), cfg), "limits")
+    feed = read_feed(spark, t.feed_pattern(), max_files_per_trigger)
+    run_to_end(M.start_hourly_totals(spark, feed, f"{work}/updates", f"{work}/totals_checkpoint", cfg.lateness))
+    run_to_end(start_incidents(spark, f"{work}/updates", limits, f"{work}/incidents", f"{work}/checkpoint", as_datetime(cfg.as_of), cfg.lateness))
+    return read_incidents(spark, f"{work}/incidents").drop("state")
+
+
 # --- DuckDB reference SQL --------------------------------------------------
 
 TXN_STREAM_INGEST_SQL = """
