@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.config import CohortConfig
+from cohortlens.config import CohortConfig, add_months
 from cohortlens.functions.expressions import as_double, month_label, month_start
 from cohortlens.operators import cohorts as C
 from cohortlens.operators.buyers import next_month_scores
+from cohortlens.operators.lift import balance, matched_users, mean_lift
 from cohortlens.operators.projection import project_spend
 from cohortlens.operators.refresh import changed_cells, merge_batch, saved_activity
+from cohortlens.operators.thresholds import counted_txns
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, SIGNUP_ANCHORS, with_ctes,
 )
@@ -257,6 +259,46 @@ def next_month_buyers(spark: SparkSession, tables_dir: str, cfg: CohortConfig =
     return next_month_scores(months, users, target)
 
 
+HISTORY = ("counted_rows", "txn_count", "amount")
+
+
+def campaign_lift(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT, month: date = date(2019, 1, 1),
+                  report_path: str | None = None) -> DataFrame:
+    """What each participant in a campaign of ``month`` spent in the month after it, beside a comparable user.
+
+    The mean lift with its margin of error, and how far the two groups differed
+    before the campaign month, are written below ``report_path`` as ``mean_lift``
+    and ``balance``.
+    """
+    t, path = Tables(spark, tables_dir), report_path or run_folder(spark, "campaign_lift")
+    start, end = F.lit(month), F.lit(add_months(month, 1))
+    users = C.signup_anchors(C.eligible_users(t.app_users, cfg.merchant)).where(F.col("sign_up_date") < start).select("user_id")
+    feed = counted_txns(t.unit_txns.where(F.col("ts") < end), ("txn_id", "ts", "metric", "value", "user_id"))
+    during = feed.where(F.col("ts") >= start).join(t.txn_campaigns, "txn_id", "left_semi")
+    rows = feed.where(F.col("ts") < start).groupBy("user_id").agg(F.count("*").alias("counted_rows"))
+    activity = C.activity_orders(t.order_log, cfg)
+    known = t.payment_rows.where(F.coalesce(F.col("paid_at") < start, F.lit(True)))
+    before = C.user_month_spend(activity.where(F.col("order_creation_date") < start), known).groupBy("user_id").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount"))
+    took_part = during.select("user_id").distinct().withColumn("took_part", F.lit(True))
+    described = (users.join(rows, "user_id", "left").join(before, "user_id", "left").join(took_part, "user_id", "left")
+                 .fillna(0, ["counted_rows", "txn_count"]).withColumns({"amount": F.coalesce("amount", F.lit(0)),
+                                                                       "took_part": F.coalesce("took_part", F.lit(False))}))
+    described = cut_lineage(spark, described, "histories")
+    pairs = cut_lineage(spark, matched_users(spark, described, HISTORY), "pairs")
+
+    later = activity.where((F.col("order_creation_date") >= end) & (F.col("order_creation_date") < F.lit(add_months(month, 2))))
+    spend = cut_lineage(spark, C.user_month_spend(later, t.payment_rows).select("user_id", as_double("amount").alias("spend")), "spend")
+    theirs = spend.select(F.col("user_id").alias("matched_user_id"), F.col("spend").alias("theirs"))
+    lifts = (described.where("took_part").select("user_id").join(spend, "user_id", "left").join(pairs, "user_id", "left")
+             .join(theirs, "matched_user_id", "left").withColumn("spend", F.coalesce("spend", F.lit(0.0)))
+             .withColumn("matched_spend", F.when(F.col("matched_user_id").isNotNull(), F.coalesce("theirs", F.lit(0.0)))))
+    lifts = cut_lineage(spark, lifts.select("user_id", "spend", "matched_user_id", "matched_spend", (F.col("spend") - F.col("matched_spend")).alias("lift")), "lifts")
+    balance(described, pairs, HISTORY).coalesce(1).write.parquet(f"{path}/balance")
+    mean_lift(lifts).write.parquet(f"{path}/mean_lift")
+    return lifts
+
+
 def ltv_projection(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
     """Observed and projected monthly spend per first-order cohort."""
     t = Tables(spark, tables_dir)
