@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -66,4 +67,5 @@ class MonitorConfig:
 
     @property
     def calibration_start(self) -> datetime:
-        return as_datetime(add_months(self.as_of, -self.months))
+        first = add_months(self.as_of, -self.months)
+        return as_datetime(first.replace(day=min(self.as_of.day, monthrange(first.year, first.month)[1])))

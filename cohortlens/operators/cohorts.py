@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import CohortConfig
@@ -191,3 +191,33 @@ def conversion_rates(sizes: DataFrame, conversion: DataFrame, keys: Sequence[str
     return (sizes.join(conversion, [*keys, "cohort_month"], "left")
             .withColumn("AtleastOnce", F.coalesce("AtleastOnce", F.lit(0)).cast("long"))
             .withColumn("rate", F.col("AtleastOnce") / F.col("UserCount")))
+
+
+#: Why a payment is missing from a first-order report, in the order in which reasons are looked for.
+OUTCOMES = ("no_order", "status", "before_start", "unknown_user", "other_merchant", "high_frequency", "no_first_order", "reported")
+
+
+def payment_outcomes(users: DataFrame, orders: DataFrame, payments: DataFrame, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+    """How many payments, and what amount and discount, a first-order report counts or leaves out, by reason.
+
+    Payments are summed per order and then per user before they meet the next
+    table, so neither a hot order nor a hot user is ever joined row by row.
+    """
+    def missing(condition: Column) -> Column:
+        return ~F.coalesce(condition, F.lit(False))
+
+    per_order = payments_per_order(payments).join(orders.select(*ORDER_COLUMNS, F.lit(True).alias("known")), "order_id", "left")
+    created = after("order_creation_date", cfg.history_start, cfg.end_date)
+    by_order = (F.when(F.col("known").isNull(), "no_order").when(missing(contains_any("status", cfg.activity_statuses)), "status")
+                .when(missing(created), "before_start"))
+    sums = [F.sum(c).alias(c) for c in ("payments", "amount", "discount")]
+    per_user = per_order.groupBy(by_order.alias("outcome"), "user_id").agg(*sums)
+    anchors = first_order_anchors(eligible_users(users, cfg.merchant), anchor_orders(orders, cfg)).select("user_id", F.lit(True).alias("anchored"))
+    checked = per_user.join(users.select("user_id", "sdk_merchant", "is_high_frequency", F.lit(True).alias("listed")), "user_id", "left").join(
+        anchors, "user_id", "left")
+    by_user = (F.when(F.col("listed").isNull(), "unknown_user").when(missing(folded_equals("sdk_merchant", cfg.merchant)), "other_merchant")
+               .when(missing(~F.col("is_high_frequency")), "high_frequency").when(F.col("anchored").isNull(), "no_first_order").otherwise("reported"))
+    found = checked.groupBy(F.coalesce("outcome", by_user).alias("outcome")).agg(*sums)
+    every = users.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return every.join(found, "outcome", "left").fillna(0, ["payments"]).select(
+        "outcome", "payments", *(F.coalesce(c, F.lit(0)).cast("decimal(28,4)").alias(c) for c in ("amount", "discount")))

@@ -251,6 +251,21 @@ def hourly_overages(hourly: DataFrame, limits: DataFrame, cfg: MonitorConfig = M
                     (F.col("total") - F.col("Threshold")).alias("excess")))
 
 
+def overages_in_force(hourly: DataFrame, versions: DataFrame) -> DataFrame:
+    """Hours whose total is above the threshold that was in force when they began.
+
+    ``versions`` holds as_of, the bucket columns and Threshold. A bucket keeps
+    its threshold until a later as_of brings another. A bucket's versions are
+    put into one short sorted list, so hours meet them by an equal bucket, and
+    the small side is the one that Spark sends around.
+    """
+    lists = versions.groupBy(*BUCKET).agg(F.array_sort(F.collect_list(F.struct("as_of", "Threshold"))).alias("versions"))
+    begun = F.filter("versions", lambda v: v["as_of"] <= F.col("hour_start"))
+    return (hourly.join(lists, list(BUCKET)).withColumn("begun", begun).where(F.size("begun") > 0)
+            .withColumn("valid", F.element_at("begun", -1)).where(F.col("total") > F.col("valid.Threshold"))
+            .select("hour_start", "Metric", "total", "valid.Threshold", "valid.as_of"))
+
+
 def _with_run(overages: DataFrame) -> DataFrame:
     """Tag breaching hours with a run key: hours of one run of consecutive
     hours share their hour number minus their rank. The window holds one

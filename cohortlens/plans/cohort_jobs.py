@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from cohortlens.config import CohortConfig, add_months
 from cohortlens.functions.expressions import as_double, month_label, month_start
 from cohortlens.operators import cohorts as C
 from cohortlens.operators.buyers import next_month_scores
+from cohortlens.operators.disjoint import combined_results, save_results
 from cohortlens.operators.lift import balance, matched_users, mean_lift
 from cohortlens.operators.projection import project_spend
 from cohortlens.operators.refresh import changed_cells, merge_batch, saved_activity
+from cohortlens.operators.retention import movements, repeat_curve, save_active_users
 from cohortlens.operators.thresholds import counted_txns
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, SIGNUP_ANCHORS, with_ctes,
@@ -259,6 +262,35 @@ def next_month_buyers(spark: SparkSession, tables_dir: str, cfg: CohortConfig =
     return next_month_scores(months, users, target)
 
 
+def customer_movements(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """Customers kept, lost and won between any two months: the months up to
+    the last one are saved, the last is added, and the saved sketches compared."""
+    t, path = Tables(spark, tables_dir), path or run_folder(spark, "active_months")
+    spend = C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows).select("user_id", "month")
+    spend = cut_lineage(spark, C.restrict_to(spend, C.eligible_users(t.app_users, cfg.merchant)), "user_months")
+    last = F.lit(spend.agg(F.max("month")).first()[0])
+    for months in (F.col("month") < last, F.col("month") == last):
+        save_active_users(spend.where(months), path)
+    return movements(spark, path)
+
+
+def repeat_order_curve(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT, last_month: date = date(2019, 2, 1)) -> DataFrame:
+    """Share of new customers who order again within so many months."""
+    t = Tables(spark, tables_dir)
+    cfg = replace(cfg, end_date=add_months(last_month, 1) - timedelta(days=1))
+    return repeat_curve(_first_order_anchors(t, cfg), C.activity_orders(t.order_log, cfg), last_month)
+
+
+def combined_segment_activity(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """Save every merchant's finished results, and add them up without going back to the orders."""
+    t, path = Tables(spark, tables_dir), path or run_folder(spark, "user_sets")
+    users = C.eligible_users_by_merchant(t.app_users).withColumnRenamed("merchant", "user_set")
+    anchors = cut_lineage(spark, C.first_order_anchors(users, C.anchor_orders(t.order_log, cfg), ["user_set"]), "anchors")
+    spend = C.user_month_spend(C.activity_orders(t.order_log, cfg), t.payment_rows)
+    save_results(path, users, C.cohort_sizes(anchors, ["user_set"]), C.cohort_activity(anchors, spend, ["user_set"]))
+    return _finish_activity(combined_results(spark, path)[1], "FirstOrder")
+
+
 HISTORY = ("counted_rows", "txn_count", "amount")
 
 
@@ -441,3 +473,23 @@ MERCHANT_RETENTION_RATES_SQL = with_ctes(_MERCHANT_ELIGIBLE, ANCHOR_ORDERS, ACTI
 SELECT a.merchant, a.cohort_month, strftime(a.cohort_month, '%B-%Y') AS FirstOrder, a.MonFromFirst,
        a.UserCount AS active_users, z.UserCount AS cohort_size, a.UserCount / z.UserCount AS retention
 FROM activity a JOIN sizes z USING (merchant, cohort_month) ORDER BY 1, 2, 4"""
+
+REPEAT_ORDER_CURVE_SQL = with_ctes(ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, FIRST_ORDER_ANCHORS, """users AS (
+  SELECT a.user_id, a.cohort_month, date_diff('month', a.cohort_month, DATE '2019-02-01') AS reached,
+         date_diff('month', a.cohort_month, min(o.order_creation_date)) AS back
+  FROM anchors a LEFT JOIN activity_orders o ON o.user_id = a.user_id AND o.order_creation_date > a.first_order_ts
+       AND o.order_creation_date < TIMESTAMP '2019-03-01'
+  WHERE a.cohort_month <= DATE '2019-02-01' GROUP BY a.user_id, a.cohort_month)""", """counts AS (
+  SELECT y AS cohort_year, CAST(m AS INTEGER) AS MonFromFirst, count(*) AS at_risk, count(*) FILTER (WHERE back = m) AS returned
+  FROM users, unnest([year(cohort_month), NULL]) t(y), range(0, 200) r(m)
+  WHERE m <= reached AND (back IS NULL OR back >= m) GROUP BY y, m)""") + """
+SELECT cohort_year, MonFromFirst, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (PARTITION BY cohort_year ORDER BY MonFromFirst) AS returned_share FROM counts"""
+
+COMBINED_SEGMENT_ACTIVITY_SQL = with_ctes("""eligible AS (
+  SELECT user_id FROM app_users WHERE sdk_merchant IS NOT NULL AND NOT is_high_frequency)""",
+                                          ANCHOR_ORDERS, ACTIVITY_ORDERS, FIRST_ORDER_ANCHORS) + """
+SELECT cohort_month, strftime(cohort_month, '%B-%Y') AS FirstOrder, count(DISTINCT user_id) AS UserCount,
+       CAST(date_diff('month', cohort_month, o.order_creation_date) AS INTEGER) AS MonFromFirst, count(*) AS TxnCount,
+       CAST(sum(payAmt) AS DOUBLE) AS Amount, CAST(sum(discount) AS DOUBLE) AS Discount
+FROM anchors JOIN activity_orders o USING (user_id) JOIN payment_rows USING (order_id) GROUP BY ALL"""

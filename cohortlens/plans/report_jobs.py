@@ -235,6 +235,12 @@ def report_offsets(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEF
     return offsets_of(first_order_activity_frame(Tables(spark, tables_dir), cfg)).orderBy("MonFromFirst")
 
 
+def report_gmv_reconciliation(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT) -> DataFrame:
+    """Why the first-order report shows less money than the payments table."""
+    t = Tables(spark, tables_dir)
+    return C.payment_outcomes(t.app_users, t.order_log, t.payment_rows, cfg)
+
+
 # --- DuckDB reference SQL --------------------------------------------------
 
 _SEGMENT_IDS_SQL = {
@@ -334,3 +340,16 @@ SELECT a.report, a.cohort_month, a.cohort_label, a.MonFromFirst, a.user_count AS
        s.user_count AS segment_users, s.value AS segment_value,
        CASE WHEN a.value <> 0 THEN s.value / a.value END AS segment_share
 FROM a LEFT JOIN s ON s.report = a.report AND s.cohort_month = a.cohort_month AND s.MonFromFirst = a.MonFromFirst"""
+
+REPORT_GMV_RECONCILIATION_SQL = with_ctes(ELIGIBLE, ANCHOR_ORDERS, ACTIVITY_ORDERS, FIRST_ORDER_ANCHORS, """judged AS (
+  SELECT p.payAmt, p.discount, CASE
+    WHEN o.order_id IS NULL THEN 'no_order' WHEN NOT coalesce(regexp_matches(o.status, 'succ|comp|conf', 'i'), false) THEN 'status'
+    WHEN p.order_id NOT IN (SELECT order_id FROM activity_orders) THEN 'before_start' WHEN u.user_id IS NULL THEN 'unknown_user'
+    WHEN lower(rtrim(u.sdk_merchant)) IS DISTINCT FROM 'main' THEN 'other_merchant'
+    WHEN coalesce(u.is_high_frequency, true) THEN 'high_frequency'
+    WHEN u.user_id NOT IN (SELECT user_id FROM anchors) THEN 'no_first_order' ELSE 'reported' END AS outcome
+  FROM payment_rows p LEFT JOIN order_log o USING (order_id) LEFT JOIN app_users u ON u.user_id = o.user_id)""") + """
+SELECT outcome, count(j.outcome) AS payments, CAST(coalesce(sum(payAmt), 0) AS DECIMAL(28,4)) AS amount,
+       CAST(coalesce(sum(discount), 0) AS DECIMAL(28,4)) AS discount
+FROM (VALUES ('no_order'), ('status'), ('before_start'), ('unknown_user'), ('other_merchant'), ('high_frequency'), ('no_first_order'),
+             ('reported')) o(outcome) LEFT JOIN judged j USING (outcome) GROUP BY outcome"""

@@ -9,6 +9,7 @@ from cohortlens.config import CohortConfig
 from cohortlens.functions.expressions import month_label
 from cohortlens.operators import cohorts as C
 from cohortlens.operators import segments as S
+from cohortlens.operators.bundles import product_sets
 from cohortlens.plans.cohort_jobs import _finish_activity, first_order_sizes
 from cohortlens.plans.reference_sql import (
     ACTIVITY_ORDERS, ANCHOR_ORDERS, ELIGIBLE, FIRST_ORDER_ANCHORS, with_ctes,
@@ -113,6 +114,11 @@ def profile_cohort_membership(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.cohort_membership(t.user_profiles, t.profile_cohorts, t.app_users).orderBy("cohort_id")
 
 
+def product_bundles(spark: SparkSession, tables_dir: str, cfg: CohortConfig = DEFAULT, least_share: float = 0.01) -> DataFrame:
+    """Which utility and recharge products the same users pay for, to decide what to bundle."""
+    return product_sets(spark, S.subdomain_usage(S.bundle_domain_orders(Tables(spark, tables_dir).order_log, cfg)), least_share)
+
+
 # --- DuckDB reference SQL --------------------------------------------------
 
 SAVED_SEGMENT_IDS_SQL = """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from cohortlens.operators import thresholds as TH
 from cohortlens.operators.baseline import baseline_model, score_hours
 from cohortlens.operators.bursts import burst_peaks
 from cohortlens.operators.campaigns import overage_campaigns as trace_campaigns
+from cohortlens.operators.user_limits import save_user_hours
+from cohortlens.operators.user_limits import user_hour_limits as limits_from_summaries
 from cohortlens.plans.reference_sql import COUNTED_TXNS, HOURLY, THRESHOLDS_AT_0_8, with_ctes
 from cohortlens.sources.alert_log import merge_alerts, read_alert_log
 from cohortlens.sources.storage import cut_lineage, run_folder
@@ -215,6 +219,35 @@ def hourly_baseline_model(spark: SparkSession, tables_dir: str, cfg: MonitorConf
     return score_hours(hourly, baseline_model(hourly, cfg), cfg, cutoff)
 
 
+RECALIBRATED = {date(2018, 12, 20): None, date(2019, 1, 7): ("GMV",), date(2019, 1, 31): None, date(2019, 2, 18): ("GMV",)}
+
+
+def thresholds_in_force(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,
+                        recalibrated: dict[date, tuple[str, ...] | None] = RECALIBRATED) -> DataFrame:
+    """Judge every past hour by the threshold of its time. ``recalibrated``
+    gives the dates of calibration, each with its metrics or ``None`` for all."""
+    hourly = cut_lineage(spark, _hourly(Tables(spark, tables_dir)), "hourly_totals")
+    versions = []
+    for as_of, metrics in recalibrated.items():
+        learned = TH.thresholds(hourly if metrics is None else hourly.where(F.col("Metric").isin(*metrics)), replace(cfg, as_of=as_of))
+        versions.append(learned.select(F.lit(as_of).alias("as_of"), *TH.BUCKET, "Threshold"))
+    over = TH.overages_in_force(hourly, reduce(DataFrame.union, versions))
+    return over.select("hour_start", "Metric", as_double("total").alias("total"), as_double("Threshold").alias("Threshold"), "as_of")
+
+
+def user_hour_limits(spark: SparkSession, tables_dir: str, first: date = date(2019, 2, 1), last: date = date(2019, 3, 1),
+                     levels: tuple[float, ...] = (0.8, 0.95, 0.99), path: str | None = None) -> DataFrame:
+    """Limits for a single user's hour, relearned every day from ``first`` to
+    ``last``. The days before the last one are saved, that one is added, and
+    all limits come from the saved summaries."""
+    path = path or run_folder(spark, "user_hours")
+    counted = TH.counted_txns(Tables(spark, tables_dir).unit_txns, (*TH.HOURLY_COLUMNS, "user_id"))
+    newest = F.col("ts") >= wall_clock(last - timedelta(days=1))
+    for days in (~newest, newest):
+        save_user_hours(counted.where(days), path)
+    return limits_from_summaries(spark, path, [first + timedelta(days=i) for i in range((last - first).days + 1)], levels)
+
+
 # --- DuckDB reference SQL --------------------------------------------------
 
 CALIBRATION_WINDOW_SQL = """
@@ -375,3 +408,15 @@ spans AS (SELECT user_id, Metric, ts, sum(value) OVER w AS total, count(*) OVER
                        RANGE BETWEEN INTERVAL '59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW))
 SELECT user_id, Metric, CAST(total AS DOUBLE) AS peak_total, ts AS peak_end, n AS peak_rows FROM spans
 QUALIFY row_number() OVER (PARTITION BY user_id, Metric ORDER BY total DESC, ts) = 1"""
+
+THRESHOLDS_IN_FORCE_SQL = HOURLY.join(["WITH ", """,
+versions(as_of, just) AS (VALUES (DATE '2018-12-20', NULL), (DATE '2019-01-07', 'GMV'), (DATE '2019-01-31', NULL), (DATE '2019-02-18', 'GMV')),
+limits AS (
+  SELECT as_of, HalfOfMonth, Hour, Metric, list_sort(list(total))[CAST(ceil(0.8 * count(*)) AS INTEGER)] AS Threshold
+  FROM versions JOIN hourly ON (just IS NULL OR just = Metric) AND hour_start >= as_of - INTERVAL 2 MONTH AND hour_start < as_of
+  GROUP BY ALL),
+judged AS (
+  SELECT h.*, (SELECT max(as_of) FROM limits l WHERE l.as_of <= h.hour_start AND l.Hour = h.Hour AND l.Metric = h.Metric
+               AND l.HalfOfMonth = h.HalfOfMonth) AS as_of FROM hourly h)
+SELECT hour_start, Metric, CAST(total AS DOUBLE), CAST(Threshold AS DOUBLE), as_of
+FROM judged JOIN limits USING (as_of, HalfOfMonth, Hour, Metric) WHERE total > Threshold"""])
