@@ -23,8 +23,12 @@ RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 ANY = "*"
 #: A node with this many children that have few pages each is a variable segment.
 LEAST_CHILDREN, PAGES_PER_CHILD = 20, 3
-#: Judged pages' worth of the overall share of blocked pages that every template starts with.
+#: Judged pages' worth of the share that a template starts with, before its own pages are known.
 PRIOR_PAGES = 5
+#: The share of blocked pages of a host that nothing is known about. What siblings and the host
+#: are like moves a template's start halfway from here to their share, which is never enough to
+#: reject it: that takes judged pages of its own.
+NEUTRAL = 0.5
 REJECTED_SHARE = 0.8
 #: Standard deviations within which a branch's share of blocked pages counts as that of its siblings.
 SAME_SHARE = 2
@@ -72,11 +76,18 @@ def _family(template: Column) -> Column:
     return F.when(F.array_contains(named, True), F.transform(template, lambda s, i: F.when(i == last, ANY).otherwise(s))).otherwise(template)
 
 
+def _smoothed(blocked: str, judged: str, above: Column) -> Column:
+    """Share of blocked pages, starting halfway between neutral and the share ``above``."""
+    return (F.col(blocked) + PRIOR_PAGES * (above + NEUTRAL) / 2) / (F.col(judged) + PRIOR_PAGES)
+
+
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """A verdict for every row of ``pages`` (page_id, url).
 
     Returns page_id, host, path, rule, verdict, template and blocked_share,
-    the smoothed share of blocked pages of the page's template. A url that is
+    the smoothed share of blocked pages of the page's template. It rests on the
+    template's judged pages, then its siblings', then its host's; pages of other
+    hosts have no part in it. A url that is
     null or has no ``://`` has an empty host and path, which share a template.
     Repeated rows are judged one by one.
     """
@@ -86,7 +97,6 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     blocked = F.count_if(F.col("ruled.verdict") == "block")
     paths = seen.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("judged"), blocked.alias("blocked"))
-    total = paths.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("judged"), F.lit(0)), F.lit(0.0))).first()[0]
 
     branches = paths.join(_templates(paths), ["host", "segments"])
     sums = [F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")]
@@ -97,13 +107,15 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     alike = (F.col("judged") > 0) & (F.abs(F.col("blocked") - expected) <= SAME_SHARE * spread)
     merged = templates.join(families, ["host", "family"]).withColumn("alike", F.coalesce(F.when(F.col("judged") > 0, alike), F.lit(False)))
     pooled = merged.where("alike").groupBy("host", "family").agg(F.sum("judged").alias("pool_judged"), F.sum("blocked").alias("pool_blocked"))
-    rated = merged.join(pooled, ["host", "family"], "left").select(
-        "host", "template", F.when(F.col("alike"), F.col("family")).otherwise(F.col("template")).alias("branch"),
+    hosts = templates.groupBy("host").agg(F.sum("judged").alias("host_judged"), F.sum("blocked").alias("host_blocked"))
+    siblings = _smoothed("all_blocked", "all_judged", _smoothed("host_blocked", "host_judged", F.lit(NEUTRAL)))
+    rated = merged.join(pooled, ["host", "family"], "left").join(hosts, "host").select(
+        "host", "template", siblings.alias("siblings"), F.when(F.col("alike"), F.col("family")).otherwise(F.col("template")).alias("branch"),
         F.when(F.col("alike"), F.col("pool_judged")).otherwise(F.col("judged")).alias("judged"),
         F.when(F.col("alike"), F.col("pool_blocked")).otherwise(F.col("blocked")).alias("blocked"))
     verdicts = branches.select("host", "segments", "template").join(rated, ["host", "template"]).select(
         "host", "segments", F.array_join("branch", "/").alias("template"),
-        ((F.col("blocked") + PRIOR_PAGES * total) / (F.col("judged") + PRIOR_PAGES)).alias("blocked_share"))
+        _smoothed("blocked", "judged", F.col("siblings")).alias("blocked_share"))
     by_tree = F.when(F.col("blocked_share") > REJECTED_SHARE, "block").otherwise("allow")
     return seen.join(verdicts, ["host", "segments"]).select(
         "page_id", "host", "path", F.col("ruled.rule").alias("rule"),
