@@ -8,6 +8,8 @@ payload and a thousand short headers.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from cohortlens.llm.corpus import read_corpus
 from cohortlens.sources.storage import run_folder
 
 
+#: What a revisit record says about itself: its payload has the digest of the one it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _no_bytes() -> Column:
     return F.lit("").cast("binary")
 
@@ -33,8 +39,8 @@ def _record_uri(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Archive ``pages`` (page_id, url, html) in ``folder``.
+def write_archive(pages: DataFrame, folder: str, captured: datetime | None = None) -> None:
+    """Archive ``pages`` (page_id, url, html), ``captured`` then or, by default, now, in ``folder``.
 
     Of the pages with equal payloads the one with the largest page_id is the
     ``response`` record and the others are ``revisit`` records that refer to
@@ -57,12 +63,14 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("size").cast("string"), F.lit("\r\n\r\n"))
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(is_owner, "response").otherwise("revisit"),
         F.lit("\r\nWARC-Record-ID: "), _record_uri(F.col("page_id")),
-        F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", " "),
+        F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", " "),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
-        F.when(is_owner, "").otherwise(F.concat(F.lit("\r\nWARC-Refers-To: "), _record_uri(F.col("owner")))),
+        F.when(is_owner, "").otherwise(F.concat(
+            F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), _record_uri(F.col("owner")))),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.when(is_owner, F.col("size")).otherwise(0)).cast("string"), F.lit("\r\n\r\n"), http)
     (rows.select("page_id", "url", "sha256").join(owners, "sha256")

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import uuid
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import PySparkException
@@ -37,6 +38,14 @@ def test_round_trip(spark, scratch):
                      4: ("revisit", 5), 5: ("response", None), 6: ("response", None), 8: ("response", None)}
 
 
+def test_records_have_the_headers_that_the_format_requires(spark, scratch):
+    write_archive(spark.createDataFrame(ROWS, SCHEMA), f"{scratch}/dated", datetime(2019, 2, 3, 4, 5, 6, tzinfo=timezone(timedelta(hours=1))))
+    for r in read_archive(spark, f"{scratch}/dated").collect():
+        names = dict(line.split(": ", 1) for line in r.header.split("\r\n\r\n")[0].split("\r\n")[1:])
+        assert names.keys() >= {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} and names["WARC-Date"] == "2019-02-03T03:05:06Z"
+        assert ("WARC-Profile" in names) == ("WARC-Refers-To" in names) == (r.record_type == "revisit")
+
+
 def test_each_payload_is_stored_once(spark, scratch):
     folder = archived(spark, scratch, ROWS[:5])
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
