@@ -9,6 +9,8 @@ and by distinct repositories where the texts have any.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,34 @@ SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint>"
 REDACTED = "[SECRET]"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(place, item)`` appends for all ``items``, where a place moves along from item to item.
+
+    ``step`` returns the next place and a list. Appending to one list
+    copies it each time, so items are taken in groups of about the root of
+    their number, and a text with many matches costs little more for each.
+    """
+    def group(done: Column, chunk: Column) -> Column:
+        def one(inner: Column, item: Column) -> Column:
+            return _named(step(inner["at"], item), lambda new: F.struct(
+                new["at"].alias("at"), F.concat(inner["out"], new["out"]).alias("out")))
+
+        empty = F.struct(done["at"].alias("at"), F.slice(done["out"], 1, 0).alias("out"))
+        return _named(F.aggregate(chunk, empty, one), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["out"], new["out"]).alias("out")))
+
+    def chunks(all_items: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_items), width), lambda low: F.slice(all_items, low, width))
+
+    return F.aggregate(_named(items, chunks), start, group)
+
+
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """All matches of one kind with their places in code points.
 
@@ -37,21 +67,20 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least
     """
     parts = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
+    none = F.array().cast(f"array<{SPAN}>")
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["0"])
+    def step(at: Column, part: Column) -> Column:
+        start = at + F.char_length(part["0"])
         end = start + F.char_length(F.coalesce(part["1"], F.lit("")))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
                         F.xxhash64(part["2"]).alias("value"))
         kept = F.char_length(part["2"]) >= least
         if kind == MIXED_KEY[0]:
             kept &= part["2"].rlike("[0-9]") & part["2"].rlike("[A-Z]") & part["2"].rlike("[a-z]")
-        return F.struct(end.alias("at"),
-                        F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(kept, F.array(span)).otherwise(none).alias("out"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    return F.when(text.rlike(pattern), _fold(parts, start, step)["out"]).otherwise(none)
 
 
 def candidate_spans(text: Column) -> Column:
@@ -98,6 +127,29 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a marker in place of each of ``spans``, which are in order; of overlapping ones the first counts.
+
+    Four bytes a code point make every place in the text equally quick to reach.
+    """
+    def cut(wide: Column) -> Column:
+        def part(low: Column, high: Column) -> Column:
+            # The blank in front keeps a byte order mark from being taken as one.
+            piece = F.concat(F.encode(F.lit(" "), "UTF-32"), F.substring(wide, low * 4 + 1, (high - low) * 4))
+            return F.substring(F.decode(piece, "UTF-32"), F.lit(2), high - low)
+
+        def step(at: Column, span: Column) -> Column:
+            fresh = F.when(span["start"] >= at, F.array(part(at, span["start"]), F.lit(REDACTED))).otherwise(none)
+            return F.struct(F.greatest(at, span["end"]).alias("at"), fresh.alias("out"))
+
+        none = F.array().cast("array<string>")
+        end = (F.length(wide) / 4).cast("int")
+        return _named(_fold(spans, F.struct(F.lit(0).alias("at"), none.alias("out")), step),
+                      lambda done: F.concat(F.array_join(done["out"], ""), part(done["at"], end)))
+
+    return _named(F.encode(text, "UTF-32"), cut)
+
+
 def redact_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Replace live-looking credentials by a marker; copied examples and all other text stay.
 
@@ -108,15 +160,7 @@ def redact_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
         F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key"),
         F.filter("secrets", lambda s: s["live"]).alias("leaks")).where(F.size("leaks") > 0)
     text = documents["text"]
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = F.when(span["start"] >= done["at"], F.concat(gap, F.lit(REDACTED))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], fresh).alias("out"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(leaks["leaks"], begin, step, lambda done: F.concat(done["out"], F.substring(
-        text, done["at"] + 1, F.char_length(text))))
+    clean = _without(text, leaks["leaks"])
     untouched = leaks["leaks"].isNull()
     same = documents["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(text) == leaks["leak_key"])
     changed = {"text": F.when(untouched, text).otherwise(clean)}

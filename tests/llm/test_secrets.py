@@ -72,6 +72,16 @@ def test_redaction_keeps_rows_and_examples(spark):
     assert texts[8].text == "x " * 200_000 + "[SECRET]"
 
 
+def test_many_keys_in_one_text(spark):
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)]
+    gaps = ["\ufeff", " é🙂 ", "\n", " and "]
+    text = "".join(gaps[i % 4] + key for i, key in enumerate(keys)) + " end"
+    docs = spark.createDataFrame([(1, text, "a", len(text), ""), (2, "\ufeff" + HEX, "a", 33, "")], SCHEMA)
+    assert [tuple(s)[:4] for s in docs.where("doc_id = 1").select(candidate_spans(F.col("text")).alias("s")).first().s] == expected(text)
+    found = {r.doc_id: r.text for r in redact_secrets(spark, docs).collect()}
+    assert found == {1: re.sub("[0-9a-f]{32}", "[SECRET]", text), 2: "\ufeff[SECRET]"}
+
+
 def test_query_columns(spark, scratch):
     documents(spark).write.parquet(f"{scratch}/documents.parquet")
     rows = document_secrets(spark, scratch).collect()
