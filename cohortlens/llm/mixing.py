@@ -33,13 +33,25 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("double")
 
 
-def flattened_targets(cells: DataFrame, power: float = FLATTENING) -> DataFrame:
-    """``cells`` with a column ``<margin>_target`` for each margin: the tokens it should have."""
+def target_tokens(cells: DataFrame, targets: DataFrame | None = None, power: float = FLATTENING) -> DataFrame:
+    """``cells`` with a column ``<margin>_target`` for each margin: the tokens it should have.
+
+    ``targets`` (margin, value, share) gives shares of all tokens. Groups it
+    does not name divide what is left by their own shares to ``power``. Given
+    shares that leave nothing, or nobody to take the rest, are scaled to one in all.
+    """
     for margin in MARGINS:
-        shares = cells.groupBy(margin).agg(F.sum("tokens").alias("own")).withColumn("flat", F.pow("own", F.lit(power)))
-        sums = shares.agg(F.sum("own"), F.sum("flat")).first()
-        target = F.col("flat") * (sums[0] or 0.0) / (sums[1] or 1.0)
-        shares = shares.select(F.col(margin).alias("key"), target.alias(f"{margin}_target"))
+        shares = cells.groupBy(margin).agg(F.sum("tokens").alias("own"))
+        if targets is None:
+            shares = shares.withColumn("share", F.lit(None).cast("double"))
+        else:
+            given = targets.where(F.col("margin") == margin).select(F.col("value").alias("named"), F.col("share").cast("double").alias("share"))
+            shares = shares.join(given, shares[margin].eqNullSafe(given["named"]), "left")
+        shares = shares.withColumn("flat", F.when(F.col("share").isNull(), F.pow("own", F.lit(power))))
+        total, named, flat = (x or 0.0 for x in shares.agg(F.sum("own"), F.sum("share"), F.sum("flat")).first())
+        rest = max(1.0 - named, 0.0) if flat else 0.0
+        share = F.coalesce("share", F.col("flat") * (rest / (flat or 1.0)))
+        shares = shares.select(F.col(margin).alias("key"), (share * (total / ((named + rest) or 1.0))).alias(f"{margin}_target"))
         cells = cells.join(shares, cells[margin].eqNullSafe(shares["key"])).drop("key")
     return cells
 
@@ -73,18 +85,40 @@ def describe(documents: DataFrame, topic: Column | None = None) -> DataFrame:
     return documents.withColumns({"topic": topic, "tokens": count_tokens(F.col("text")), "draw": draw})
 
 
-def mixing_weights(spark: SparkSession, described: DataFrame) -> DataFrame:
+def fitted_cells(spark: SparkSession, described: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Each cell (source, language, topic) of ``described`` documents with its tokens, targets and fitted ``weight`` in tokens."""
+    sums = cut_lineage(spark, described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
+    return rake(spark, target_tokens(sums, targets))
+
+
+def target_report(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """How near fitted ``cells`` came to each target.
+
+    Returns margin, value, target_share, reached_share and ``missed``, true if
+    they differ by more than ``tolerance``. Targets are missed where they
+    contradict each other: a source that is all there is of a language can't
+    have another share than that language.
+    """
+    rows = cells.select("weight", F.explode(F.array(*(F.struct(
+        F.lit(m).alias("margin"), F.col(m).cast("string").alias("value"), F.col(f"{m}_target").alias("target")) for m in MARGINS))).alias("part"))
+    groups = rows.groupBy("part.margin", "part.value").agg(F.first("part.target").alias("target"), F.sum("weight").alias("reached"))
+    total = F.sum("target").over(Window.partitionBy("margin"))
+    return groups.select("margin", "value", (F.col("target") / total).alias("target_share"), (F.col("reached") / total).alias("reached_share"),
+                         (F.abs(F.col("reached") - F.col("target")) > tolerance * total).alias("missed"))
+
+
+def mixing_weights(spark: SparkSession, described: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """``described`` documents with ``weight`` and ``copies`` in place of ``draw``.
 
     ``weight`` is how often a document should take part; ``copies`` is that
     number rounded up or down by its draw, so that a group's expected
-    tokens meet its targets and a rerun draws the same documents. A null
+    tokens meet its targets and a rerun draws the same documents. ``cells``
+    are those of ``fitted_cells``; without them, the default targets are fitted. A null
     source, language or topic is a group of its own. Documents without tokens
     have weight 1. Existing columns of these names are replaced.
     """
-    sums = cut_lineage(spark, described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
-    cells = rake(spark, flattened_targets(sums)).select(
-        *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("cell_weight"))
+    cells = fitted_cells(spark, described) if cells is None else cells
+    cells = cells.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("weight") / F.col("tokens")).alias("cell_weight"))
     same = [described[m].eqNullSafe(cells[f"cell_{m}"]) for m in MARGINS]
     weight = F.when(F.col("tokens") > 0, F.col("cell_weight")).otherwise(1.0)
     return (described.join(cells, same, "left").withColumn("weight", weight)
@@ -92,14 +126,16 @@ def mixing_weights(spark: SparkSession, described: DataFrame) -> DataFrame:
             .drop("draw", "cell_weight", *(f"cell_{m}" for m in MARGINS)))
 
 
-def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def mixed_documents(spark: SparkSession, documents: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """The documents that the mixture draws, with ``copies``, the times each takes part.
 
+    ``targets`` (margin, value, share) are as for ``target_tokens``.
+
     Their other columns stay as they are, whatever their names.
     """
     columns = [c for c in documents.columns if c != "copies"]
     described = describe(documents.select("doc_id", "text", "source", "lang", F.struct(*columns).alias("row"))).drop("text")
-    return mixing_weights(spark, described).where("copies > 0").select(*(F.col("row")[c].alias(c) for c in columns), "copies")
+    return mixing_weights(spark, described, fitted_cells(spark, described, targets)).where("copies > 0").select(*(F.col("row")[c].alias(c) for c in columns), "copies")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.mixing import MARGINS, describe, mixed_documents, mixing_weights
+from cohortlens.llm.mixing import MARGINS, describe, fitted_cells, mixed_documents, mixing_weights, target_report
 
 SCHEMA = "doc_id long, text string, lang string, source string, weight string"
 
@@ -35,6 +35,28 @@ def test_margins_reach_their_targets(spark):
     assert rows.where("abs(copies - weight) >= 1").count() == 0
 
 
+def test_given_targets(spark):
+    rows = describe(documents(spark).where("not source <=> 'solo'"))
+    targets = spark.createDataFrame([("source", "hot", 0.1), ("lang", None, 0.3), ("lang", "de", 0.3), ("lang", "en", 0.3), ("topic", "absent", 0.9)],
+                                    "margin string, value string, share double")
+    cells = fitted_cells(spark, rows, targets)
+    report = {(r.margin, r.value): r for r in target_report(cells).collect()}
+    assert not any(r.missed for r in report.values())
+    assert report["source", "hot"].reached_share == pytest.approx(0.1, abs=2e-3)
+    assert [report["lang", v].target_share for v in (None, "de", "en")] == pytest.approx([1 / 3] * 3)
+    assert sum(r.target_share for r in report.values()) == pytest.approx(3)
+    mixed = mixing_weights(spark, rows, cells).where("tokens > 0")
+    hot, total = mixed.agg(F.sum(F.when(F.col("source") == "hot", F.col("tokens") * F.col("weight"))), F.sum(F.col("tokens") * F.col("weight"))).first()
+    assert hot / total == pytest.approx(0.1, abs=2e-3)
+
+
+def test_contradicting_targets_are_reported(spark):
+    rows = describe(spark.createDataFrame([(1, "a b", "fi", "solo"), (2, "a b", "en", "web")], "doc_id long, text string, lang string, source string"))
+    targets = spark.createDataFrame([("source", "solo", 0.9), ("lang", "fi", 0.2)], "margin string, value string, share double")
+    missed = {(r.margin, r.value) for r in target_report(fitted_cells(spark, rows, targets)).where("missed").collect()}
+    assert missed and missed <= {("source", "solo"), ("source", "web"), ("lang", "fi"), ("lang", "en")}
+
+
 def test_odd_rows(spark):
     found = {r.doc_id: r for r in mixing_weights(spark, describe(documents(spark))).where("doc_id > 9000 or doc_id is null").collect()}
     assert found[9001].weight == found[9002].weight == 1 and found[9001].tokens == 0 and found[9001].topic is None
