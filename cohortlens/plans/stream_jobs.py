@@ -20,11 +20,11 @@ DEFAULT = MonitorConfig()
 
 def txn_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the feed into an accepted table (each txn_id once) and a quarantine."""
+    """Ingest the feed, each txn_id once, and return the accepted rows."""
     work = work_dir or run_folder(spark, "txn_ingest")
     feed = read_feed(spark, Tables(spark, tables_dir).feed_pattern(), max_files_per_trigger)
-    I.ingest_to_end(spark, feed, f"{work}/accepted", f"{work}/quarantine", f"{work}/checkpoint")
-    return I.read_ingested(spark, f"{work}/accepted")
+    I.ingest_to_end(spark, feed, f"{work}/transactions", f"{work}/checkpoint")
+    return I.read_ingested(spark, f"{work}/transactions")
 
 
 def stream_hourly_totals(spark: SparkSession, tables_dir: str, cfg: MonitorConfig = DEFAULT,

@@ -37,13 +37,13 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_partitioned_append(df: DataFrame, path: str, column: str, order_by: str) -> None:
-    """Append ``df`` partitioned by ``column``. Rebalancing gives each
+def write_partitioned_append(df: DataFrame, path: str, columns: tuple[str, ...], order_by: str) -> None:
+    """Append ``df`` partitioned by ``columns``. Rebalancing gives each
     partition folder few files however many days a batch spans, splits a
     large day over several tasks, and, unlike range partitioning, runs ``df``
     once. Files are sorted so that row groups cover narrow ranges."""
-    (df.hint("rebalance", column).sortWithinPartitions(column, order_by)
-     .write.mode("append").partitionBy(column).parquet(path))
+    (df.hint("rebalance", *columns).sortWithinPartitions(*columns, order_by)
+     .write.mode("append").partitionBy(*columns).parquet(path))
 
 
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...] = ()) -> None:

@@ -6,7 +6,6 @@ Every transaction here is made up for the tests.
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cohortlens.sources import schemas
@@ -45,13 +44,13 @@ def feed(spark, folder):
 
 def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     stage(spark, scratch, FILES[:1])
-    args = (f"{scratch}/accepted", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    args = (f"{scratch}/txns", f"{scratch}/ckpt")
     I.ingest_to_end(spark, feed(spark, scratch), *args)
     stage(spark, scratch, FILES[1:], 1)
     I.ingest_to_end(spark, feed(spark, scratch), *args)
     I.ingest_to_end(spark, feed(spark, scratch), *args)
     accepted = sorted(r.txn_id for r in I.read_ingested(spark, args[0]).collect())
-    quarantined = sorted(r.txn_id for r in I.read_ingested(spark, args[1]).collect())
+    quarantined = sorted(r.txn_id for r in I.read_ingested(spark, args[0], I.QUARANTINED).collect())
     assert accepted == [1, 2, 3, 4, 6, 7]
     assert quarantined == [5, 8, 9]
 
@@ -59,11 +58,11 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
 def test_replayed_batch_adds_nothing(spark, scratch):
     stage(spark, scratch, FILES)
     batch = spark.read.schema(schemas.UNIT_TXNS).parquet(f"{scratch}/feed/*")
-    for path in (f"{scratch}/a", f"{scratch}/q"):
-        ensure_table(spark, path, I.STORED, ("ts_date",))
-    I.ingest_batch(spark, batch, f"{scratch}/a", f"{scratch}/q")
-    I.ingest_batch(spark, batch, f"{scratch}/a", f"{scratch}/q")
+    ensure_table(spark, f"{scratch}/a", I.STORED, I.PARTITIONS)
+    I.ingest_batch(spark, batch, f"{scratch}/a")
+    I.ingest_batch(spark, batch, f"{scratch}/a")
     assert I.read_ingested(spark, f"{scratch}/a").count() == 6
+    assert I.read_ingested(spark, f"{scratch}/a", I.QUARANTINED).count() == 3
 
 
 def test_live_totals_count_each_txn_once_and_may_drop_late_rows(spark, scratch):
@@ -103,15 +102,14 @@ def test_stream_keys_match_batch_for_on_time_rows(spark, scratch):
 
 def test_old_transaction_redelivered_in_a_later_batch_is_stored_once(spark, scratch):
     stage(spark, scratch, [FILES[0], [row(50, 500, "GMV", "1.00")], [row(1, 5, "GMV", "30.00", 900), row(51, 900, "GMV", "2.00")]])
-    args = (f"{scratch}/accepted", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    args = (f"{scratch}/txns", f"{scratch}/ckpt")
     I.ingest_to_end(spark, feed(spark, scratch), *args)
     assert sorted(r.txn_id for r in I.read_ingested(spark, args[0]).collect()) == [1, 2, 3, 50, 51]
 
 
 def test_stored_ids_are_bounded_in_the_scan(spark, scratch):
-    ensure_table(spark, f"{scratch}/a", I.STORED, ("ts_date",))
-    days = [Row(ts_date=T0.date(), low=5, high=9)]
-    scan = spark.read.schema(I.STORED).parquet(f"{scratch}/a").where(I.stored_range(days)).select("txn_id")
+    ensure_table(spark, f"{scratch}/a", I.STORED, I.PARTITIONS)
+    scan = spark.read.schema(I.STORED).parquet(f"{scratch}/a").where(I.stored_range([T0.date()], 5, 9)).select("txn_id")
     pushed = scan._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
     assert "GreaterThanOrEqual(txn_id,5)" in pushed
 
