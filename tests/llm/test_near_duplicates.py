@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortlens.llm import similarity
 from cohortlens.llm.darts import dart_signatures, near_duplicates, throw_darts, without_near_duplicates
 from cohortlens.llm.fingerprints import signatures, similar_documents
 from cohortlens.llm.similarity import connected_components, jaccard
@@ -96,16 +97,42 @@ def test_classes_match_all_pairs(spark, operator):
     assert sorted(((r.doc_id, r.class_id) for r in found), key=repr) == direct_classes(docs)
 
 
-def test_pages_put_together_from_the_same_paragraphs(spark):
+def pages(n, versions):
+    """Pages of 60 paragraphs, 46 of them the same on all pages and the others in one of several ``versions``."""
     rng = random.Random(4)
-    common, choices = sentence(rng, 46 * 8), [[sentence(rng, 8) for _ in range(6)] for _ in range(14)]
-    docs = [(i, " ".join(common + [w for paragraphs in choices for w in rng.choice(paragraphs)])) for i in range(600)]
+    common, choices = sentence(rng, 46 * 8), [[sentence(rng, 8) for _ in range(versions)] for _ in range(14)]
+    return [(i, " ".join(common + [w for paragraphs in choices for w in rng.choice(paragraphs)])) for i in range(n)]
+
+
+def test_pages_put_together_from_the_same_paragraphs(spark):
+    docs = pages(600, 6)
     found = near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()
     wanted = direct_classes(docs)
     assert len({c for _, c in wanted}) < 600
     assert sorted(((r.doc_id, r.class_id) for r in found), key=repr) == wanted
 
 
+def rounds_of(spark, monkeypatch, docs):
+    """Classes of ``docs`` and how often they were worked out."""
+    calls = []
+    monkeypatch.setattr(similarity, "connected_components", lambda *a: calls.append(1) or connected_components(*a))
+    found = near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    return sorted(((r.doc_id, r.class_id) for r in found), key=repr), len(calls)
+
+
+def test_few_pairs_left_are_compared_at_once(spark, monkeypatch):
+    found, rounds = rounds_of(spark, monkeypatch, pages(150, 4))
+    assert found == direct_classes(pages(150, 4))
+    assert rounds <= 2
+
+
+def test_many_pairs_left_meet_leaders_first(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_ROUND", 0)
+    found, rounds = rounds_of(spark, monkeypatch, pages(150, 4))
+    assert found == direct_classes(pages(150, 4))
+    assert rounds > 2
+
+
 def test_one_of_each_class_stays(spark):
     docs = corpus()
     before = spark.createDataFrame([(*d, "clash", 1) for d in docs], "doc_id long, text string, count string, content int")
@@ -120,3 +147,15 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark, spark.createDataFrame(pairs, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {
         **{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+
+
+def test_components_of_random_links(spark):
+    rng = random.Random(6)
+    pairs = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(280)]
+    least = {n: n for pair in pairs for n in pair if pair[0] != pair[1]}
+    for _ in least:
+        for a, b in pairs:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark, spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(least.items())
