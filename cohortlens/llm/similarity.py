@@ -130,7 +130,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b")).dropDuplicates(["node"])
         least = ends.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-        larger = links.join(least, links["b"] == least["node"]).select("a", F.col("least").alias("b"))
+        larger = links.join(least, links["b"] == least["node"]).select("a", F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
