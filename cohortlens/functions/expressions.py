user_burst_peaks: send transactions to two-hour blocks instead of to every hour twice

Symptom: Finding each user's heaviest 60 minutes shuffled seven times what it read.
Evidence: Every transaction was sent once to be added up per moment, then twice more, to its own clock hour and the next; stage counters show 411 MB shuffled for 0.06 GB, and most CPU time went into summing each 60-minute frame anew for every row.
Fix: Blocks of two hours take only the last hour of the block before as context, the shuffle per moment is gone, and a span's sum is the difference of two running totals.
Effect: at 1 GB of input CPU 991 -> 521 s, shuffle 4.43 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 5452 -> 2213 s, shuffle 27.11 -> 15.74 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1858 -> 484 s, shuffle 4.20 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 69 -> 12 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -91,6 +91,12 @@ def micros(c: ColumnOrName) -> Column:
     return (days * 86400 + seconds) * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
+def from_micros(c: ColumnOrName) -> Column:
+    """The zone-less time that ``micros`` counts from."""
+    seconds = _col(c).cast("decimal(20,0)") / 1_000_000
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def half_of_month(c: ColumnOrName) -> Column:
     """'FirstHalf' for days 1 to 15, else 'SecondHalf'."""
     return F.when(F.dayofmonth(_col(c)) <= 15, F.lit("FirstHalf")).otherwise(F.lit("SecondHalf"))

@@ -1,6 +1,7 @@
 """Jobs over small made-up tables whose results were worked out by hand."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -133,6 +134,25 @@ def test_burst_peaks_cross_clock_hours(spark, scratch):
         ("u1", "GMV", 31.0, datetime(2017, 6, 3, 11, 30), 3), ("u2", "GMV", -4.0, datetime(2017, 6, 3, 23, 30), 1)]
 
 
+def test_burst_peaks_equal_a_search_over_all_spans(spark, scratch):
+    """Made-up transactions close to the edges of hours, before and after 1970, with copies, refunds and missing values."""
+    rng, hour = random.Random(3), timedelta(hours=1)
+    near = [timedelta(microseconds=m) for m in (-1, 0, 1, 1_800_000_000)]
+    feed = []
+    for i in range(400):
+        at = rng.choice([datetime(1969, 12, 31, 20), datetime(2017, 6, 3, 20)]) + rng.randrange(9) * hour + rng.choice(near)
+        value = None if i % 37 == 0 else Decimal(rng.randrange(-300, 900)) / 100
+        feed.append((i, None if i % 41 == 0 else at, rng.choice(["GMV", "gmv", None]), value, rng.choice(["u1", "u2", "", None]), None, at))
+    save(spark, scratch, unit_txns=[*feed, *feed[:50]])
+    counted = [(u, m, at, v) for _, at, m, v, u, *_ in feed if None not in (u, m, at, v)]
+    best = {}
+    for u, m, end, _ in counted:
+        span = [v for u2, m2, at, v in counted if (u2, m2) == (u, m) and end - hour < at <= end]
+        best[u, m] = min(best.get((u, m), (Decimal("Infinity"),)), (-sum(span), end, len(span)))
+    assert rows(threshold_jobs.user_burst_peaks(spark, scratch)) == sorted(
+        [(u, m, float(-less), end, n) for (u, m), (less, end, n) in best.items()], key=repr)
+
+
 def test_overages_are_traced_to_campaigns(spark, scratch):
     credits = [(5, 1), (6, 1), (7, 9), (10, 2)]
     campaigns = [(1, "spring", "push", H.ts("2017-06-03 10:02:00"), None),

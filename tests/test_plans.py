@@ -77,6 +77,14 @@ def test_running_total_window_is_split_below_the_hour(spark, tables):
     assert "_slice" in p and "Window" in p
 
 
+def test_burst_peaks_send_rows_once_and_add_each_up_once(spark, tables, no_static_broadcast):
+    p = plan(threshold_jobs.user_burst_peaks(spark, tables))
+    # One exchange each for copies, for blocks of time, and for the best span of a user.
+    assert p.count("Exchange hashpartitioning") == 3
+    # Running totals take one step a row; a frame with a moving start is summed anew for every row.
+    assert p.count("RangeFrame, ") == p.count("RangeFrame, unboundedpreceding") > 0
+
+
 def test_top_users_rank_is_limited_before_the_shuffle(spark, tables):
     p = plan(threshold_jobs.breach_top_users(spark, tables))
     assert "WindowGroupLimit" in p
