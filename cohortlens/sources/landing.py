@@ -78,14 +78,18 @@ class LandedTable:
         """
         spark = extract.sparkSession
         extract = extract.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        digests = cut_lineage(spark, self._digests(extract), "digests")
+        digests = self._digests(extract)
         saved = T.StructType([*digests.schema, CHANGE["batch"]])
         if self._stored(spark, "digests", saved).isEmpty():
-            if self._stored(spark, "first", self.schema).isEmpty():
+            new = self._stored(spark, "first", self.schema).isEmpty()
+            if new:
                 in_key_order(extract, self.key).write.mode("append").parquet(f"{self.path}/first")
             first = self._digests(self._stored(spark, "first", self.schema))
             first.withColumn("batch", F.lit(0)).write.mode("append").parquet(f"{self.path}/digests")
+            if new:  # The copy is the extract, so there is nothing to compare.
+                return extract.limit(0).withColumn("change", F.lit(None).cast("string"))
 
+        digests = cut_lineage(spark, digests, "digests")
         known = self._stored(spark, "digests", saved)
         # Changes of a run that stopped have a number too, and no digests yet.
         batch = known.select("batch").union(self._changes(spark).select("batch")).agg(F.coalesce(F.max("batch"), F.lit(0)) + 1).first()[0]
@@ -101,9 +105,10 @@ class LandedTable:
 
         change = F.when(F.col("was").isNull(), "new").when(F.col("row").isNull(), "deleted").otherwise("changed")
         different = compared(self.read(spark), "was").join(compared(extract, "row"), self.key, "full").where("not was <=> row")
-        written = cut_lineage(spark, different.select(F.coalesce("row", "was").alias("row"), change.alias("change")).select("row.*", "change"), "changes")
-        in_key_order(written, self.key).withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{self.path}/changes")
+        written = different.select(F.coalesce("row", "was").alias("row"), change.alias("change")).select("row.*", "change", F.lit(batch).alias("batch"))
+        # Rebalancing gives few files, and unlike ranges of keys it compares the rows only once.
+        written.hint("rebalance").sortWithinPartitions(self.key).write.mode("append").parquet(f"{self.path}/changes")
         # A range that lost all its rows is remembered by a count of 0.
         gone = F.struct(F.lit(0).cast("long").alias("rows"), *(F.lit(None).cast(f.dataType).alias(f.name) for f in digests.schema["digest"].dataType[1:]))
         moved.select("range", F.coalesce("digest", gone).alias("digest"), F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.path}/digests")
-        return written
+        return self._changes(spark).where(F.col("batch") == batch).drop("batch")

@@ -71,3 +71,32 @@ def test_ranges_without_a_change_are_not_compared(spark, scratch, changed):
     table.land(spark.createDataFrame([(*o[:3], "failed", *o[4:]) if o[0] in changed else o for o in orders], ORDER_LOG))
     later = spark.read.parquet(f"{scratch}/digests").where("batch = 1")
     assert sorted(int(r["range"]) for r in later.collect()) == [k // 10 for k in changed]
+
+
+def test_each_landing_reads_the_extract_twice(spark, scratch):
+    """Once to deal out its rows by key or to find the ranges that differ, once to write or to compare them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def extract(statuses):
+        def counted(row):
+            reads.add(1)
+            return row
+
+        orders = [(i, f"u{i}", None, status, "d", "s") for i, status in enumerate(statuses)]
+        return spark.createDataFrame(spark.sparkContext.parallelize(orders, 2).map(counted), ORDER_LOG)
+
+    table, before = LandedTable(scratch, ORDER_LOG, "order_id", keys_per_range=20), 0
+    for statuses, changes in ((["ok"] * 100, 0), (["ok"] * 90 + ["failed"] * 10, 10), (["ok"] * 90 + ["failed"] * 10, 0)):
+        assert table.land(extract(statuses)).count() == changes
+        assert reads.value - before <= 200
+        before = reads.value
+
+
+def test_rows_whose_key_comes_twice_are_landed_as_they_are(spark, scratch):
+    order = lambda i, status: (i, f"u{i}", None, status, "d", "s")
+    table = LandedTable(scratch, ORDER_LOG, "order_id", keys_per_range=20)
+    twice = [order(1, "ok"), order(1, "ok"), order(2, None)]
+    assert rows(table.land(spark.createDataFrame(twice, ORDER_LOG))) == []
+    assert rows(table.read(spark)) == sorted(twice, key=repr)
+    assert rows(table.land(spark.createDataFrame([order(1, "new"), order(2, None)], ORDER_LOG))) == [(*order(1, "new"), "changed")] * 2
+    assert rows(table.read(spark)) == sorted([order(1, "new"), order(2, None)], key=repr)
