@@ -8,6 +8,9 @@ was active in a month before is still counted once.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +26,21 @@ def merge_batch(path: str, batch: str, new_orders: DataFrame, new_payments: Data
 
     A payment may come long after its order, or be known before it.
     """
-    for_new_orders = C.user_month_spend(C.activity_orders(new_orders, cfg), known_payments.unionByName(new_payments))
-    for_known_orders = C.user_month_spend(C.activity_orders(known_orders, cfg), new_payments)
+    # Three plain pairs, not a union of payments, so that each side is read and sent once and shared by its pairs.
+    added = [C.user_month_spend(C.activity_orders(orders, cfg), payments) for orders, payments in (
+        (new_orders, known_payments), (new_orders, new_payments), (known_orders, new_payments))]
     firsts = (C.anchor_orders(new_orders, cfg).where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.min("order_creation_date").alias("order_creation_date")))
-    for name, rows in (("spend", for_new_orders.unionByName(for_known_orders)), ("firsts", firsts)):
+    for name, rows in (("spend", reduce(DataFrame.unionByName, added)), ("firsts", firsts)):
         rows.write.mode("overwrite").parquet(f"{path}/{name}/batch={batch}")
 
 
+def saved_batches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the batches saved so far. Their folders tell them, so no rows are read."""
+    files = spark.read.parquet(f"{path}/spend").inputFiles()
+    return sorted({unquote(f.rsplit("/batch=", 1)[1].split("/")[0]) for f in files})
+
+
 def saved_activity(spark: SparkSession, path: str, users: DataFrame, batches: list[str]) -> DataFrame:
     """Activity per first-order cohort and month offset over the saved ``batches``."""
     spend, firsts = (spark.read.parquet(f"{path}/{name}").where(F.col("batch").cast("string").isin(batches)) for name in ("spend", "firsts"))

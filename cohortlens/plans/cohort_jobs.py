@@ -15,7 +15,7 @@ from cohortlens.operators.buyers import next_month_scores
 from cohortlens.operators.disjoint import combined_results, save_results
 from cohortlens.operators.lift import balance, matched_users, mean_lift
 from cohortlens.operators.projection import project_spend
-from cohortlens.operators.refresh import changed_cells, merge_batch, saved_activity
+from cohortlens.operators.refresh import changed_cells, merge_batch, saved_activity, saved_batches
 from cohortlens.operators.retention import movements, repeat_curve, save_active_users
 from cohortlens.operators.thresholds import counted_txns
 from cohortlens.plans.reference_sql import (
@@ -243,7 +243,7 @@ def refresh_activity(spark: SparkSession, path: str, batch: str, users: DataFram
     2019-02, and follow each other in that order."""
     merge_batch(path, batch, new_orders, new_payments, known_orders, known_payments, cfg)
     eligible = C.eligible_users(users, cfg.merchant)
-    saved = sorted(str(r.batch) for r in spark.read.parquet(f"{path}/spend").select("batch").distinct().collect())
+    saved = saved_batches(spark, path)
     after = cut_lineage(spark, saved_activity(spark, path, eligible, saved), "activity")
     before = saved_activity(spark, path, eligible, [b for b in saved if b < batch])
     return changed_cells(before, after).select(

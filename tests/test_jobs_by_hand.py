@@ -11,7 +11,7 @@ import handmade as H
 from cohortlens.config import MonitorConfig
 from cohortlens.operators import cohorts as C
 from cohortlens.operators.baseline import baseline_model, score_hours
-from cohortlens.operators.refresh import saved_activity
+from cohortlens.operators.refresh import merge_batch, saved_activity
 from cohortlens.plans import cohort_jobs, quality_jobs, segment_jobs, threshold_jobs
 from cohortlens.sources import schemas
 from cohortlens.sources.jdbc import key_ranges, range_predicates
@@ -235,6 +235,30 @@ def test_a_batch_refreshes_saved_activity_once(spark, scratch):
     assert {(r.cohort_month, r.MonFromFirst) for r in saved.collect()} == {*whole}
 
 
+def test_a_batch_reads_new_payments_once(spark, scratch):
+    reads, payments = spark.sparkContext.accumulator(0), H.payments(spark).collect()
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    new = spark.createDataFrame(spark.sparkContext.parallelize(payments[1::2], 2).map(counted), schemas.PAYMENT_ROWS)
+    april = F.col("order_creation_date") < F.lit(H.ts("2017-05-01 00:00:00"))
+    merge_batch(f"{scratch}/s", "2017-05", H.orders(spark).where(~april), new, H.orders(spark).where(april),
+                spark.createDataFrame(payments[::2], schemas.PAYMENT_ROWS))
+    assert reads.value == len(payments[1::2])
+
+
+def test_orders_whose_payments_all_come_a_batch_later(spark, scratch):
+    orders, payments, users = H.orders(spark), H.payments(spark), H.users(spark)
+    first = (orders, payments.limit(0), orders.limit(0), payments.limit(0))
+    assert rows(cohort_jobs.refresh_activity(spark, f"{scratch}/s", "2017-05", users, *first)) == []
+    found = cohort_jobs.refresh_activity(spark, f"{scratch}/s", "2017-06", users, orders.limit(0), payments, orders, payments.limit(0))
+    save(spark, scratch, app_users=users, order_log=orders, payment_rows=payments)
+    whole = cohort_jobs.first_order_activity(spark, scratch)
+    assert rows(found.select(whole.columns)) == rows(whole) != []
+
+
 def test_buyer_scores_do_not_see_the_target_month(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     t = Tables(spark, folder)
